@@ -95,16 +95,20 @@ def sale_and_return_times(lines: DataFrame) -> DataFrame:
     return counts.unpivot("time", None, "series", "weight").where("weight > 0")
 
 
+def suspect_lines(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
+    """The ``line_groups`` that are repeated, returns, incomplete, or sales of an anomalous product."""
+    return _flagged_groups(lines, anomalies).where("copies > 1 OR is_return OR is_incomplete OR is_anomaly")
+
+
 def suspect_line_times(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
     """Like ``sale_and_return_times``, with the series 'duplicates', 'incomplete' and 'anomaly' too."""
-    incomplete = " OR ".join(f"{name} IS NULL" for name in LINE_COLUMNS)
-    counts = line_groups(lines).groupBy(*exprs("invoice_ts AS time")).agg(
+    counts = _flagged_groups(lines, anomalies).groupBy(*exprs("invoice_ts AS time")).agg(
         *exprs(
             "sum(copies) AS `all`",
-            f"sum(copies) FILTER (WHERE {IS_RETURN}) AS returns",
+            "sum(copies) FILTER (WHERE is_return) AS returns",
             "sum(copies - 1) AS duplicates",
-            f"sum(copies) FILTER (WHERE {incomplete}) AS incomplete",
-            f"sum(copies) FILTER (WHERE quantity > 0 AND {is_in('stock_code', anomalies)}) AS anomaly",
+            "sum(copies) FILTER (WHERE is_incomplete) AS incomplete",
+            "sum(copies) FILTER (WHERE is_anomaly) AS anomaly",
         )
     )
     return counts.unpivot("time", None, "series", "weight").where("weight > 0")
@@ -187,5 +191,14 @@ def product_reach(sales: DataFrame, sketch_bits: int = 13) -> DataFrame:
     )
 
 
+def _flagged_groups(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
+    return line_groups(lines).selectExpr(
+        "*",
+        f"{IS_RETURN} AS is_return",
+        f"{' OR '.join(f'{name} IS NULL' for name in LINE_COLUMNS)} AS is_incomplete",
+        f"quantity > 0 AND {is_in('stock_code', anomalies)} AS is_anomaly",
+    )
+
+
 def _line_values(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*(f"{nan_to_null(name)} AS price" if name == "price" else name for name in LINE_COLUMNS))

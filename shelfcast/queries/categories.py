@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import categories, kmeans, pca
 from shelfcast.operators.product_map import map_products
-from shelfcast.plans.categories import TOP_LEVEL, export_vectors, run_cluster_sweep, run_clustering, run_embedding
+from shelfcast.plans.categories import TOP_LEVEL, cluster_stored_vectors, export_vectors, run_cluster_sweep, run_clustering, run_embedding
 from shelfcast.plans.cleaning import products_table
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.queries.cleaning import clean_product_list
@@ -49,6 +49,14 @@ def cluster_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def categories_from_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean product's text beside the four labels that embedding and clustering it give."""
+    folder = new_work_folder(spark, "categories")
+    products = products_table(spark, folder).replace(clean_product_list(spark, data_dir))
+    run_embedding(spark, folder, folder)
+    return products.join(cluster_stored_vectors(spark, folder), "stock_code")
+
+
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers of components and clusters compared by tightness and balance, to choose category levels."""
     return run_cluster_sweep(read_table(spark, data_dir, "text_vectors"), new_work_folder(spark, "sweep"))

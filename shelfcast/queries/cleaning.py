@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.cleaning import CleaningRules, clean_sales, funnel, tally_lines
+from shelfcast.operators.cleaning import CleaningRules, clean_sales, funnel, label_lines, tally_lines
 from shelfcast.plans.cleaning import product_list, run_cleaning, sales_histogram
-from shelfcast.queries.inputs import KEPT_LINES_CTE, LOWER_CASE_SQL, half_even_sql, load_cleaning_rules, load_lines
+from shelfcast.queries.inputs import KEPT_LINES_CTE, LOWER_CASE_SQL, half_even_sql, load_cleaning_rules, load_exclusions, load_lines
 from shelfcast.queries.profiling import TIME_BINS_SQL
-from shelfcast.sources.rules import exclusions_from_table
-from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import new_work_folder
 
 # Belongs under WITH RECURSIVE.
@@ -35,6 +33,32 @@ daily AS (
     FROM established JOIN winners USING (stock_code)
 )"""
 
+_CHARGED_CTE = f"""
+charged AS (
+    SELECT *, CASE
+        WHEN description IS NULL THEN 1
+        WHEN {LOWER_CASE_SQL} THEN 2
+        WHEN stock_code IN (SELECT term FROM exclusion_rules WHERE kind = 'code') THEN 3
+        WHEN EXISTS (FROM exclusion_rules WHERE kind = 'keyword' AND contains(lower(description), lower(term))) THEN 4
+        WHEN price = 0 AND quantity < 0 THEN 5
+        WHEN description = '?' THEN 6
+        WHEN quantity NOT BETWEEN -20000 AND 20000 THEN 7
+        WHEN quantity <= 0 THEN 8
+        WHEN stock_code IN (SELECT term FROM exclusion_rules WHERE kind = 'anomaly') THEN 9
+        WHEN quantity > 500 THEN 10
+        ELSE 11 END AS fails_at
+    FROM invoice_lines
+),
+rule_names AS (
+    SELECT unnest(range(1, 11))::INT AS step,
+           unnest(['no_description', 'lower_case', 'listed_code', 'keyword', 'free_negative', 'question_mark',
+                   'extreme_quantity', 'not_positive', 'anomaly_code', 'special_order']) AS rule_name
+)"""
+
+
+def _line_rules(spark: SparkSession, data_dir: str) -> CleaningRules:
+    return CleaningRules(load_exclusions(spark, data_dir))
+
 
 def load_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of the cleaning job, without its stored tables and reports."""
@@ -68,33 +92,24 @@ WITH RECURSIVE {CLEAN_SALES_CTE},
 members AS (SELECT 'clean' AS series, invoice_date::TIMESTAMP AS ts FROM daily), {TIME_BINS_SQL}"""
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that cleaning removes, with the rule that it is charged to, to audit the rules."""
+    return label_lines(load_lines(spark, data_dir), _line_rules(spark, data_dir)).where("rejected_by IS NOT NULL")
+
+
+REJECTED_LINES_SQL = f"""
+WITH {_CHARGED_CTE}
+SELECT charged.* EXCLUDE (fails_at), rule_name AS rejected_by FROM charged JOIN rule_names ON step = fails_at
+"""
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines each cleaning rule removes, in the order in which the rules apply."""
-    rules = CleaningRules(exclusions_from_table(read_table(spark, data_dir, "exclusion_rules")))
-    return funnel(tally_lines(load_lines(spark, data_dir), rules))
+    return funnel(tally_lines(load_lines(spark, data_dir), _line_rules(spark, data_dir)))
 
 
 CLEANING_FUNNEL_SQL = f"""
-WITH charged AS (
-    SELECT CASE
-        WHEN description IS NULL THEN 1
-        WHEN {LOWER_CASE_SQL} THEN 2
-        WHEN stock_code IN (SELECT term FROM exclusion_rules WHERE kind = 'code') THEN 3
-        WHEN EXISTS (FROM exclusion_rules WHERE kind = 'keyword' AND contains(lower(description), lower(term))) THEN 4
-        WHEN price = 0 AND quantity < 0 THEN 5
-        WHEN description = '?' THEN 6
-        WHEN quantity NOT BETWEEN -20000 AND 20000 THEN 7
-        WHEN quantity <= 0 THEN 8
-        WHEN stock_code IN (SELECT term FROM exclusion_rules WHERE kind = 'anomaly') THEN 9
-        WHEN quantity > 500 THEN 10
-        ELSE 11 END AS fails_at
-    FROM invoice_lines
-),
-rule_names AS (
-    SELECT unnest(range(1, 11))::INT AS step,
-           unnest(['no_description', 'lower_case', 'listed_code', 'keyword', 'free_negative', 'question_mark',
-                   'extreme_quantity', 'not_positive', 'anomaly_code', 'special_order']) AS rule_name
-)
+WITH {_CHARGED_CTE}
 SELECT *, (SELECT count(*) FROM charged WHERE fails_at = step) AS rejected,
        (SELECT count(*) FROM charged WHERE fails_at > step) AS remaining
 FROM rule_names

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.text import TextRule
 from shelfcast.operators.cleaning import CleaningRules
 from shelfcast.operators.demand import Span, daily_demand, sale_span, sales_of
 from shelfcast.operators.pca import usable_vectors
 from shelfcast.operators.scoring import logged_steps
 from shelfcast.operators.series import demand_arrays, sale_runs
-from shelfcast.sources.rules import exclusions_from_table, text_rules_from_table
+from shelfcast.sources.rules import Exclusions, exclusions_from_table, text_rules_from_table
 from shelfcast.sources.tables import read_table
 
 
@@ -23,11 +24,16 @@ def load_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holiday_ranges")
 
 
+def load_exclusions(spark: SparkSession, data_dir: str) -> Exclusions:
+    return exclusions_from_table(read_table(spark, data_dir, "exclusion_rules"))
+
+
+def load_text_rules(spark: SparkSession, data_dir: str) -> list[TextRule]:
+    return text_rules_from_table(read_table(spark, data_dir, "text_rules"))
+
+
 def load_cleaning_rules(spark: SparkSession, data_dir: str) -> CleaningRules:
-    return CleaningRules(
-        exclusions_from_table(read_table(spark, data_dir, "exclusion_rules")),
-        text_rules_from_table(read_table(spark, data_dir, "text_rules")),
-    )
+    return CleaningRules(load_exclusions(spark, data_dir), load_text_rules(spark, data_dir))
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import distributions, profiling
 from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.descriptions import text_votes
-from shelfcast.queries.inputs import LOWER_CASE_SQL, VOTES_CTE, half_even_sql, load_lines, load_sales
-from shelfcast.sources.rules import exclusions_from_table
-from shelfcast.sources.tables import read_table
+from shelfcast.queries.inputs import LOWER_CASE_SQL, VOTES_CTE, half_even_sql, load_exclusions, load_lines, load_sales
 
 _VALUES_CTE = """
 line_values AS (
@@ -29,6 +27,20 @@ FROM copies WHERE extra_copies > 0
 """
 
 
+def suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct lines that are returns, repeated, incomplete or of the anomalous product, to read them."""
+    return profiling.suspect_lines(load_lines(spark, data_dir), load_exclusions(spark, data_dir).anomalies)
+
+
+SUSPECT_LINES_SQL = f"""
+WITH {_VALUES_CTE}, grouped AS (SELECT *, count(*) AS copies FROM line_values GROUP BY ALL)
+SELECT *, contains(invoice, 'C') AS is_return,
+       description IS NULL OR price IS NULL OR customer_id IS NULL OR country IS NULL AS is_incomplete,
+       quantity > 0 AND stock_code IN (SELECT term FROM exclusion_rules WHERE kind = 'anomaly') AS is_anomaly
+FROM grouped WHERE copies > 1 OR is_return OR is_incomplete OR is_anomaly
+"""
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column, over all lines and over the incomplete ones."""
     return profiling.missing_values(load_lines(spark, data_dir))
@@ -63,7 +75,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY invoice) AS invoice_size FROM invoic
 
 def line_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines, returns, duplicates, incomplete lines and the anomalous product, in 105 time bins each."""
-    anomalies = exclusions_from_table(read_table(spark, data_dir, "exclusion_rules")).anomalies
+    anomalies = load_exclusions(spark, data_dir).anomalies
     return distributions.time_histogram(profiling.suspect_line_times(load_lines(spark, data_dir), anomalies))
 
 
@@ -97,6 +109,12 @@ def line_time_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.time_density(profiling.sale_and_return_times(load_lines(spark, data_dir)))
 
 
+def suspect_line_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves over time for all five series of ``line_time_histogram``."""
+    anomalies = load_exclusions(spark, data_dir).anomalies
+    return distributions.time_density(profiling.suspect_line_times(load_lines(spark, data_dir), anomalies))
+
+
 def quantity_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of the quantity per order line."""
     return distributions.box_plot(distributions.quantity_counts(load_lines(spark, data_dir)))

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import descriptions, vocabulary
-from shelfcast.queries.inputs import REWRITE_CTE, VOTES_CTE, half_even_sql, load_lines, load_sales, squeeze_sql
-from shelfcast.sources.rules import keyword_rules_from_table, text_rules_from_table
+from shelfcast.queries.inputs import REWRITE_CTE, VOTES_CTE, half_even_sql, load_lines, load_sales, load_text_rules, squeeze_sql
+from shelfcast.sources.rules import keyword_rules_from_table
 from shelfcast.sources.tables import read_table
 
 
 def standardize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw description with its standard form under the ordered rewrite rules."""
-    rules = text_rules_from_table(read_table(spark, data_dir, "text_rules"))
-    return descriptions.standard_forms(load_lines(spark, data_dir), rules)
+    return descriptions.standard_forms(load_lines(spark, data_dir), load_text_rules(spark, data_dir))
 
 
 STANDARDIZE_DESCRIPTIONS_SQL = f"""
@@ -21,8 +20,7 @@ WITH RECURSIVE {REWRITE_CTE} SELECT * FROM descriptions JOIN standard USING (des
 
 def text_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the rewrite rules: how many descriptions and lines each changes, and which never fire."""
-    rules = text_rules_from_table(read_table(spark, data_dir, "text_rules"))
-    return descriptions.rule_hits(load_lines(spark, data_dir), rules)
+    return descriptions.rule_hits(load_lines(spark, data_dir), load_text_rules(spark, data_dir))
 
 
 TEXT_RULE_HITS_SQL = f"""

@@ -1,5 +1,6 @@
 """Small files on any file system that Spark can reach."""
 
+from collections.abc import Mapping
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,10 @@ class Folder:
         with closing(self._system.create(self._child(name), False)) as stream:
             stream.write(content)
 
+    def write_all(self, files: Mapping[str, bytes]) -> None:
+        for name, content in files.items():
+            self.write(name, content)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 

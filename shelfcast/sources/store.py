@@ -71,9 +71,7 @@ class Bundle(Versions):
 
     def save(self, files: Mapping[str, bytes]) -> None:
         with self.new_version() as path:
-            folder = Folder(self.spark, path)
-            for name, content in files.items():
-                folder.write(name, content)
+            Folder(self.spark, path).write_all(files)
 
     def load(self, *names: str) -> list[bytes]:
         folder = Folder(self.spark, self.latest())

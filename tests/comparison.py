@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def fetch(sql: str, data_dir: str) -> pd.DataFrame:
+    with connect(data_dir) as database:
+        return database.sql(sql).df()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, of the given columns or expressions if there are any."""
+    chosen = result.selectExpr(*columns) if columns else result
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as database:
         assert_same_rows(result.toArrow(), database.sql(sql).to_arrow_table())
