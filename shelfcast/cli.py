@@ -148,7 +148,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _raw_inputs(args: Namespace) -> RawInputs:
-    return RawInputs(**{setting.name: getattr(args, setting.name) for setting in fields(RawInputs) if setting.name in args})
+    given = [setting.name for setting in fields(RawInputs) if setting.name in args]
+    return RawInputs(**{name: getattr(args, name) for name in given})
 
 
 def _limits(args: Namespace) -> dict[str, int]:

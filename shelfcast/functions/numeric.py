@@ -17,7 +17,7 @@ def nan_to_null(number: str) -> str:
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int = 4) -> str:
-    """An integer or decimal over a positive integer, rounded half-even, as a double.
+    """An integer over a positive integer, rounded half-even, as a double.
 
     Dividing first would round twice and send exact halves the wrong way, so the direction is read
     from the remainder. A zero denominator or an overflow gives null.
@@ -30,6 +30,22 @@ def rounded_ratio(numerator: str, denominator: str, places: int = 4) -> str:
     return f"(IF({numerator} < 0, -1, 1) * ({floor} + int({goes_up})) / {10**places}D)"
 
 
+def decimal_mean(number: str) -> str:
+    """The aggregate for the exact mean of numbers with up to ten decimals, rounded half-even to four.
+
+    Wide decimals are many times slower than integers. So each number is split into whole ten-thousandths
+    and millionths of one, and both are summed as integers. Only numbers too large to have a fourth
+    decimal are averaged as doubles.
+    """
+    ticks = f"rint({number} * 1e4)"
+    whole = f"try_sum(try_cast({ticks} AS BIGINT))"
+    specks = f"sum(IF({ticks} / 1e4 = {number}, 0, try_cast(rint(({number} * 1e4 - {ticks}) * 1e6) AS BIGINT)))"
+    pairs = f"nullif(2 * count({number}), 0)"
+    rest = rounded_ratio(f"{whole} % {pairs} * 1000000 + {specks}", f"count({number}) * 1000000", places=0)
+    exact = f"(2 * ({whole} DIV {pairs}) + {rest}) / 1e4"
+    return f"coalesce(IF(max(abs({number})) < 1e11, {exact}, NULL), bround(avg({number}), 4))"
+
+
 def pinball(actual: str, forecast: str, level: str) -> str:
     """The quantile loss of one forecast at a level between 0 and 1."""
     error = f"({actual} - {forecast})"

@@ -4,8 +4,6 @@ Spark's casts forgive too much for a data check: they accept padding, ``NaN``, `
 without a day. So the written form is matched first, and the cast only converts and checks the range.
 """
 
-from shelfcast.functions.numeric import finite_or_null
-
 _INTEGER = r"-?[0-9]+"
 _DIGITS_WITH_POINT = r"(?:[0-9]++\.?[0-9]*|\.[0-9]+)"
 _PLAIN_DECIMAL = rf"-?{_DIGITS_WITH_POINT}"
@@ -30,7 +28,9 @@ def parse_plain_decimal(cell: str) -> str:
 
 def parse_number(cell: str, sql_type: str = "double") -> str:
     """A number with optional sign, point and exponent that is finite in ``sql_type``."""
-    return finite_or_null(_parse(cell, _SCIENTIFIC, sql_type))
+    number = _parse(cell, _SCIENTIFIC, sql_type)
+    # Zero times infinity is NaN. Unlike a branch, this form lets Spark parse the cell only once.
+    return f"nanvl({number} + 0F * {number}, {sql_type}(NULL))"
 
 
 def parse_date(cell: str) -> str:

@@ -6,7 +6,9 @@ for several step lengths at once, so it also does the line search that makes the
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,11 +19,42 @@ from shelfcast.operators.shards import Batches, cached_shards, to_matrix
 from shelfcast.sources.tables import small_table
 
 _STEP_LENGTHS = np.array([1.0, 2.0, 5.0])
-# Residuals count as at least this share of the mean loss, which shrinks by the factor with every pass.
-_SMOOTHING, _SMOOTHING_DECAY = 1.0, 0.5
+# A change this small in a loss, in units, is no progress however small the loss itself is.
+_NEGLIGIBLE_LOSS = 2e-5
 _WINDOWS_AT_A_TIME = 2048
 
 
+@dataclass
+class _Search:
+    """One quantile's search: the coefficients to try in the next pass, and the best so far.
+
+    Residuals count as at least ``smoothing``, which halves with every pass relative to the loss.
+    """
+
+    level: float
+    candidates: np.ndarray
+    smoothing: float = 1.0
+    best: np.ndarray | None = None
+    best_loss: float = inf
+    last_loss: float = inf
+    passes: int = 0
+    quiet_passes: int = 0
+
+    def advance(self, means: np.ndarray, tolerance: float) -> None:
+        """Move to the candidate with the least loss, and aim the next ones along its Newton step."""
+        chosen = means[:, 0].argmin()
+        current, width = self.candidates[chosen], self.candidates.shape[1]
+        (loss,), descent, curvature = np.split(means[chosen], [1, 1 + width])
+        if loss < self.best_loss:
+            self.best, self.best_loss = current, float(loss)
+        is_quiet = abs(self.last_loss - loss) <= tolerance * loss + _NEGLIGIBLE_LOSS
+        self.quiet_passes = self.quiet_passes + 1 if is_quiet else 0
+        self.passes += 1
+        self.last_loss, self.smoothing = loss, max(loss / 2**self.passes, 1e-6)
+        step = np.linalg.pinv(curvature.reshape(width, width), hermitian=True) @ descent
+        self.candidates = current + np.outer(_STEP_LENGTHS, step)
+
+
 def fit_quantile_lines(
     windows: DataFrame,
     spans: Sequence[int] = (7, 28, 90),
@@ -31,49 +64,44 @@ def fit_quantile_lines(
 ) -> DataFrame:
     """Per percentile, the intercept and weights with the least pinball loss over all target days.
 
-    The features are the means of each window's last ``spans`` history days. Fitting ends when two
-    passes in a row improve no loss by more than the share ``tolerance``.
+    The features are the means of each window's last ``spans`` history days. A percentile is done when
+    two passes in a row change its loss by no more than the share ``tolerance``.
     """
     means = ", ".join(mean(f"slice(history, -{days}, {days})") for days in spans)
-    levels, width = np.array(percentiles) / 100, len(spans) + 1
-    each = np.arange(len(levels))
-    candidates, smoothing = np.zeros((len(levels), 1, width)), np.full(len(levels), _SMOOTHING)
-    best, best_loss, quiet_passes = candidates[:, 0], np.full(len(levels), np.inf), 0
-    previous_loss = best_loss
+    searches = {percentile: _Search(percentile / 100, np.zeros((1, len(spans) + 1))) for percentile in percentiles}
+    running = list(searches.values())
     with cached_shards(windows.selectExpr(f"array(1D, {means}) AS features", "target")) as shards:
-        for done in range(1, max_passes + 1):
-            totals = shards.sum(partial(_normal_equations, levels, candidates, smoothing))
-            examples, sums = int(totals[0]), totals[1:].reshape(*candidates.shape[:2], -1)
-            chosen = sums[:, :, 0].argmin(axis=1)
-            current, sums = candidates[each, chosen], sums[each, chosen]
-            loss = sums[:, 0] / max(examples, 1)
-            best, best_loss = np.where((loss < best_loss)[:, None], current, best), np.minimum(loss, best_loss)
-            quiet_passes = quiet_passes + 1 if (np.abs(previous_loss - loss) <= tolerance * (loss + 0.05)).all() else 0
-            if quiet_passes == 2 or not examples:
-                break
-            step = np.linalg.pinv(sums[:, 1 + width :].reshape(-1, width, width), hermitian=True) @ sums[:, 1 : 1 + width, None]
-            candidates = current[:, None] + _STEP_LENGTHS[:, None] * step[:, None, :, 0]
-            previous_loss, smoothing = loss, np.maximum(loss * _SMOOTHING * _SMOOTHING_DECAY**done, 1e-6)
-    rows = [(p, examples, *weights, loss) for p, weights, loss in zip(percentiles, best.tolist(), best_loss.tolist(), strict=True)]
-    columns = "".join(f"w{days} double, " for days in spans)
-    schema = f"percentile int, examples bigint, intercept double, {columns}loss double"
+        while running:
+            totals = shards.sum(partial(_normal_equations, running))
+            examples, sums = int(totals[0]), totals[1:].reshape(len(running), len(running[0].candidates), -1)
+            for search, own_sums in zip(running, sums, strict=True):
+                search.advance(own_sums / max(examples, 1), tolerance)
+            running = [search for search in running if search.quiet_passes < 2 and search.passes < max_passes]
+    rows = [(percentile, examples, *search.best.tolist(), search.best_loss) for percentile, search in searches.items()]
+    weights = ", ".join(f"w{days} double" for days in spans)
+    schema = f"percentile int, examples bigint, intercept double, {weights}, loss double"
     return small_table(windows.sparkSession, rows if examples else [], schema)
 
 
-def _normal_equations(levels: np.ndarray, candidates: np.ndarray, smoothing: np.ndarray, batches: Batches) -> np.ndarray:
-    """The example count, then per level and candidate: summed loss, descent direction and curvature."""
-    width = candidates.shape[2]
-    examples, sums = 0, np.zeros((*candidates.shape[:2], 1 + width + width * width))
+def _normal_equations(searches: Sequence[_Search], batches: Batches) -> np.ndarray:
+    """The example count, then ``_candidate_sums`` for every search and candidate."""
+    count, width = searches[0].candidates.shape
+    examples, sums = 0, np.zeros((len(searches), count, 1 + width + width * width))
     for batch in batches:
         for first in range(0, len(batch), _WINDOWS_AT_A_TIME):
             part = batch.slice(first, _WINDOWS_AT_A_TIME)
-            features, targets = to_matrix(part["features"], width), to_matrix(part["target"], len(part["target"][0]))
+            features, targets = to_matrix(part["features"]), to_matrix(part["target"])
             examples += targets.size
-            for i, j in np.ndindex(candidates.shape[:2]):
-                residuals = targets - (features @ candidates[i, j])[:, None]
-                sizes, tilt = np.abs(residuals), 2 * levels[i] - 1
-                weights = 1 / np.maximum(sizes, smoothing[i])
-                descent = features.T @ (np.einsum("wd,wd->w", weights, residuals) + tilt * targets.shape[1])
-                curvature = features.T @ (features * weights.sum(axis=1, keepdims=True))
-                sums[i, j] += np.concatenate([[(sizes.sum() + tilt * residuals.sum()) / 2], descent, curvature.ravel()])
+            for i, search in enumerate(searches):
+                sums[i] += [_candidate_sums(search, candidate, features, targets) for candidate in search.candidates]
     return np.append(examples, sums)
+
+
+def _candidate_sums(search: _Search, coefficients: np.ndarray, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The summed loss, the direction of descent and the curvature of the quadratic that lies above it."""
+    residuals = targets - (features @ coefficients)[:, None]
+    sizes, tilt = np.abs(residuals), 2 * search.level - 1
+    weights = 1 / np.maximum(sizes, search.smoothing)
+    descent = features.T @ (np.einsum("wd,wd->w", weights, residuals) + tilt * targets.shape[1])
+    curvature = features.T @ (features * weights.sum(axis=1, keepdims=True))
+    return np.concatenate([[(sizes.sum() + tilt * residuals.sum()) / 2], descent, curvature.ravel()])

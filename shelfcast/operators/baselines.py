@@ -110,7 +110,8 @@ def day_type_forecast(
             )
         )
     )
-    counts = own.selectExpr("level_1", "day_type", "explode(seen) AS units").groupBy("level_1", "day_type", "units").count()
+    seen_days = own.selectExpr("level_1", "day_type", "explode(seen) AS units")
+    counts = seen_days.groupBy("level_1", "day_type", "units").count()
     quantiles = f"percentile(units, {literal(list(QUANTILE_LEVELS.values()))}, count)"
     departments = counts.groupBy("level_1", "day_type").agg(
         *exprs(f"IF(sum(count) >= {min_days}, {quantiles}, NULL) AS of_department")
@@ -131,7 +132,8 @@ def day_type_forecast(
                 ELSE 'none'
             END AS basis""",
             *(
-                f"IF({has_own}, {sorted_quantile('seen', level)}, coalesce(of_department[{i}], of_shop[{i}], 0)) AS {name}"
+                f"IF({has_own}, {sorted_quantile('seen', level)}, coalesce(of_department[{i}], of_shop[{i}], 0))"
+                f" AS {name}"
                 for i, (name, level) in enumerate(QUANTILE_LEVELS.items())
             ),
         )

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast import defaults
-from shelfcast.functions.numeric import finite_or_null, rounded_ratio
+from shelfcast.functions.numeric import decimal_mean
 from shelfcast.functions.sql import exprs, is_in, literal, once
 from shelfcast.functions.text import TextRule, contains_any, is_lower_case, standardize
-from shelfcast.operators.descriptions import text_shares, winners_by_share
+from shelfcast.operators.demand import sale_span, sales_of
+from shelfcast.operators.descriptions import MAX_LOOKUP_BYTES, once_per_description, text_shares, winners_by_share
+from shelfcast.operators.series import by_product, join_products
 from shelfcast.sources.rules import Exclusions
 from shelfcast.sources.workspace import checkpoint
 
@@ -28,10 +29,6 @@ RULE_ORDER = (
     "special_order",
 )
 
-# Prices are averaged as exact decimals below this size. Above it a double has no fourth decimal to get right.
-_EXACT_PRICE_LIMIT = "1e14"
-_EXACT_PRICE_TYPE = "DECIMAL(24, 10)"
-
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -52,14 +49,23 @@ class CleaningRules:
 
 
 def label_lines(lines: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Add ``rejected_by``: the first rule that rejects the line, or null. Works on streams too."""
-    return _charge(_flag_amounts(lines, rules), rules)
+    """Add ``rejected_by``: the first rule that rejects the line, or null."""
+    return _charge(_flag_texts(_flag_amounts(lines, rules), rules), rules)
+
+
+def clean_lines(lines: DataFrame, rules: CleaningRules, max_lookup_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
+    """``label_lines`` with each line's standard text ``clean``."""
+
+    def text_work(rows: DataFrame) -> DataFrame:
+        return _flag_texts(rows, rules).selectExpr("*", f"{standardize('description', rules.text_rules)} AS clean")
+
+    return _charge(_flag_amounts(once_per_description(lines, text_work, max_lookup_bytes), rules), rules)
 
 
 def tally_lines(lines: DataFrame, rules: CleaningRules) -> DataFrame:
     """Lines and units per code, description and ``rejected_by``; text is tested once per group."""
     groups = _flag_amounts(lines, rules).groupBy("stock_code", "description", *_amount_tests(rules))
-    return _charge(groups.agg(*exprs("count(*) AS line_count", "sum(quantity) AS units")), rules)
+    return _charge(_flag_texts(groups.agg(*exprs("count(*) AS line_count", "sum(quantity) AS units")), rules), rules)
 
 
 def funnel(tally: DataFrame) -> DataFrame:
@@ -97,29 +103,10 @@ def product_texts(tally: DataFrame, rules: CleaningRules) -> DataFrame:
 def kept_daily_sales(lines: DataFrame, rules: CleaningRules) -> DataFrame:
     """Units and mean price per product and day of the kept lines; the mean is exact to four decimals."""
     kept = label_lines(lines, rules).where("rejected_by IS NULL")
-    sums = (
-        kept.selectExpr(
-            "CAST(invoice_ts AS DATE) AS invoice_date",
-            "upper(stock_code) AS stock_code",
-            "quantity",
-            f"{finite_or_null('price')} AS price",
-        )
+    return (
+        sales_of(kept, rules.max_order_quantity)
         .groupBy("invoice_date", "stock_code")
-        .agg(
-            *exprs(
-                "sum(quantity) AS quantity",
-                "count(price) AS prices",
-                f"sum(try_cast(price AS {_EXACT_PRICE_TYPE})) AS exact_sum",
-                f"sum(IF(abs(price) >= {_EXACT_PRICE_LIMIT}, price, NULL)) AS huge_sum",
-            )
-        )
-    )
-    rough = "(huge_sum + coalesce(exact_sum, 0)) / prices"
-    return sums.selectExpr(
-        "invoice_date",
-        "stock_code",
-        "quantity",
-        f"IF(huge_sum IS NULL, {rounded_ratio('exact_sum', 'prices')}, {rough}) AS price",
+        .agg(*exprs("sum(quantity) AS quantity", f"{decimal_mean('price')} AS price"))
     )
 
 
@@ -134,8 +121,8 @@ def established_products(daily: DataFrame, rules: CleaningRules) -> DataFrame:
         .where(f"sale_days >= {rules.min_sale_days}")
         .drop("sale_days")
     )
-    latest_launch = frequent.selectExpr(f"date_sub(max(invoice_date), {rules.min_age_days})").scalar()
-    return frequent.where(F.col("first_sale") <= latest_launch).drop("first_sale")
+    last_day = literal(sale_span(frequent).end)
+    return frequent.where(f"datediff({last_day}, first_sale) >= {rules.min_age_days}").drop("first_sale")
 
 
 def clean_sales(lines: DataFrame, rules: CleaningRules, tally: DataFrame | None = None) -> DataFrame:
@@ -144,7 +131,7 @@ def clean_sales(lines: DataFrame, rules: CleaningRules, tally: DataFrame | None
     A caller that already has the ``tally_lines`` of these lines passes it in to save a scan.
     """
     texts = product_texts(tally_lines(lines, rules) if tally is None else tally, rules)
-    described = kept_daily_sales(lines, rules).join(texts, "stock_code")
+    described = join_products(by_product(kept_daily_sales(lines, rules)), texts)
     return established_products(described, rules).select("invoice_date", "stock_code", "clean", "quantity", "price")
 
 
@@ -157,25 +144,31 @@ def _amount_tests(rules: CleaningRules) -> dict[str, str]:
     }
 
 
-def _text_tests(exclusions: Exclusions) -> dict[str, str]:
+def _text_tests(rules: CleaningRules) -> dict[str, str]:
     return {
         "no_description": "description IS NULL",
         "lower_case": is_lower_case("description"),
-        "listed_code": is_in("stock_code", exclusions.codes),
-        "keyword": contains_any("lowered", (keyword.lower() for keyword in exclusions.keywords)),
+        "keyword": contains_any("lowered", (keyword.lower() for keyword in rules.exclusions.keywords)),
         "question_mark": "description = '?'",
-        "anomaly_code": is_in("stock_code", exclusions.anomalies),
     }
 
 
-def _flag_amounts(lines: DataFrame, rules: CleaningRules) -> DataFrame:
-    return lines.selectExpr("*", *(f"{test} AS {name}" for name, test in _amount_tests(rules).items()))
+def _flag_amounts(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    return rows.selectExpr("*", *(f"{test} AS {name}" for name, test in _amount_tests(rules).items()))
 
 
-def _charge(flagged: DataFrame, rules: CleaningRules) -> DataFrame:
-    flags = list(_amount_tests(rules))
-    tests = _text_tests(rules.exclusions) | {name: name for name in flags}
-    branches = " ".join(f"WHEN {tests[name]} THEN '{name}'" for name in RULE_ORDER)
-    return flagged.selectExpr("*", f"{once('lower(description)')} AS lowered").selectExpr(
-        f"* EXCEPT (lowered, {', '.join(flags)})", f"CASE {branches} END AS rejected_by"
+def _flag_texts(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    return rows.selectExpr("*", f"{once('lower(description)')} AS lowered").selectExpr(
+        "* EXCEPT (lowered)", *(f"{test} AS {name}" for name, test in _text_tests(rules).items())
     )
+
+
+def _charge(flagged: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Replace the flags of the amount and text rules by ``rejected_by``."""
+    flags = [*_amount_tests(rules), *_text_tests(rules)]
+    code_tests = {
+        "listed_code": is_in("stock_code", rules.exclusions.codes),
+        "anomaly_code": is_in("stock_code", rules.exclusions.anomalies),
+    }
+    branches = " ".join(f"WHEN {code_tests.get(name, name)} THEN '{name}'" for name in RULE_ORDER)
+    return flagged.selectExpr(f"* EXCEPT ({', '.join(flags)})", f"CASE {branches} END AS rejected_by")

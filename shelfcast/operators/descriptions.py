@@ -1,7 +1,7 @@
 """Standard descriptions: rewriting them, choosing one per product, and tagging them by keyword."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from shelfcast.functions import text
 from shelfcast.functions.numeric import rounded_ratio
 from shelfcast.functions.sql import exprs, literal
 from shelfcast.functions.text import TextRule
+from shelfcast.operators.skew import join_summary
 from shelfcast.sources.rules import KeywordRule
 from shelfcast.sources.tables import small_table
 from shelfcast.sources.workspace import checkpoint
@@ -29,20 +30,21 @@ def standard_forms(lines: DataFrame, rules: Sequence[TextRule]) -> DataFrame:
     return tidied.selectExpr("*", f"{text.tidy(text.rewrite('tidied', rules))} AS clean")
 
 
-def with_standard_text(
-    lines: DataFrame, rules: Sequence[TextRule], max_lookup_bytes: int = MAX_LOOKUP_BYTES
+def once_per_description(
+    lines: DataFrame, derive: Callable[[DataFrame], DataFrame], max_lookup_bytes: int = MAX_LOOKUP_BYTES
 ) -> DataFrame:
-    """Add ``clean`` to every line without shuffling the lines.
+    """``derive(lines)``, for a function that adds columns computed from ``description`` alone.
 
-    Distinct descriptions are rewritten once and broadcast if they measure at most ``max_lookup_bytes``.
-    Beyond that, each line is rewritten where it lies.
+    It runs on the distinct descriptions, which are broadcast if they measure at most
+    ``max_lookup_bytes``. Beyond that it runs on every line. Either way the lines aren't shuffled.
     """
-    clean = f"{text.standardize('description', rules)} AS clean"
-    distinct = checkpoint(lines.select("description").distinct())
-    (size,) = distinct.selectExpr(f"sum(2L * octet_length(description) + {_LOOKUP_ROW_OVERHEAD})").first()
-    if size is None or size > max_lookup_bytes:
-        return lines.selectExpr("*", clean)
-    return lines.join(F.broadcast(distinct.selectExpr("*", clean)), "description", "left")
+    lookup = checkpoint(derive(lines.select("description").distinct()))
+    row_bytes = f"octet_length(concat_ws('', {', '.join(lookup.columns)})) + {_LOOKUP_ROW_OVERHEAD}"
+    (size,) = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    if size > max_lookup_bytes:
+        return derive(lines)
+    lookup = F.broadcast(lookup.withColumnRenamed("description", "looked_up"))
+    return lines.join(lookup, F.expr("description <=> looked_up")).drop("looked_up")
 
 
 def rule_hits(lines: DataFrame, rules: Sequence[TextRule]) -> DataFrame:
@@ -72,8 +74,11 @@ def text_votes(sales: DataFrame) -> DataFrame:
 
 def text_shares(votes: DataFrame) -> DataFrame:
     """Add the product's ``total_units`` and each text's ``share`` of them, rounded to four decimals."""
-    totals = votes.groupBy("stock_code").agg(*exprs("sum(units) AS total_units"))
-    return votes.join(totals, "stock_code").selectExpr("*", f"{rounded_ratio('units', 'total_units')} AS share")
+    # Catalyst adds this filter to one side of the join anyway. On both, it lets them share one shuffle.
+    votes = votes.where("stock_code IS NOT NULL")
+    totals = votes.groupBy("stock_code").agg(*exprs("sum(units) AS total_units", "count(*) AS group_rows"))
+    share = rounded_ratio("units", "total_units")
+    return join_summary(votes, totals, ["stock_code"], spread_by=["clean"]).selectExpr("*", f"{share} AS share")
 
 
 def winners_by_share(shares: DataFrame) -> DataFrame:
@@ -89,8 +94,10 @@ def winners_by_units(votes: DataFrame) -> DataFrame:
 def contested_votes(votes: DataFrame) -> DataFrame:
     """The shares of products with several texts, with ``is_winner`` on one row of each."""
     shares = text_shares(checkpoint(votes))
-    winners = winners_by_share(shares).where("texts > 1").selectExpr("stock_code", "clean AS winner")
-    return shares.join(winners, "stock_code").selectExpr("* EXCEPT (winner)", "clean = winner AS is_winner")
+    winners = winners_by_share(shares).selectExpr("stock_code", "clean AS winner", "texts AS group_rows")
+    return join_summary(shares.where("units < total_units"), winners, ["stock_code"], spread_by=["clean"]).selectExpr(
+        "* EXCEPT (winner)", "clean = winner AS is_winner"
+    )
 
 
 def tag_descriptions(lines: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql import exprs
 from shelfcast.operators.shards import to_matrix
+from shelfcast.operators.skew import join_summary
 from shelfcast.sources.workspace import checkpoint
 
 TILE_SIDE = 4096
@@ -36,21 +37,23 @@ def nearest_in_group(
         .dropna(subset=group)
         .selectExpr(*group, "stock_code", "embedding", f"{is_seeker} AS is_seeker")
     )
-    grids = (
-        products.groupBy(*group)
-        .agg(
-            *exprs(
-                f"ceil(count_if(is_seeker) / {tile_side}) AS tile_rows",
-                f"ceil(count_if(NOT is_seeker) / {tile_side}) AS tile_columns",
-            )
+    grids = products.groupBy(*group).agg(
+        *exprs(
+            "count(*) AS group_rows",
+            f"ceil(count_if(is_seeker) / {tile_side}) AS height",
+            f"ceil(count_if(NOT is_seeker) / {tile_side}) AS width",
         )
-        .where("tile_rows > 0 AND tile_columns > 0")
     )
-    own_strip = "pmod(xxhash64(stock_code), IF(is_seeker, tile_rows, tile_columns))"
+    # A seeker joins all tiles of one row of its group's grid, and any other product all of one column.
     tiles = (
-        products.join(grids, group)
-        .selectExpr("*", f"{own_strip} AS own", "explode(sequence(0, IF(is_seeker, tile_columns, tile_rows) - 1)) AS other")
-        .selectExpr(*products.columns, "IF(is_seeker, own * tile_columns + other, other * tile_columns + own) AS tile")
+        join_summary(products, grids, group, spread_by=["stock_code"])
+        .where("height > 0 AND width > 0")
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(stock_code), IF(is_seeker, height, width)) AS own",
+            "explode(sequence(0, IF(is_seeker, width, height) - 1)) AS other",
+        )
+        .selectExpr(*products.columns, "IF(is_seeker, own * width + other, other * width + own) AS tile")
     )
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
@@ -76,8 +79,7 @@ def nearest_in_group(
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    embeddings = rows["embedding"].combine_chunks()
-    matrix = to_matrix(embeddings, len(embeddings[0]) if len(rows) else 1)
+    matrix = to_matrix(rows["embedding"].combine_chunks())
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 

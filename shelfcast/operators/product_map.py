@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
 from shelfcast.operators.kmeans import Shape, fit_kmeans, squared_distances
-from shelfcast.operators.shards import to_matrix
+from shelfcast.operators.shards import to_matrix, to_struct
 
 LANDMARKS = 300
 _ANCHORS = 4
@@ -28,7 +28,8 @@ def map_products(points: DataFrame, components: int, landmarks: int = LANDMARKS,
 
     @F.arrow_udf("x double, y double, z double")
     def place(point: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(_interpolate(to_matrix(point, components), centres, layout).T), list("xyz"))
+        x, y, z = _interpolate(to_matrix(point), centres, layout).T
+        return to_struct({"x": x, "y": y, "z": z})
 
     return points.withColumn("place", place("point")).select("stock_code", "place.*")
 

@@ -9,8 +9,8 @@ from shelfcast.functions.numeric import is_finite, nan_to_null, rounded_ratio
 from shelfcast.functions.sql import exprs, is_in, literal
 from shelfcast.functions.text import is_lower_case
 from shelfcast.operators.distributions import describe
+from shelfcast.operators.skew import join_summary
 from shelfcast.sources.tables import LINE_COLUMNS
-from shelfcast.sources.workspace import checkpoint
 
 IS_RETURN = "contains(invoice, 'C')"
 
@@ -22,16 +22,15 @@ def line_groups(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Lines that occur more than once, and whether that holds for their whole invoice."""
-    groups = line_groups(lines)
+    # Catalyst adds this filter to one side of the join anyway. On both, it lets them share one shuffle.
+    groups = line_groups(lines.where("invoice IS NOT NULL"))
     invoices = (
         groups.groupBy("invoice")
-        .agg(*exprs("min(copies) > 1 AS whole_invoice", "max(copies) AS most"))
-        .where("most > 1")
+        .agg(*exprs("min(copies) > 1 AS whole_invoice", "count_if(copies > 1) AS group_rows"))
+        .where("group_rows > 0")
     )
-    return (
-        groups.where("copies > 1")
-        .join(invoices, "invoice")
-        .selectExpr(*LINE_COLUMNS, "copies - 1 AS extra_copies", f"{IS_RETURN} AS is_return", "whole_invoice")
+    return join_summary(groups.where("copies > 1"), invoices, ["invoice"], spread_by=LINE_COLUMNS).selectExpr(
+        *LINE_COLUMNS, "copies - 1 AS extra_copies", f"{IS_RETURN} AS is_return", "whole_invoice"
     )
 
 

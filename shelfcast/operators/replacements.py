@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import HISTORY_DAYS, SEED
 from shelfcast.functions.sql import exprs
 from shelfcast.operators.lifecycle import dormancy
+from shelfcast.operators.skew import join_summary
 from shelfcast.sources.tables import LEVEL_COLUMNS
 from shelfcast.sources.workspace import checkpoint
 
@@ -38,23 +39,23 @@ def sampled_replacements(products: DataFrame, labels: DataFrame, size: int = 10,
 def replacement_summary(products: DataFrame, labels: DataFrame) -> DataFrame:
     """For every discontinued ``lifecycle`` product, its number of replacements and the best-selling one."""
     labelled = _labelled(products, labels)
-    on_offer = (
-        labelled.where("NOT is_discontinued")
-        .groupBy(*_LEVELS)
-        .agg(*exprs("count(*) AS offers", "min(struct(-units, stock_code)).stock_code AS best_replacement"))
+    groups = labelled.groupBy(*_LEVELS).agg(
+        *exprs(
+            "count_if(is_discontinued) AS group_rows",
+            "count_if(NOT is_discontinued) AS offers",
+            "min(IF(is_discontinued, NULL, struct(-units, stock_code))).stock_code AS best_replacement",
+        )
     )
-    return (
-        labelled.where("is_discontinued")
-        .join(on_offer, _LEVELS, "left")
-        .selectExpr("stock_code", "last_sale", "coalesce(offers, 0) AS replacements", "best_replacement")
+    return join_summary(labelled.where("is_discontinued"), groups, _LEVELS, spread_by=["stock_code"]).selectExpr(
+        "stock_code", "last_sale", "coalesce(offers, 0) AS replacements", "best_replacement"
     )
 
 
 def demand_shift(daily: DataFrame, labels: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """What a dormant product's active peers sold in the ``days`` up to its last sale, and after it.
 
-    Peers share all four labels. Their sales are summed per label group and day and read through a
-    moving window, so a product is never paired with its peers.
+    Peers share all four labels. Their sales are summed per label group and day and read as
+    differences of running totals, so a product is never paired with its peers.
     """
     daily = checkpoint(daily.select("stock_code", "invoice_date", "quantity"))
     products = checkpoint(dormancy(daily).join(labels.select("stock_code", *_LEVELS).dropna(), "stock_code"))
@@ -64,15 +65,19 @@ def demand_shift(daily: DataFrame, labels: DataFrame, days: int = HISTORY_DAYS)
         .groupBy("stock_code", "last_sale", *_LEVELS)
         .agg(*exprs("sum(quantity) AS own_before"))
     )
-    in_group = f"PARTITION BY {', '.join(_LEVELS)} ORDER BY unix_date(invoice_date) RANGE BETWEEN"
+    in_group = f"PARTITION BY {', '.join(_LEVELS)} ORDER BY unix_date(invoice_date)"
+
+    def sold_until(bound: str) -> str:
+        return f"coalesce(sum(units) OVER ({in_group} RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}), 0)"
+
     peer_sales = (
         sold.groupBy(*_LEVELS, "invoice_date")
         .agg(*exprs("sum(IF(is_dormant, 0, quantity)) AS units"))
         .selectExpr(
             *_LEVELS,
             "invoice_date AS last_sale",
-            f"sum(units) OVER ({in_group} {days - 1} PRECEDING AND CURRENT ROW) AS peers_before",
-            f"coalesce(sum(units) OVER ({in_group} 1 FOLLOWING AND {days} FOLLOWING), 0) AS peers_after",
+            f"{sold_until('CURRENT ROW')} - {sold_until(f'{days} PRECEDING')} AS peers_before",
+            f"{sold_until(f'{days} FOLLOWING')} - {sold_until('CURRENT ROW')} AS peers_after",
         )
     )
     peers = products.where("NOT is_dormant").groupBy(*_LEVELS).agg(*exprs("count(*) AS peers"))

@@ -23,6 +23,14 @@ def by_product(rows: DataFrame) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "stock_code")
 
 
+def join_products(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with one row per product to rows that are partitioned by product, leaving them in place.
+
+    Spark can't foresee how much a series grows when it is expanded, and might broadcast it unasked.
+    """
+    return rows.join(products.hint("merge"), "stock_code", how)
+
+
 def series_starts(sales: DataFrame, span: Span, grace_days: int = START_GRACE_DAYS) -> DataFrame:
     """Each product's ``start_idx``: its first sale, or 0 if that falls within the grace days."""
     first_sale = span.index_of("min(invoice_date)")

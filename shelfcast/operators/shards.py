@@ -1,6 +1,6 @@
 """Passes of linear algebra over a DataFrame: each task reduces its rows to one vector, and Spark adds them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import numpy as np
@@ -46,9 +46,15 @@ def cached_shards(rows: DataFrame) -> Iterator[Shards]:
         rows.unpersist()
 
 
-def to_matrix(vectors: pa.Array, size: int) -> np.ndarray:
+def to_matrix(vectors: pa.Array) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix of doubles."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, size)
+    numbers = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    return numbers.reshape(len(vectors), len(numbers) // max(len(vectors), 1))
+
+
+def to_struct(columns: Mapping[str, np.ndarray | pa.Array]) -> pa.Array:
+    """Named columns as one Arrow column of structs."""
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
@@ -60,6 +66,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 def _emitting(kernel: Kernel) -> Callable[[Batches], Batches]:
     def emit(batches: Batches) -> Batches:
         numbers = np.asarray(kernel(batches), dtype=np.float64)
+        # A task that was dealt no partial sums has added up to a bare 0, and passes nothing on.
         if numbers.ndim:
             task = pa.array([TaskContext.get().partitionId()], pa.int32())
             yield pa.record_batch({"task": task, "numbers": [numbers.tobytes()]})

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.sql import exprs
 from shelfcast.functions.text import words
 from shelfcast.operators.descriptions import description_counts
+from shelfcast.operators.skew import join_summary
 from shelfcast.sources.workspace import checkpoint
 
 
@@ -80,11 +81,11 @@ def _with_possible_partner(vocabulary: DataFrame, ratio: int) -> DataFrame:
     halves = vocabulary.selectExpr("*", f"explode(array({', '.join(keys)})) AS half")
     uneven = (
         halves.groupBy("half")
-        .agg(*exprs("min(occurrences) AS fewest", "max(occurrences) AS most"))
+        .agg(*exprs("min(occurrences) AS fewest", "max(occurrences) AS most", "count(*) AS group_rows"))
         .where(f"most >= {ratio} * fewest")
     )
     return (
-        halves.join(uneven, "half")
+        join_summary(halves, uneven, ["half"], spread_by=["word"])
         .where(f"most >= {ratio} * occurrences OR occurrences >= {ratio} * fewest")
         .select("word", "occurrences")
         .distinct()

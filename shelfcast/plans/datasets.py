@@ -5,11 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.arrays import total
-from shelfcast.models.packing import FeatureEncoder, pack_frame
+from shelfcast.models.packing import FeatureEncoder, pack_frame, trim_series
 from shelfcast.models.settings import FINAL_RUN, RunSettings, validate_runs
 from shelfcast.operators.category_codes import assign_codes, frame_value_counts, with_codes
 from shelfcast.operators.scaling import with_scale
-from shelfcast.operators.series import days_of
 from shelfcast.plans.features import frame_table, last_time_idx
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.sources.store import Table
@@ -57,38 +56,27 @@ def run_datasets(
 
 def explode_windows(dataset: DataFrame, run: RunSettings = FINAL_RUN) -> DataFrame:
     """One row per window of a stored dataset. Every array then lines up with ``relative_time``."""
-    daily = _daily_columns(run)
-    length = run.history_days + run.horizon_days
-    return dataset.selectExpr("*", "explode(sequence(first_origin, last_origin)) AS origin_idx").selectExpr(
-        f"* EXCEPT (start_idx, first_origin, last_origin, {', '.join(daily)})",
-        *(f"{days_of('origin_idx - history_length + 1', length, name)} AS {name}" for name in daily),
+    origins = dataset.selectExpr(
+        "* EXCEPT (first_origin, last_origin)", "explode(sequence(first_origin, last_origin)) AS origin_idx"
     )
-
-
-def _daily_columns(run: RunSettings) -> tuple[str, ...]:
-    return ("demand", *run.features.known, *run.features.observed)
+    return trim_series(origins, run.features, "origin_idx - history_length + 1", f"origin_idx + {run.horizon_days}")
 
 
 def _between_origins(series: DataFrame, run: RunSettings, first_origin: int, last_origin: int) -> DataFrame:
-    history, horizon, daily = run.history_days, run.horizon_days, _daily_columns(run)
-    first_day, length = f"first_origin - {history - 1}", f"last_origin - first_origin + {history + horizon}"
-    return (
-        series.selectExpr(
-            "*", f"greatest(start_idx + {history - 1}, {first_origin}) AS first_origin", f"{last_origin} AS last_origin"
-        )
-        .where("first_origin <= last_origin")
-        .selectExpr(
-            f"* EXCEPT (start_idx, {', '.join(daily)})",
-            *(f"{days_of(first_day, length, name)} AS {name}" for name in daily),
-            f"{first_day} AS start_idx",
-            f"{history} AS history_length",
-            f"transform(sequence({1 - history}, {horizon}), step -> step / {history}) AS relative_time",
-        )
-    )
+    history, horizon = run.history_days, run.horizon_days
+    with_windows = series.selectExpr(
+        "*",
+        f"greatest(start_idx + {history - 1}, {first_origin}) AS first_origin",
+        f"{last_origin} AS last_origin",
+        f"{history} AS history_length",
+        f"transform(sequence({1 - history}, {horizon}), step -> step / {history}) AS relative_time",
+    ).where("first_origin <= last_origin")
+    return trim_series(with_windows, run.features, f"first_origin - {history - 1}", last_origin + horizon)
 
 
 def _summary(dataset: DataFrame, name: str, horizon: int) -> DataFrame:
-    windows_with_day = f"greatest(least(last_origin, start_idx + i - 1) - greatest(first_origin, start_idx + i - {horizon}) + 1, 0)"
+    day = "(start_idx + i)"
+    windows_with_day = f"greatest(least(last_origin, {day} - 1) - greatest(first_origin, {day} - {horizon}) + 1, 0)"
     return dataset.selectExpr(
         "stock_code",
         f"'{name}' AS dataset",

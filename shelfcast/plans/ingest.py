@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.sql import exprs, literal
 from shelfcast.operators.frame_checks import FrameSchema, typed_frame
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.sources.sheets import parse_records, union_without_overlap
@@ -38,6 +37,7 @@ def type_modelling_file(cells: DataFrame, schema: FrameSchema, out_dir: str) ->
     """
     spark = cells.sparkSession
     typed = Table(spark, f"{out_dir}/typed_frame").replace(typed_frame(cells, schema))
-    counts = typed.agg(*exprs(*(f"count_if(array_contains(unreadable, {literal(c)})) AS {c}" for c in cells.columns)))
+    counts = typed.selectExpr(*(f"count_if(unreadable.{name}) AS {name}" for name in cells.columns))
     Table(spark, f"{out_dir}/unreadable_cells").replace(counts.unpivot([], None, "column_name", "cells"))
-    return typed.selectExpr(*cells.columns, "size(unreadable) AS bad_cells")
+    bad_cells = " + ".join(f"int(unreadable.{name})" for name in cells.columns)
+    return typed.selectExpr(*cells.columns, f"{bad_cells} AS bad_cells")

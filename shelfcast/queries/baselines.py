@@ -52,7 +52,10 @@ typed AS (
     FROM dense LEFT JOIN product_catalog USING (stock_code) WHERE invoice_date >= e - 119 AND days > 30
 ),
 history AS (FROM typed WHERE invoice_date <= e - 30),
-own AS (SELECT stock_code, day_type, 'product' AS basis, {_QUANTILES_SQL} FROM history GROUP BY ALL HAVING count(*) >= 8),
+own AS (
+    SELECT stock_code, day_type, 'product' AS basis, {_QUANTILES_SQL}
+    FROM history GROUP BY ALL HAVING count(*) >= 8
+),
 kin AS (SELECT level_1, day_type, 'category' AS basis, {_QUANTILES_SQL} FROM history GROUP BY ALL HAVING count(*) >= 8),
 shop AS (SELECT day_type, 'global' AS basis, {_QUANTILES_SQL} FROM history GROUP BY ALL)
 SELECT stock_code, (invoice_date - (e - 30))::INT AS horizon, invoice_date AS forecast_date, day_type,
@@ -184,10 +187,13 @@ forecasts AS (
 ),
 losses AS (
     SELECT history_days, day_grouping, percentile,
-           avg(greatest(percentile * (quantity - forecast), (percentile - 100) * (quantity - forecast))) / 100 AS val_loss
+           avg(greatest(percentile * (quantity - forecast), (percentile - 100) * (quantity - forecast))) / 100
+               AS val_loss
     FROM forecasts JOIN grouped USING (stock_code, day_grouping, day_group)
     WHERE e - invoice_date BETWEEN 30 AND 59 GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY percentile ORDER BY round(val_loss, 9), history_days, day_grouping) = 1 AS is_best
+SELECT *,
+       row_number() OVER (PARTITION BY percentile ORDER BY round(val_loss, 9), history_days, day_grouping) = 1
+           AS is_best
 FROM losses
 """

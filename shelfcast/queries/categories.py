@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import categories, kmeans, pca
 from shelfcast.operators.product_map import map_products
-from shelfcast.plans.categories import TOP_LEVEL, cluster_stored_vectors, export_vectors, run_cluster_sweep, run_clustering, run_embedding
+from shelfcast.plans.categories import (
+    TOP_LEVEL,
+    cluster_stored_vectors,
+    export_vectors,
+    run_cluster_sweep,
+    run_clustering,
+    run_embedding,
+)
 from shelfcast.plans.cleaning import products_table
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.queries.cleaning import clean_product_list
@@ -23,7 +30,8 @@ filed AS (
 ),
 coordinates AS (
     SELECT level_1, i, avg(x) AS x
-    FROM (SELECT level_1, generate_subscripts(v, 1) AS i, unnest(v) AS x FROM filed WHERE level_1 IS NOT NULL) GROUP BY ALL
+    FROM (SELECT level_1, generate_subscripts(v, 1) AS i, unnest(v) AS x FROM filed WHERE level_1 IS NOT NULL)
+    GROUP BY ALL
 ),
 centroids AS (SELECT level_1 AS department, list(x ORDER BY i) AS centre FROM coordinates GROUP BY ALL),
 distances AS (

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.cleaning import CleaningRules, clean_sales, funnel, label_lines, tally_lines
 from shelfcast.plans.cleaning import product_list, run_cleaning, sales_histogram
-from shelfcast.queries.inputs import KEPT_LINES_CTE, LOWER_CASE_SQL, half_even_sql, load_cleaning_rules, load_exclusions, load_lines
+from shelfcast.queries.inputs import (
+    KEPT_LINES_CTE,
+    LOWER_CASE_SQL,
+    half_even_sql,
+    load_cleaning_rules,
+    load_exclusions,
+    load_lines,
+)
 from shelfcast.queries.profiling import TIME_BINS_SQL
 from shelfcast.sources.workspace import new_work_folder
 

@@ -94,7 +94,8 @@ RANK_FORECAST_RUNS_SQL = f"""
 WITH {STEPS_CTE},
 shared AS (
     FROM steps
-    QUALIFY count(*) OVER (PARTITION BY stock_code, cutoff_date, horizon) = (SELECT count(DISTINCT run_name) FROM forecast_log)
+    QUALIFY count(*) OVER (PARTITION BY stock_code, cutoff_date, horizon)
+        = (SELECT count(DISTINCT run_name) FROM forecast_log)
 )
 SELECT run_name, count(*) AS points, {PINBALL_SQL} AS pinball_loss, avg(abs(actual - p50)) AS mae,
        sqrt(avg((actual - p50) ** 2)) AS rmse, avg((actual <= p90)::INT) AS coverage,
@@ -154,18 +155,21 @@ STOCK_PLAN_UNDER_BUDGET_SQL = f"""
 WITH {SALES_CTE},
 needs AS (
     SELECT run_name, cutoff_date, stock_code, cost_cents, greatest(ceil(round(sum(p50), 6)), 0)::BIGINT AS low_units,
-           greatest(ceil(round(sum(p90), 6))::BIGINT, low_units) AS high_units, (high_units - low_units) * cost_cents AS top_up
+           greatest(ceil(round(sum(p90), 6))::BIGINT, low_units) AS high_units,
+           (high_units - low_units) * cost_cents AS top_up
     FROM (SELECT DISTINCT * FROM forecast_log) JOIN product_catalog USING (stock_code)
     WHERE isfinite(p50) AND isfinite(p90) AND cost_cents > 0 GROUP BY run_name, cutoff_date, stock_code, cost_cents
 ),
 priced AS (
     SELECT *, coalesce((
-        SELECT round(100 * price) FROM sales WHERE stock_code = needs.stock_code AND price > 0 AND invoice_date <= cutoff_date
+        SELECT round(100 * price) FROM sales WHERE stock_code = needs.stock_code AND price > 0
+            AND invoice_date <= cutoff_date
         ORDER BY invoice_ts DESC, price DESC LIMIT 1), 0) AS cents
     FROM needs
 ),
 queue AS (
-    SELECT *, sum(top_up) OVER w // 2 - sum(top_up) OVER (w ORDER BY cents / cost_cents DESC, stock_code) + top_up AS purse
+    SELECT *,
+           sum(top_up) OVER w // 2 - sum(top_up) OVER (w ORDER BY cents / cost_cents DESC, stock_code) + top_up AS purse
     FROM priced WINDOW w AS (PARTITION BY run_name, cutoff_date)
 )
 SELECT run_name, cutoff_date, stock_code, low_units, high_units,

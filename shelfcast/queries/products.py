@@ -72,7 +72,10 @@ months AS (
     SELECT m, least(last_day(m), e) AS as_of
     FROM (SELECT e, unnest(generate_series(date_trunc('month', s), e, INTERVAL 1 MONTH))::DATE AS m FROM span)
 ),
-gaps AS (SELECT *, invoice_date - lag(invoice_date) OVER (PARTITION BY stock_code ORDER BY invoice_date) AS gap FROM daily),
+gaps AS (
+    SELECT *, invoice_date - lag(invoice_date) OVER (PARTITION BY stock_code ORDER BY invoice_date) AS gap
+    FROM daily
+),
 known AS (
     SELECT m, as_of, stock_code, min(invoice_date) AS earliest, max(invoice_date) AS latest, count(*) AS sale_days,
            bool_or(invoice_date >= m AND gap > 180) AS came_back
@@ -128,11 +131,13 @@ embedded AS (
       AND len([x FOR x IN embedding IF x <> 0]) > 0
 ),
 scored AS (
-    SELECT gone.stock_code, offered.stock_code AS replacement_code, list_cosine_similarity(gone.v, offered.v) AS similarity
+    SELECT gone.stock_code, offered.stock_code AS replacement_code,
+           list_cosine_similarity(gone.v, offered.v) AS similarity
     FROM embedded gone JOIN embedded offered USING (level_1, level_2) WHERE gone.dormant AND NOT offered.dormant
 )
 SELECT stock_code,
-       (row_number() OVER (PARTITION BY stock_code ORDER BY round(similarity, 9) DESC, replacement_code))::INT AS match_rank,
+       (row_number() OVER (PARTITION BY stock_code ORDER BY round(similarity, 9) DESC, replacement_code))::INT
+           AS match_rank,
        replacement_code, similarity
 FROM scored QUALIFY match_rank <= 3
 """

@@ -85,7 +85,10 @@ timed AS (
     SELECT series, epoch_us(ts)::HUGEINT AS t, min(t) OVER w AS lo, max(t) OVER w AS hi
     FROM members WINDOW w AS (PARTITION BY series)
 ),
-counts AS (SELECT series, if(hi = lo, 0, least(105 * (t - lo) // (hi - lo), 104)) AS bin, count(*) AS n FROM timed GROUP BY ALL),
+counts AS (
+    SELECT series, if(hi = lo, 0, least(105 * (t - lo) // (hi - lo), 104)) AS bin, count(*) AS n
+    FROM timed GROUP BY ALL
+),
 bins AS (SELECT series, lo, hi, unnest(range(105))::INT AS bin FROM timed GROUP BY series, lo, hi)
 SELECT series, bin, make_timestamp((lo + bin * (hi - lo) // 105)::BIGINT) AS bin_start, coalesce(n, 0) AS line_count
 FROM bins LEFT JOIN counts USING (series, bin)

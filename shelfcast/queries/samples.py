@@ -30,7 +30,8 @@ def disjoint_series_split(spark: SparkSession, data_dir: str) -> DataFrame:
 DISJOINT_SERIES_SPLIT_SQL = f"""
 WITH {DENSE_CTE}
 SELECT stock_code,
-       CASE WHEN invoice_date <= e - 60 THEN 'train' WHEN invoice_date <= e - 30 THEN 'validation' ELSE 'test' END AS dataset,
+       CASE WHEN invoice_date <= e - 60 THEN 'train' WHEN invoice_date <= e - 30 THEN 'validation' ELSE 'test' END
+           AS dataset,
        min(time_idx) AS first_idx, max(time_idx) AS last_idx, count(*) AS day_count,
        count(*) FILTER (quantity > 0) AS sale_days, sum(quantity)::BIGINT AS units
 FROM dense GROUP BY ALL

@@ -67,7 +67,10 @@ def price_scaled_before_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_SCALED_BEFORE_TEST_SQL = f"""
 WITH {DENSE_CTE}, {FILLED_CTE},
-fitted AS (SELECT stock_code, avg(price) AS m, stddev_samp(price) AS d FROM filled WHERE invoice_date <= e - 30 GROUP BY ALL)
+fitted AS (
+    SELECT stock_code, avg(price) AS m, stddev_samp(price) AS d
+    FROM filled WHERE invoice_date <= e - 30 GROUP BY ALL
+)
 SELECT stock_code, invoice_date, price, if(d > 0.00001, (price - m) / d, 0) AS price_scaled
 FROM filled LEFT JOIN fitted USING (stock_code)
 """

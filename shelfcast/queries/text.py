@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import descriptions, vocabulary
-from shelfcast.queries.inputs import REWRITE_CTE, VOTES_CTE, half_even_sql, load_lines, load_sales, load_text_rules, squeeze_sql
+from shelfcast.queries.inputs import (
+    REWRITE_CTE,
+    VOTES_CTE,
+    half_even_sql,
+    load_lines,
+    load_sales,
+    load_text_rules,
+    squeeze_sql,
+)
 from shelfcast.sources.rules import keyword_rules_from_table
 from shelfcast.sources.tables import read_table
 
@@ -26,7 +34,8 @@ def text_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_RULE_HITS_SQL = f"""
 WITH RECURSIVE {REWRITE_CTE},
 hits AS (FROM rewriting JOIN descriptions USING (description) WHERE earlier <> rewritten)
-SELECT ord, kind, rule_pattern, count(description) AS descriptions_hit, coalesce(sum(line_count), 0)::BIGINT AS lines_hit
+SELECT ord, kind, rule_pattern, count(description) AS descriptions_hit,
+       coalesce(sum(line_count), 0)::BIGINT AS lines_hit
 FROM rules LEFT JOIN hits USING (step) GROUP BY ALL
 """
 

@@ -37,7 +37,8 @@ def upsert_daily_sales(spark: SparkSession, data_dir: str, received_from: dateti
     """Stored daily sales after newly received lines, late ones too, were merged in without a rebuild."""
     table = DailySales(spark, new_work_folder(spark, "daily-sales"))
     _merge_in_two(table, load_sales(spark, data_dir), received_from)
-    return table.read_changes(_DELIVERED).select("invoice_date", "stock_code", "quantity", "line_count", "price", "change")
+    merged = table.read_changes(_DELIVERED)
+    return merged.select("invoice_date", "stock_code", "quantity", "line_count", "price", "change")
 
 
 UPSERT_DAILY_SALES_SQL = f"""
@@ -59,18 +60,21 @@ def extend_dense_series(spark: SparkSession, data_dir: str, received_from: datet
 EXTEND_DENSE_SERIES_SQL = f"""
 WITH {SALES_CTE},
 totals AS (
-    SELECT state, stock_code, invoice_date, sum(quantity)::BIGINT AS quantity, avg(price) AS price, count(price) AS prices,
+    SELECT state, stock_code, invoice_date, sum(quantity)::BIGINT AS quantity, avg(price) AS price,
+           count(price) AS prices,
            max(invoice_date) OVER (PARTITION BY state) AS last_day
     FROM (SELECT 'new' AS state, * FROM sales UNION ALL SELECT 'old', * FROM sales WHERE received_ts < '2024-11-10')
     GROUP BY state, stock_code, invoice_date
 ),
 spine AS (
-    SELECT state, stock_code, unnest(generate_series(min(invoice_date), max(last_day), INTERVAL 1 DAY))::DATE AS invoice_date
+    SELECT state, stock_code,
+           unnest(generate_series(min(invoice_date), max(last_day), INTERVAL 1 DAY))::DATE AS invoice_date
     FROM totals GROUP BY state, stock_code
 ),
 dated AS (
     SELECT state, stock_code, invoice_date, coalesce(quantity, 0) AS quantity,
-           max(if(prices > 0, invoice_date, NULL)) OVER (PARTITION BY state, stock_code ORDER BY invoice_date) AS price_date
+           max(if(prices > 0, invoice_date, NULL)) OVER (PARTITION BY state, stock_code ORDER BY invoice_date)
+               AS price_date
     FROM spine LEFT JOIN totals USING (state, stock_code, invoice_date)
 ),
 series AS (
@@ -83,7 +87,9 @@ WHERE (n.quantity, n.price_date, n.prices) IS DISTINCT FROM (o.quantity, o.price
 """
 
 
-def upsert_product_list(spark: SparkSession, data_dir: str, received_from: datetime = SECOND_YEAR_RECEIVED) -> DataFrame:
+def upsert_product_list(
+    spark: SparkSession, data_dir: str, received_from: datetime = SECOND_YEAR_RECEIVED
+) -> DataFrame:
     """The stored product list after a second period's lines, marking texts that must be embedded again."""
     table = ProductList(spark, new_work_folder(spark, "product-list"))
     _merge_in_two(table, load_sales(spark, data_dir), received_from)
@@ -93,12 +99,14 @@ def upsert_product_list(spark: SparkSession, data_dir: str, received_from: datet
 UPSERT_PRODUCT_LIST_SQL = f"""
 WITH {VOTES_CTE},
 counted AS (
-    SELECT stock_code, clean AS candidate, sum(quantity) AS units, sum(quantity) FILTER (received_ts < '2023-12-01') AS early
+    SELECT stock_code, clean AS candidate, sum(quantity) AS units,
+           sum(quantity) FILTER (received_ts < '2023-12-01') AS early
     FROM texts GROUP BY ALL
 )
 SELECT stock_code, first(candidate ORDER BY units DESC, candidate) AS clean,
        first(candidate ORDER BY early DESC, candidate) FILTER (early > 0) AS previous_clean,
-       CASE WHEN previous_clean IS NULL THEN 'inserted' WHEN previous_clean = clean THEN 'kept' ELSE 'updated' END AS change
+       CASE WHEN previous_clean IS NULL THEN 'inserted' WHEN previous_clean = clean THEN 'kept' ELSE 'updated' END
+           AS change
 FROM counted GROUP BY stock_code
 """
 

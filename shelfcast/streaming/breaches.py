@@ -44,11 +44,17 @@ class BreachStream:
         return self.alerts.read_or_empty()
 
     def _breaches(self, totals: DataFrame) -> DataFrame:
-        """Judge changed totals by the forecast in force, the one with the latest cutoff."""
+        """Compare changed totals with the forecast in force, the one with the latest cutoff."""
         return (
             totals.join(self.forecasts, ["stock_code", "invoice_date"])
             .groupBy(*_ALERT_KEY)
-            .agg(*exprs("max(cutoff_date) AS cutoff_date", "max_by(p90, cutoff_date) AS p90", "max(quantity) AS quantity"))
+            .agg(
+                *exprs(
+                    "max(cutoff_date) AS cutoff_date",
+                    "max_by(p90, cutoff_date) AS p90",
+                    "max(quantity) AS quantity",
+                )
+            )
             .where("quantity > p90")
             .selectExpr("*", "quantity - p90 AS shortfall")
         )

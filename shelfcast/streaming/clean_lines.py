@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numeric import nan_to_null
-from shelfcast.operators.cleaning import CleaningRules, label_lines
-from shelfcast.operators.descriptions import with_standard_text
+from shelfcast.operators.cleaning import CleaningRules, clean_lines
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.sources.store import Table
 from shelfcast.sources.tables import SCHEMAS
@@ -24,26 +23,24 @@ class CleanLineStream:
         self.quarantine = Table(spark, f"{out_dir}/quarantine", f"{SCHEMAS['invoice_lines']}, rejected_by string")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_deliveries(label_lines(lines, self.rules), self._store, self.out_dir, every)
+        return start_deliveries(lines, self._store, self.out_dir, every)
 
     def read(self) -> DataFrame:
         return self.kept.read_or_empty()
 
-    def _store(self, delivery: str, labelled: DataFrame) -> None:
-        labelled.persist()
-        try:
-            kept = with_standard_text(labelled.where("rejected_by IS NULL"), self.rules.text_rules).selectExpr(
-                "invoice",
-                "upper(stock_code) AS stock_code",
-                "clean",
-                "quantity",
-                "invoice_ts",
-                f"{nan_to_null('price')} AS price",
-            )
-            side_by_side(
-                labelled.sparkSession,
-                lambda: self.kept.apply(delivery, kept),
-                lambda: self.quarantine.apply(delivery, labelled.where("rejected_by IS NOT NULL")),
-            )
-        finally:
-            labelled.unpersist()
+    def _store(self, delivery: str, lines: DataFrame) -> None:
+        labelled = clean_lines(lines, self.rules)
+        rejected = labelled.where("rejected_by IS NOT NULL").select(*lines.columns, "rejected_by")
+        kept = labelled.where("rejected_by IS NULL").selectExpr(
+            "invoice",
+            "upper(stock_code) AS stock_code",
+            "clean",
+            "quantity",
+            "invoice_ts",
+            f"{nan_to_null('price')} AS price",
+        )
+        side_by_side(
+            lines.sparkSession,
+            lambda: self.kept.apply(delivery, kept),
+            lambda: self.quarantine.apply(delivery, rejected),
+        )

@@ -17,7 +17,9 @@ class ProductStatusStream:
     product, so it is worked out on reading; a product falls dormant without being touched.
     """
 
-    SCHEMA = "stock_code string, first_sale date, last_sale date, sale_days bigint, twentieth_day date, last_price double"
+    SCHEMA = (
+        "stock_code string, first_sale date, last_sale date, sale_days bigint, twentieth_day date, last_price double"
+    )
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.out_dir = out_dir

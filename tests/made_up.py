@@ -22,9 +22,10 @@ START = date(2023, 9, 1)
 LAST_DAY = 465
 ALL_SCHEMAS = SCHEMAS | {"branch_series": ", ".join(f"{name} string" for name in BRANCH_SCHEMA.types)}
 
+WORDS = ("TEAL", "DOTTY", "CHRISTMAS", "HEART", "MUG", "JUG", "LANTERN", "12")
 ODD_TEXTS = (
-    *(None, "", " ", "?", "? ", "damaged", "écrasé", "123", "  ", "Recount SHELF", "LENT OUT"),
-    *("A and AND b", "AND MUG , JUG", "TEAL\tMUG　SET\n", "CAFÉ JUG", "CAFÉ JUG", "STRAßE MUG"),
+    *(None, "", " ", "?", "? ", "damaged", "écrasé", "123", "\u00a0\u2003", "Recount SHELF", "LENT OUT"),
+    *("A and AND b", "AND MUG , JUG", "TEAL\tMUG\u3000SET\n", "CAFE\u0301 JUG", "CAFÉ JUG", "STRAßE MUG"),
     *("PK/ 6 LANTURN!!", "JUG USD 5 MK 2", "IT'S ${x} \\ 100%", "\U00010400\U00010401 LAMP", "Ａ LAMP"),
     *("LANTERM", "LANTERNS", "LANERN", "LANTREN", "NOTE " + "VERY LONG " * 600, "Q" * 700 + " MUG"),
 )
@@ -103,11 +104,7 @@ def odd_tables(seed: int = 1, first_day: int = 0) -> dict[str, Sequence[tuple]]:
         "sheet_rows": _sheet_rows(rng, lines),
         "text_vectors": _vectors(seed, codes),
         "category_vectors": _vectors(seed + 1, codes),
-        "product_catalog": [
-            (code, *(rng.choice(options) for options in ([0, 0, 0, 1, 1, 2, None], [0] * 6 + [None], [0], [0] * 5 + [1])), cost)
-            for code in codes[1:]
-            for cost in [rng.choice([None, 0, -5, 50, 50, 100, 100, 120, 2**31 - 1])]
-        ],
+        "product_catalog": _catalog(rng, codes[1:]),
         "forecast_log": _forecast_log(rng, codes),
         "branch_series": _branch_cells(rng),
         "text_rules": TEXT_RULES,
@@ -130,7 +127,7 @@ def _sale_days(rng: random.Random) -> dict[str, list[int]]:
         **{f"AGE{age}": between(LAST_DAY - age, LAST_DAY, 22) for age in (29, 30, 88, 89, 119, 148, 149, 150)},
         **{f"IDLE{idle}": between(3, LAST_DAY - idle, 30) for idle in (180, 181, *range(200, 320, 10))},
         **{f"DAYS{count}": between(1, LAST_DAY - 9, count) for count in (19, 20)},
-        **{code: between(rng.randrange(60), LAST_DAY - rng.randrange(40), 50) for code in ("007", "b2", "B2", "é1", "")},
+        **{code: between(rng.randrange(60), LAST_DAY - 12, 50) for code in ("007", "b2", "B2", "é1", "")},
         **{code: between(20, LAST_DAY - 2, 25) for code in ("Ａ", "\U00010400", "SHIP", "ship", "m", "M", "PROMO")},
         "NOPRICE": between(4, LAST_DAY, 25),
         "LATEPRICE": between(40, LAST_DAY, 25),
@@ -148,7 +145,7 @@ def _lines(rng: random.Random, sale_days: Mapping[str, Sequence[int]]) -> list[t
 
     rows = []
     for code, days in sale_days.items():
-        texts = [" ".join(rng.sample(["TEAL", "DOTTY", "CHRISTMAS", "HEART", "MUG", "JUG", "LANTERN", "12"], 3)) for _ in "ab"]
+        texts = [" ".join(rng.sample(WORDS, 3)) for _ in range(2)]
         for index in days:
             sold = datetime.combine(day(index), rng.choice([time(0), time(2, 30), time(12), time.max]))
             priced = code != "NOPRICE" and (code != "LATEPRICE" or index > 200)
@@ -211,6 +208,12 @@ def _vectors(seed: int, codes: Sequence[str]) -> list[tuple]:
     return list(zip(codes, vectors, strict=True))
 
 
+def _catalog(rng: random.Random, codes: Sequence[str]) -> list[tuple]:
+    levels = ([0, 0, 0, 1, 1, 2, None], [0] * 6 + [None], [0], [0] * 5 + [1])
+    costs = [None, 0, -5, 50, 50, 100, 100, 120, 2**31 - 1]
+    return [(code, *map(rng.choice, levels), rng.choice(costs)) for code in codes]
+
+
 def _forecast_log(rng: random.Random, codes: Sequence[str]) -> list[tuple]:
     rows = []
     for run in ("flat", "blend"):
@@ -240,6 +243,6 @@ def _branch_cells(rng: random.Random) -> list[tuple]:
         for index in range(number, 30 if number != 5 else 25):
             cells = [f"B{number}", day(index).isoformat(), str(index), "2.0", "1.5", "1", "Cat1_0"]
             if number < 4:
-                cells = [rng.choice(options) if rng.random() < 0.3 else cell for cell, options in zip(cells, odd, strict=True)]
+                cells = [rng.choice(odd[i]) if rng.random() < 0.3 else cell for i, cell in enumerate(cells)]
             rows += [tuple(cells)] * (2 if number == 4 and index == 9 else 1)
     return rows

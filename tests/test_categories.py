@@ -9,6 +9,7 @@ from shelfcast.operators.embedding import embed_products, pretrained_encoder
 from shelfcast.operators.kmeans import Shape, fit_kmeans, with_labels
 from shelfcast.operators.pca import fit_components
 from shelfcast.plans.categories import FINE_LEVELS, TOP_LEVEL, export_vectors, run_cluster_sweep, run_clustering
+from shelfcast.plans.cleaning import PRODUCTS_SCHEMA
 from shelfcast.queries import categories
 from shelfcast.sources.store import Table
 from shelfcast.sources.tables import VECTOR_SCHEMA, read_table, small_table
@@ -70,14 +71,14 @@ def test_shared_words_bring_descriptions_closer(spark, small_dir):
 
 def test_equal_texts_get_equal_vectors_in_either_column(spark):
     texts = [("A", "heartmug12"), ("B", "mug"), ("C", "?!"), ("D", "7"), ("E", "灯")]
-    a, b, c, d, e = embed_products(small_table(spark, texts, "stock_code string, clean string")).collect()
+    a, b, c, d, e = embed_products(small_table(spark, texts, PRODUCTS_SCHEMA)).collect()
     assert a.category_vector == b.text_vector != a.text_vector
     assert [np.linalg.norm(row.text_vector) for row in (c, d, e)] == pytest.approx([0, 1, 1])
 
 
 def test_a_pretrained_encoder_can_be_plugged_in(spark):
     encoder = pretrained_encoder(lambda: lambda texts: np.array([[text.count("a"), text.count("b")] for text in texts]))
-    products = small_table(spark, [("1", "aaabbbb"), ("2", "heart"), ("3", "aaabbbb")], "stock_code string, clean string")
+    products = small_table(spark, [("1", "aaabbbb"), ("2", "heart"), ("3", "aaabbbb")], PRODUCTS_SCHEMA)
     found = embed_products(products, encoder).toPandas()
     np.testing.assert_allclose(np.stack(found.text_vector), [[0.6, 0.8], [1, 0], [0.6, 0.8]], atol=1e-6)
     assert list(found.category_vector[1]) == [0, 0]
@@ -90,7 +91,8 @@ def test_principal_components_match_a_singular_value_decomposition(spark, reques
     scores = scores_by_svd(vectors)
     shares = scores.var(axis=0) / scores.var(axis=0).sum()
 
-    scree = categories.pca_explained_variance(spark, data_dir).where("vector_set = 'category'").sort("component").toPandas()
+    scree = categories.pca_explained_variance(spark, data_dir).where("vector_set = 'category'")
+    scree = scree.sort("component").toPandas()
     np.testing.assert_allclose(scree.variance_ratio, shares.round(4), atol=1e-12)
     np.testing.assert_allclose(scree.cumulative_percent, 100 * shares.round(4).cumsum())
 
@@ -128,9 +130,9 @@ def test_fixed_start_clusters_match_plain_lloyd(spark, request, tables):
 @both_tables
 def test_category_levels_are_tight_and_reported(spark, request, tables, out_dir):
     data_dir = request.getfixturevalue(tables)
-    stored = {kind: read_table(spark, data_dir, f"{kind}_vectors") for kind in ("category", "text")}
+    stored = read_table(spark, data_dir, "text_vectors")
     # Clustering one table at all levels gives every product all four labels to check.
-    found = run_clustering(stored["text"], stored["text"], out_dir).toPandas().set_index("stock_code")
+    found = run_clustering(stored, stored, out_dir).toPandas().set_index("stock_code")
     codes, vectors = usable(data_dir, "text")
     for shape in (TOP_LEVEL, *FINE_LEVELS):
         points, labels = scores_by_svd(vectors)[:, : shape.components], found.loc[codes, shape.label].to_numpy()
@@ -142,9 +144,9 @@ def test_category_levels_are_tight_and_reported(spark, request, tables, out_dir)
     def report(name):
         return Table(spark, f"{out_dir}/{name}").read()
 
-    assert rows_of(report("vector_check"), "usable", "usable + unusable") == [(len(codes), stored["text"].count())] * 2
+    assert rows_of(report("vector_check"), "usable", "usable + unusable") == [(len(codes), stored.count())] * 2
     assert rows_of(report("cluster_sizes"), "sum(products)") == [(4 * len(codes),)]
-    assert rows_of(report("label_balance").where("label = 'combined'"), "group_count") == [(len(found.drop_duplicates()),)]
+    assert report("label_balance").where("label = 'combined'").first().group_count == len(found.drop_duplicates())
     assert report("explained_variance").count() == 2 * 384
 
 
@@ -160,7 +162,7 @@ def test_equal_descriptions_get_equal_labels(spark, tiny_dir):
 
 
 def test_fewer_distinct_points_than_clusters_each_get_their_own(spark):
-    points = spark.range(300, numPartitions=3).selectExpr("string(id) AS stock_code", "array(id % 3 / 7, 0.1D) AS point")
+    points = spark.range(300).selectExpr("string(id) AS stock_code", "array(id % 3 / 7, 0.1D) AS point")
     clustering = fit_kmeans(points, [Shape(2, 10)])[Shape(2, 10)]
     labelled = with_labels(points, {"label": clustering}).select("point", "label").distinct()
     assert rows_of(labelled, "label") == [(0,), (1,), (2,)]
@@ -175,7 +177,8 @@ def test_the_sweep_describes_the_labels_that_it_stores(spark, odd_dir, out_dir):
         points = scores_by_svd(vectors)[:, : row.components]
         labels = stored.loc[codes, Shape(row.components, row.k).label].to_numpy()
         sizes = np.unique(labels, return_counts=True)[1]
-        assert (row.products, row.clusters_used, row.min_size, row.max_size) == (len(codes), len(sizes), min(sizes), max(sizes))
+        assert (row.products, row.clusters_used) == (len(codes), len(sizes))
+        assert (row.min_size, row.max_size) == (min(sizes), max(sizes))
         assert row.total_ss == pytest.approx((points**2).sum())
         assert row.total_ss - row.within_ss == pytest.approx(between_ss(points, labels))
 

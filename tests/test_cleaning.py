@@ -2,9 +2,10 @@
 
 from math import inf, nan
 
+import pytest
+
 from shelfcast.functions.text import TextRule
-from shelfcast.operators.cleaning import CleaningRules, clean_sales, label_lines
-from shelfcast.operators.descriptions import with_standard_text
+from shelfcast.operators.cleaning import CleaningRules, clean_lines, clean_sales, label_lines
 from shelfcast.plans.cleaning import products_table, run_cleaning
 from shelfcast.queries.inputs import load_cleaning_rules, load_lines
 from shelfcast.sources.rules import Exclusions
@@ -54,11 +55,17 @@ def test_a_rare_product_does_not_move_the_limit_for_new_ones(spark):
     assert rows_of(kept, "stock_code") == [("OLD",), ("OLD",)]
 
 
-def test_lines_get_the_same_text_with_and_without_the_broadcast_lookup(spark):
-    lines = lines_frame(spark, [line(description=text) for text in ("T/POT", "T/POT", " Mug ", None)])
-    rules = [TextRule(1, "variation", "t/pot", "teapot")]
-    for limit in (0, 2**20):
-        assert rows_of(with_standard_text(lines, rules, limit), "clean") == [(None,), ("mug",), ("teapot",), ("teapot",)]
+@pytest.mark.parametrize("max_lookup_bytes", [0, 2**20])
+def test_lines_are_cleaned_alike_with_and_without_the_broadcast_lookup(spark, max_lookup_bytes):
+    lines = lines_frame(spark, [line(description=text) for text in ("T/POT", "T/POT", " mug ", "", None)])
+    rules = CleaningRules(text_rules=[TextRule(1, "variation", "t/pot", "teapot")])
+    cleaned = clean_lines(lines, rules, max_lookup_bytes)
+    assert rows_of(cleaned, "clean", "rejected_by") == [
+        (None, "no_description"),
+        ("", None),
+        ("mug", "lower_case"),
+        *[("teapot", None)] * 2,
+    ]
 
 
 def test_the_job_stores_its_tables_and_reports(spark, odd_dir, out_dir):

@@ -37,7 +37,9 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, small_dir, out_dir
     daily = stored.read().toPandas()
     end = daily.invoice_date.max()
     assert sorted(zip(found.stock_code, found.clean, found.horizon, found.forecast_date)) == sorted(
-        (*product, ahead, end + timedelta(ahead)) for product in set(zip(daily.stock_code, daily.clean)) for ahead in range(1, 31)
+        (*product, ahead, end + timedelta(ahead))
+        for product in set(zip(daily.stock_code, daily.clean))
+        for ahead in range(1, 31)
     )
     assert (np.diff(found[["p10", "p25", "p50", "p75", "p90"]], prepend=0) >= 0).all()
     assert 1 < found.p90.sum() / daily.quantity[daily.invoice_date > end - timedelta(30)].sum() < 5

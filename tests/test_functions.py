@@ -2,7 +2,6 @@
 
 import csv
 import io
-import re
 from datetime import date, datetime, timedelta
 from fractions import Fraction
 
@@ -12,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.functions import arrays, dates, numeric, parsing, text
-from shelfcast.functions.sql import literal
+from shelfcast.functions.sql import exprs, literal
 from shelfcast.functions.text import TextRule
 from shelfcast.sources.sheets import parse_records
 from shelfcast.sources.tables import small_table
@@ -40,6 +39,17 @@ def test_ratios_round_half_even_exactly(spark, pairs):
     assert evaluate(spark, numeric.rounded_ratio("a", "b"), "a bigint, b bigint", pairs) == expected
 
 
+@few_examples
+@given(st.lists(st.lists(st.decimals(-9999, 9999, places=7), min_size=1, max_size=6), max_size=40))
+def test_means_are_exact_decimals(spark, groups):
+    ties = [["0.00015"], ["0.00025"], ["-0.00035"], ["0.0001", "-0.0004"]]
+    ties += [["0.00004", "0.00006"], ["99999999.9999", "0"]]
+    groups = [[Fraction(number) for number in group] for group in [*groups, *ties]]
+    rows = small_table(spark, [(i, float(x)) for i, group in enumerate(groups) for x in group], "i int, x double")
+    found = rows.groupBy("i").agg(*exprs(numeric.decimal_mean("x"))).collect()
+    assert dict(found) == {i: float(round(sum(group) / len(group), 4)) for i, group in enumerate(groups)}
+
+
 def test_tidying_makes_one_pass_and_knows_unicode_spaces(spark):
     cases = {"A and and B": "a and b", "and a": "and a", "a,and,b": "a b", "\ta  É\n": "a é", "a\tand b": "a and b"}
     assert evaluate(spark, text.tidy("t"), "t string", cases) == list(cases.values())
@@ -115,4 +125,5 @@ def test_any_description_survives_a_csv_record(spark, descriptions):
         return (written.getvalue().removesuffix("\r\n"),)
 
     parsed = parse_records(small_table(spark, list(map(record, descriptions)), "csv_line string")).collect()
-    assert [(row.reason, row.description, row.country) for row in parsed] == [(None, d or None, d or None) for d in descriptions]
+    for row, description in zip(parsed, descriptions, strict=True):
+        assert row.reason is None and row.description == row.country == (description or None)

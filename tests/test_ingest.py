@@ -40,7 +40,8 @@ def test_every_record_is_kept_quarantined_or_dropped_as_overlap(spark, out_dir):
 
 def test_unreadable_cells_are_reported_per_column(spark, out_dir):
     cells = small_table(spark, [(" 7 ", "x"), ("7.5", "inf"), ("", None)], "time_idx string, price string")
-    assert rows_of(type_modelling_file(cells, BRANCH_SCHEMA, out_dir)) == [(None, None, 0), (None, None, 2), (7, None, 1)]
+    typed = type_modelling_file(cells, BRANCH_SCHEMA, out_dir)
+    assert rows_of(typed) == [(None, None, 0), (None, None, 2), (7, None, 1)]
     assert rows_of(Table(spark, f"{out_dir}/unreadable_cells").read()) == [("price", 2), ("time_idx", 1)]
 
 
@@ -64,9 +65,12 @@ def test_raw_inputs_come_from_csv_json_and_presets(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     lines, exclusions, variations, spelling = (str(tmp_path / name) for name in files)
-    inputs = RawInputs(lines, exclusions, rule_files=[("variation", variations), ("spelling", spelling)], with_presets=True)
+    rule_files = [("variation", variations), ("spelling", spelling)]
+    inputs = RawInputs(lines, exclusions, rule_files=rule_files, with_presets=True)
 
-    assert rows_of(inputs.read_lines(spark)) == [("007", "1E5", 'MUG, 7"', 3, datetime(2024, 1, 5, 9, 30), 1.5, None, "Home")]
+    assert rows_of(inputs.read_lines(spark)) == [
+        ("007", "1E5", 'MUG, 7"', 3, datetime(2024, 1, 5, 9, 30), 1.5, None, "Home")
+    ]
     assert inputs.read_exclusions(spark).keywords == ("lent ", *presets.NOTE_KEYWORDS)
     assert [(rule.pattern, rule.replacement) for rule in sorted(inputs.read_text_rules(spark))] == [
         ("t/pot", "teapot"),

@@ -75,11 +75,12 @@ def demand(spark, folder):
 def test_a_trained_model_beats_the_window_forecast_on_held_out_days(spark, small_dir, folder, demand, query):
     found = query(spark, small_dir, folder).sort("stock_code", "horizon").toPandas()
     history, held_out = demand.to_numpy()[:, -120:-30], demand.to_numpy()[:, -30:]
+    window_forecast = np.quantile(history, LEVELS, axis=1).T[:, None]
     assert_are_quantiles(found)
     assert found.actual.tolist() == held_out.ravel().tolist()
     assert found.time_idx.tolist() == demand.columns[-30:].tolist() * len(demand)
     assert 0.85 <= (found.actual <= found.p90).mean() <= 0.97
-    assert pinball(found.actual, found[QUANTILES]) < 0.95 * pinball(held_out, np.quantile(history, LEVELS, axis=1).T[:, None])
+    assert pinball(found.actual, found[QUANTILES]) < 0.95 * pinball(held_out, window_forecast)
 
 
 def test_testing_scores_the_saved_model_without_training_again(spark, small_dir, folder, monkeypatch):
@@ -120,7 +121,8 @@ def test_a_resumed_run_on_other_test_days_forecasts_the_same(spark, folder, out_
         run_training(spark, out_dir, [SHORT_RUN], out_dir)
     run_training(spark, out_dir, [SHORT_RUN], out_dir)
 
-    unbroken, resumed = (held_out_forecasts(spark, path, SavedModel(spark, path, "short")) for path in (folder, out_dir))
+    unbroken = held_out_forecasts(spark, folder, SavedModel(spark, folder, "short"))
+    resumed = held_out_forecasts(spark, out_dir, SavedModel(spark, out_dir, "short"))
     assert passes == [1, 1, 1]
     assert_same_rows(resumed.drop("actual").toArrow(), unbroken.drop("actual").toArrow())
 
@@ -128,10 +130,11 @@ def test_a_resumed_run_on_other_test_days_forecasts_the_same(spark, folder, out_
 def test_runs_with_other_settings_train_in_one_queue(spark, folder, out_dir):
     observed = Features(static_reals=["price"], observed_categoricals=["is_open"], observed_reals=["is_holiday"])
     queue = [
-        RunSettings("point", observed, loss="mae", normalizer_method="standard", max_epochs=1, monitor="train_loss"),
-        RunSettings("week", horizon_days=7, history_days=20, min_history_days=3, percentiles=(50, 90, 95), max_epochs=1),
-        RunSettings("raw", normalizer_method="minmax", normalizer_transformation="none", max_epochs=1),
+        RunSettings("point", observed, loss="mae", normalizer_method="standard", monitor="train_loss"),
+        RunSettings("week", horizon_days=7, history_days=20, min_history_days=3, percentiles=(50, 90, 95)),
+        RunSettings("raw", normalizer_method="minmax", normalizer_transformation="none"),
     ]
+    queue = [replace(run, max_epochs=1) for run in queue]
     ranked = run_training(spark, folder, queue, out_dir, keep_test_days=False).toPandas().set_index("run_name")
     assert np.isfinite(ranked.val_loss).all() and 30 * ranked.points["week"] == 7 * ranked.points["raw"]
     with pytest.raises(SettingsError, match="has seen"):
@@ -183,7 +186,8 @@ def test_stored_datasets_cut_into_the_frames_own_windows(spark, folder, demand,
     assert rows_of(summary.where(f"stock_code = '{code}'"), "windows") == [(1,), (1,), (len(windows),)]
     for window in windows:
         assert window.demand == demand.loc[code, window.origin_idx - 89 : window.origin_idx + 30].tolist()
-        assert (window.stock_code_id, window.history_length, window.relative_time[89], len(window.month)) == (0, 90, 0, 120)
+        assert (window.stock_code_id, window.history_length) == (0, 90)
+        assert (window.relative_time[89], len(window.month)) == (0, 120)
 
 
 def test_labels_that_list_a_product_twice_keep_the_frame_from_being_stored(spark, out_dir):
@@ -211,7 +215,8 @@ def test_quantile_lines_reach_the_least_possible_loss(spark):
     rng = np.random.default_rng(0)
     means = rng.integers(0, 40, size=25)
     targets = rng.poisson(1 + means[:, None], size=(25, 4)) * (rng.random((25, 4)) < 0.8)
-    windows = small_table(spark, list(zip(means[:, None].tolist(), targets.tolist())), "history array<int>, target array<int>")
+    rows = list(zip(means[:, None].tolist(), targets.tolist()))
+    windows = small_table(spark, rows, "history array<int>, target array<int>")
     x, y = np.repeat(means, 4), targets.ravel()
     # Some best line passes through two of the examples.
     lines = [y[i] + (y[j] - y[i]) / (x[j] - x[i]) * (x - x[i]) for i, j in combinations(range(100), 2) if x[i] != x[j]]

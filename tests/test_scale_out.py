@@ -1,6 +1,5 @@
 """Results don't depend on how work is split over tasks, nor on tasks that fail and run again."""
 
-from contextlib import contextmanager
 from itertools import accumulate
 
 import numpy as np
@@ -8,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from shelfcast.functions.sql import exprs
+from shelfcast.operators import skew
 from shelfcast.operators.neighbours import nearest_in_group
 from shelfcast.operators.ordering import ranked_quantile, with_range_ids, with_running_total
 from shelfcast.operators.shards import Shards
@@ -16,28 +16,21 @@ from shelfcast.sources.tables import small_table
 from tests.comparison import assert_matches_sql, rows_of
 
 
-@contextmanager
-def like_a_large_job(spark):
-    """Keep shuffles spread over several tasks and joins shuffled, as they would be with much data."""
+@pytest.fixture(autouse=True)
+def like_a_large_job(spark, monkeypatch):
+    """Keep shuffles spread over several tasks, joins shuffled and some groups hot, as with much data."""
     settings = {
         "spark.sql.shuffle.partitions": "7",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     before = {name: spark.conf.get(name) for name in settings}
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 2)
     for name, value in settings.items():
         spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-@pytest.fixture(autouse=True)
-def spread_out(spark):
-    with like_a_large_job(spark):
-        yield
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 @pytest.mark.parametrize(
@@ -49,9 +42,13 @@ def spread_out(spark):
         pytest.param(baselines.pooled_normalized_forecast, baselines.POOLED_NORMALIZED_FORECAST_SQL, id="pools"),
         pytest.param(evaluation.forecast_p90_coverage, evaluation.FORECAST_P90_COVERAGE_SQL, id="median"),
         pytest.param(evaluation.stock_plan_under_budget, evaluation.STOCK_PLAN_UNDER_BUDGET_SQL, id="budget"),
+        pytest.param(text.description_vote, text.DESCRIPTION_VOTE_SQL, id="vote"),
+        pytest.param(text.misspelling_candidates, text.MISSPELLING_CANDIDATES_SQL, id="spelling"),
+        pytest.param(profiling.duplicate_lines, profiling.DUPLICATE_LINES_SQL, id="copies"),
+        pytest.param(products.replacement_counts, products.REPLACEMENT_COUNTS_SQL, id="replacements"),
     ],
 )
-def test_queries_that_need_a_total_order_hold_across_ranges(spark, odd_dir, query, sql):
+def test_queries_that_split_their_groups_still_match_their_sql(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 
 
@@ -64,6 +61,15 @@ def test_a_hot_group_is_spread_over_ranges_and_still_summed_in_order(spark):
         assert [*before, whole[0]] == list(accumulate(ids, initial=0))
 
 
+def test_a_hot_group_gets_its_summary_without_meeting_in_one_task(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 1500, -1, id) AS g")
+    summary = rows.groupBy("g").agg(*exprs("count(*) AS group_rows", "max(id) AS last"))
+    joined = skew.join_summary(rows, summary, ["g"], spread_by=["id"]).selectExpr("*", "spark_partition_id() AS task")
+    found = joined.toPandas()
+    assert (found["last"] == found.id.clip(lower=1499)).all() and len(found) == 3000
+    assert found.task.value_counts().max() < 600
+
+
 def test_ranked_quantiles_are_exact(spark):
     values = np.random.default_rng(0).normal(size=1000).round(1)
     counts = small_table(spark, [(value + 0.0,) for value in values.tolist()], "v double").groupBy("v").count()

@@ -82,16 +82,18 @@ def test_forecast_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, out
     for cutoff in (newest, oldest, newest, middle):
         table.merge(cutoff, log.where(f"cutoff_date = '{cutoff}'"))
     assert_matches_sql(table.read(), updates.UPSERT_CURRENT_FORECAST_SQL, odd_dir)
-    assert table.quarantine.read().count() == log.where("NOT coalesce(abs(p10 + p25 + p50 + p75 + p90) < 1e9, false)").count()
+    usable = log.where("abs(p10 + p25 + p50 + p75 + p90) < 1e9")
+    assert table.quarantine.read().count() == log.count() - usable.count()
 
 
 @pytest.mark.parametrize("name", ["clean lines", "daily sales", "product status", "breaches"])
 def test_a_stream_resumes_without_losing_or_doubling_lines(spark, odd_dir, out_dir, tmp_path, monkeypatch, name):
+    rules, log = load_cleaning_rules(spark, odd_dir), read_table(spark, odd_dir, "forecast_log")
     job, sql = {
-        "clean lines": (CleanLineStream(spark, load_cleaning_rules(spark, odd_dir), out_dir), updates.STREAM_CLEAN_LINES_SQL),
+        "clean lines": (CleanLineStream(spark, rules, out_dir), updates.STREAM_CLEAN_LINES_SQL),
         "daily sales": (DailySalesStream(spark, out_dir), updates.STREAM_DAILY_SALES_SQL),
         "product status": (ProductStatusStream(spark, out_dir), updates.STREAM_PRODUCT_STATUS_SQL),
-        "breaches": (BreachStream(read_table(spark, odd_dir, "forecast_log"), out_dir), updates.STREAM_P90_BREACHES_SQL),
+        "breaches": (BreachStream(log, out_dir), updates.STREAM_P90_BREACHES_SQL),
     }[name]
     lines, inbox = odd_tables()["invoice_lines"], tmp_path / "inbox"
 
