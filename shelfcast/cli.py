@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.defaults import SEED
 from shelfcast.models.settings import BASELINE_RUN, BUILT_IN_RUNS, FINAL_RUN, RunSettings, SettingsError, load_runs
 from shelfcast.operators.cleaning import CleaningRules
+from shelfcast.operators.frame_checks import SchemaError
 from shelfcast.operators.model_frame import PRICE_FILLS
 from shelfcast.plans.categories import cluster_stored_vectors, run_embedding, stored_levels
 from shelfcast.plans.cleaning import run_cleaning
 from shelfcast.plans.datasets import run_datasets
 from shelfcast.plans.end_to_end import run_end_to_end
-from shelfcast.plans.features import run_features
+from shelfcast.plans.features import BrokenSeriesError, import_frame, run_features
 from shelfcast.plans.forecasting import run_forecasting, run_testing
 from shelfcast.plans.training import SavedModel, run_rate_search, run_training
 from shelfcast.plans.tuning import Study, run_tuning
@@ -49,6 +50,11 @@ def features(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_features(args.folder, labels, _raw_inputs(args).read_holidays(spark), args.folder, args.price_fill)
 
 
+def load_frame(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check a modelling table that was made elsewhere, and store it for the model jobs."""
+    return import_frame(spark.read.csv(args.file, header=True, escape='"', mode="FAILFAST"), args.folder)
+
+
 def datasets(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store training, validation and test windows for an outside learner."""
     return run_datasets(spark, args.folder, args.folder, _run(spark, args), args.disjoint)
@@ -99,6 +105,7 @@ def build_parser() -> ArgumentParser:
     rules.add_argument("--holiday-ranges", metavar="PATH", help="rows of holiday, start_date, end_date")
     rules.add_argument("--with-presets", action="store_true", help="add the lists of shelfcast.presets")
     lines.add_argument("--invoice-lines", metavar="PATH", required=True, help="Parquet, or a .csv export")
+    lines.add_argument("--time-format", default=RawInputs.time_format, help="of a .csv; default: %(default)s")
     lines.add_argument("--exclusion-rules", metavar="PATH", help="rows of kind, term")
     lines.add_argument("--text-rules", metavar="PATH", help="rows of ord, kind, rule_pattern, replacement")
     lines.add_argument("--rule-file", dest="rule_files", nargs=2, action="append", default=[], metavar=("KIND", "JSON"))
@@ -121,6 +128,7 @@ def build_parser() -> ArgumentParser:
     feature_options = add(features, rules)
     feature_options.add_argument("--catalog", metavar="PATH", help="hand-made levels in place of the clusters")
     feature_options.add_argument("--price-fill", choices=PRICE_FILLS, default=PRICE_FILLS[0])
+    add(load_frame).add_argument("file", help="CSV with a header")
     add(datasets, runs).add_argument("--disjoint", action="store_true", help="don't train on validation days")
     add(find_rate, runs)
     add(train, runs).add_argument("--all-days", action="store_true", help="keep no days back for testing")
@@ -140,7 +148,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or (local_session(args.local) if args.local else cluster_session())
     try:
         result = args.job(spark, args)
-    except (SettingsError, FileNotFoundError) as error:
+    except (SettingsError, SchemaError, BrokenSeriesError, FileNotFoundError) as error:
         parser.exit(2, f"shelfcast: {error}\n")
     if args.csv:
         result.write.csv(args.csv, header=True, escape='"')

@@ -17,6 +17,7 @@ from shelfcast.defaults import PERCENTILES
 from shelfcast.functions.arrays import mean
 from shelfcast.operators.shards import Batches, cached_shards, to_matrix
 from shelfcast.sources.tables import small_table
+from shelfcast.sources.workspace import checkpoint
 
 _STEP_LENGTHS = np.array([1.0, 2.0, 5.0])
 # A change this small in a loss, in units, is no progress however small the loss itself is.
@@ -70,7 +71,7 @@ def fit_quantile_lines(
     means = ", ".join(mean(f"slice(history, -{days}, {days})") for days in spans)
     searches = {percentile: _Search(percentile / 100, np.zeros((1, len(spans) + 1))) for percentile in percentiles}
     running = list(searches.values())
-    with cached_shards(windows.selectExpr(f"array(1D, {means}) AS features", "target")) as shards:
+    with cached_shards(checkpoint(windows.selectExpr(f"array(1D, {means}) AS features", "target"))) as shards:
         while running:
             totals = shards.sum(partial(_normal_equations, running))
             examples, sums = int(totals[0]), totals[1:].reshape(len(running), len(running[0].candidates), -1)

@@ -27,24 +27,33 @@ def shop_calendar(sales: DataFrame, holidays: DataFrame, days_ahead: int = 0) ->
     """
     until = f"coalesce(date_sub(next_sale_day, 1), date_add(sale_day, {days_ahead}))"
     days = _sale_days(sales).selectExpr("*", f"explode(sequence(sale_day, {until})) AS calendar_date")
-    return with_holiday_flag(days, "calendar_date", holidays).selectExpr(
+    numbered = days.selectExpr(
         "calendar_date",
         "datediff(calendar_date, first_sale_day) AS time_idx",
-        f"{day_name('calendar_date')} AS day_of_week",
-        f"{month_name('calendar_date')} AS month",
         "CASE WHEN calendar_date = sale_day THEN 1 WHEN next_sale_day IS NOT NULL THEN 0 END AS is_open",
-        "is_holiday",
-        f"{days_to_break('calendar_date')} AS days_to_christmas_break",
-        f"{countdown(days_to_break('calendar_date'))} AS christmas_break_countdown_90",
     )
+    return _with_date_features(numbered, holidays)
 
 
-def with_expected_opening(calendar: DataFrame) -> DataFrame:
-    """Fill ``is_open`` for days ahead: open if most past days of that weekday and holiday flag were."""
+def expected_calendar(past_days: DataFrame, holidays: DataFrame, days_ahead: int) -> DataFrame:
+    """Continue rows of ``calendar_date``, ``time_idx`` and ``is_open`` by ``days_ahead``, with all features.
+
+    A day ahead counts as open if most past days of its weekday and holiday flag were.
+    """
+    more_days = f"IF(time_idx = max(time_idx) OVER (), {days_ahead}, 0)"
+    days = (
+        past_days.selectExpr("*", f"{more_days} AS more_days")
+        .selectExpr("*", "explode(sequence(0, more_days)) AS ahead")
+        .selectExpr(
+            "date_add(calendar_date, ahead) AS calendar_date",
+            "time_idx + ahead AS time_idx",
+            "IF(ahead = 0, is_open, NULL) AS is_open",
+        )
+    )
     habit = "avg(is_open) OVER (PARTITION BY day_of_week, is_holiday)"
     weekday_habit = "avg(is_open) OVER (PARTITION BY day_of_week)"
-    expected = f"int(coalesce({habit}, {weekday_habit}, 1) >= 0.5)"
-    return calendar.withColumn("is_open", F.expr(f"coalesce(is_open, {expected})"))
+    expected = f"coalesce(is_open, int(coalesce({habit}, {weekday_habit}, 1) >= 0.5))"
+    return _with_date_features(days, holidays).withColumn("is_open", F.expr(expected))
 
 
 def days_without_sales(sales: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -85,6 +94,19 @@ def calendar_lift(product_days: DataFrame, group: str, holidays: DataFrame) -> D
     )
 
 
+def _with_date_features(days: DataFrame, holidays: DataFrame) -> DataFrame:
+    return with_holiday_flag(days, "calendar_date", holidays).selectExpr(
+        "calendar_date",
+        "time_idx",
+        f"{day_name('calendar_date')} AS day_of_week",
+        f"{month_name('calendar_date')} AS month",
+        "is_open",
+        "is_holiday",
+        f"{days_to_break('calendar_date')} AS days_to_christmas_break",
+        f"{countdown(days_to_break('calendar_date'))} AS christmas_break_countdown_90",
+    )
+
+
 def _sale_days(sales: DataFrame) -> DataFrame:
     return (
         sales.selectExpr("invoice_date AS sale_day")

@@ -18,9 +18,11 @@ WHOLE_SERIES = f"{IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED
 def by_product(rows: DataFrame) -> DataFrame:
     """Partition by product ahead of a step that multiplies the rows.
 
-    The count is explicit because adaptive execution would size the tasks by their small input.
+    Adaptive execution would merge tasks for their small input, so a partition count that the session
+    has chosen is kept as it is.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "stock_code")
+    chosen = rows.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    return rows.repartition(int(chosen), "stock_code") if chosen else rows.repartition("stock_code")
 
 
 def join_products(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:

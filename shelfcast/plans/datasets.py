@@ -9,7 +9,7 @@ from shelfcast.models.packing import FeatureEncoder, pack_frame, trim_series
 from shelfcast.models.settings import FINAL_RUN, RunSettings, validate_runs
 from shelfcast.operators.category_codes import assign_codes, frame_value_counts, with_codes
 from shelfcast.operators.scaling import with_scale
-from shelfcast.plans.features import frame_table, last_time_idx
+from shelfcast.plans.features import last_time_idx, read_frame
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.sources.store import Table
 from shelfcast.sources.workspace import checkpoint
@@ -27,7 +27,7 @@ def run_datasets(
     A dataset has one row per product with the days that its windows span; ``explode_windows`` cuts it.
     """
     validate_runs([run])
-    frame = frame_table(spark, frame_dir).read()
+    frame = read_frame(spark, frame_dir, run.features.names)
     features, horizon, last_idx = run.features, run.horizon_days, last_time_idx(frame)
     train_until = last_idx - horizon * (2 if disjoint else 1)
     counts = frame_value_counts(frame, (*features.static_categoricals, *features.daily_categoricals), train_until)

@@ -4,7 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.defaults import SEED
 from shelfcast.operators import categories, kmeans, pca
+from shelfcast.operators.embedding import Encoder
 from shelfcast.operators.product_map import map_products
 from shelfcast.plans.categories import (
     TOP_LEVEL,
@@ -41,19 +43,20 @@ distances AS (
 )"""
 
 
-def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_descriptions(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """The embedding job: each product's description as a vector, in full and without dominant phrases."""
     folder = new_work_folder(spark, "embedding")
     products_table(spark, folder).replace(clean_product_list(spark, data_dir))
-    return run_embedding(spark, folder, folder)
+    return run_embedding(spark, folder, folder, encoder)
 
 
-def cluster_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_product_categories(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The category job: product vectors reduced to principal components and clustered at four levels."""
     return run_clustering(
         read_table(spark, data_dir, "category_vectors"),
         read_table(spark, data_dir, "text_vectors"),
         new_work_folder(spark, "categories"),
+        seed,
     )
 
 

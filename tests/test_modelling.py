@@ -9,10 +9,11 @@ import pytest
 
 from shelfcast.models.linear_quantiles import fit_quantile_lines
 from shelfcast.models.settings import FEATURE_SELECTION_RUNS, FINAL_RUN, Features, RunSettings, SettingsError
+from shelfcast.operators.frame_checks import SchemaError
 from shelfcast.plans.cleaning import DAILY_SALES_SCHEMA, daily_sales_table
 from shelfcast.plans.datasets import explode_windows, run_datasets
-from shelfcast.plans.features import BrokenSeriesError, frame_table, last_time_idx, run_features
-from shelfcast.plans.forecasting import held_out_forecasts
+from shelfcast.plans.features import BrokenSeriesError, frame_table, import_frame, last_time_idx, run_features
+from shelfcast.plans.forecasting import held_out_forecasts, run_forecasting
 from shelfcast.plans.training import SavedModel, Trainer, run_rate_search, run_training
 from shelfcast.plans.tuning import Study, run_tuning
 from shelfcast.queries import modelling
@@ -198,6 +199,28 @@ def test_labels_that_list_a_product_twice_keep_the_frame_from_being_stored(spark
     assert not frame_table(spark, out_dir).exists()
 
 
+def test_an_imported_table_is_checked_and_can_be_forecast_from(spark, out_dir):
+    cells = spark.range(160).selectExpr(
+        "'A' AS stock_code",
+        "string(1000 + id) AS time_idx",
+        "string(date_add('2024-01-02', int(id))) AS invoice_date",
+        "string(int(id % 7 <> 5)) AS is_open",
+        "string(3.0 * int(id % 7 <> 5)) AS quantity",
+        "'' AS price_scaled",
+    )
+    for broken in (cells.where("time_idx <> '1005'"), cells.replace("3.0", "three")):
+        with pytest.raises(BrokenSeriesError):
+            import_frame(broken, out_dir)
+    import_frame(cells, out_dir)
+    with pytest.raises(SchemaError, match="month"):
+        run_training(spark, out_dir, [SHORT_RUN], out_dir)
+    run_training(spark, out_dir, [RunSettings("open", Features(known_categoricals=["is_open"]))], out_dir)
+
+    no_holidays = small_table(spark, [], SCHEMAS["holiday_ranges"])
+    found = run_forecasting(out_dir, SavedModel(spark, out_dir, "open"), no_holidays, out_dir)
+    assert rows_of(found, "count(*)", "string(min(forecast_date))") == [(30, "2024-06-10")]
+
+
 @pytest.mark.parametrize("query", [modelling.conformal_forecast, modelling.boosted_conformal_forecast])
 def test_conformal_quantiles_are_calibrated_and_carry_over_to_the_test_month(spark, small_dir, query):
     found = query(spark, small_dir).toPandas()
