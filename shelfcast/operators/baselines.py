@@ -19,6 +19,7 @@ from shelfcast.operators.ordering import ranked_quantile, with_running_total
 from shelfcast.operators.scaling import TRANSFORMATIONS, denormalize, inverse_of, normalize, with_scale
 from shelfcast.operators.scoring import QUANTILE_LEVELS
 from shelfcast.operators.series import days_of
+from shelfcast.operators.skew import join_summary
 from shelfcast.sources.workspace import checkpoint
 
 # How many days apart the days lie that a grouping treats as alike.
@@ -114,12 +115,12 @@ def day_type_forecast(
     counts = seen_days.groupBy("level_1", "day_type", "units").count()
     quantiles = f"percentile(units, {literal(list(QUANTILE_LEVELS.values()))}, count)"
     departments = counts.groupBy("level_1", "day_type").agg(
-        *exprs(f"IF(sum(count) >= {min_days}, {quantiles}, NULL) AS of_department")
+        *exprs(f"IF(sum(count) >= {min_days}, {quantiles}, NULL) AS of_department", "sum(count) AS group_rows")
     )
     nine_day_types = counts.groupBy("day_type").agg(*exprs(f"{quantiles} AS of_shop"))
     has_own = f"size(seen) >= {min_days}"
     return (
-        own.join(departments, ["level_1", "day_type"], "left")
+        join_summary(own, departments, ["level_1", "day_type"], spread_by=["stock_code"])
         .join(F.broadcast(nine_day_types), "day_type", "left")
         .selectExpr(
             "stock_code",
@@ -163,19 +164,20 @@ def borrowed_forecast(
         .where(f"idle_days <= {dormant_after}")
         .join(labels.select("stock_code", "level_1"), "stock_code", "left")
     )
-    established = products.where("NOT is_short")
-    pool = "struct(count(*) AS peers, percentile(recent_units, array(0.5, 0.9)) AS quantiles)"
+    established = "FILTER (WHERE NOT is_short)"
+    pool = f"struct(count(*) {established} AS peers, percentile(recent_units, array(0.5, 0.9)) {established} AS units)"
+    departments = products.groupBy("level_1").agg(*exprs(f"{pool} AS of_department", "count(*) AS group_rows"))
     return (
-        products.where("is_short")
-        .join(established.groupBy("level_1").agg(*exprs(f"{pool} AS of_department")), "level_1", "left")
-        .withColumn("pool", F.coalesce("of_department", established.selectExpr(pool).scalar()))
+        join_summary(products.where("is_short"), departments, ["level_1"], spread_by=["stock_code"])
+        .withColumn("of_shop", products.selectExpr(pool).scalar())
+        .selectExpr("*", "IF(of_department.peers > 0, of_department, of_shop) AS pool")
         .selectExpr(
             "stock_code",
             "recent_units",
-            "IF(of_department IS NULL, 'global', 'category') AS basis",
+            "IF(of_department.peers > 0, 'category', 'global') AS basis",
             "pool.peers AS peers",
-            "pool.quantiles[0] AS p50",
-            "pool.quantiles[1] AS p90",
+            "pool.units[0] AS p50",
+            "pool.units[1] AS p90",
         )
     )
 

@@ -28,7 +28,8 @@ def map_products(points: DataFrame, components: int, landmarks: int = LANDMARKS,
 
     @F.arrow_udf("x double, y double, z double")
     def place(point: pa.Array) -> pa.Array:
-        x, y, z = _interpolate(to_matrix(point), centres, layout).T
+        # Rounding puts equal products in exactly the same place.
+        x, y, z = _interpolate(to_matrix(point), centres, layout).round(8).T
         return to_struct({"x": x, "y": y, "z": z})
 
     return points.withColumn("place", place("point")).select("stock_code", "place.*")

@@ -40,13 +40,10 @@ def logged_steps(log: DataFrame, sales: DataFrame) -> DataFrame:
     """The distinct usable rows of a forecast log whose day has passed, with that day's ``actual``."""
     forecasts = log.where(IS_USABLE).selectExpr("*", f"{FORECAST_DATE} AS invoice_date")
     first_day = sale_span(log.selectExpr(f"{FORECAST_DATE} AS invoice_date")).start
-    actuals = (
-        sales.where(f"invoice_date >= {literal(first_day)}")
-        .groupBy("stock_code", "invoice_date")
-        .agg(*exprs("sum(quantity) AS sold"))
-    )
+    recent = sales.where(f"invoice_date >= {literal(first_day)}")
+    actuals = recent.groupBy("stock_code", "invoice_date").agg(*exprs("sum(quantity) AS sold"))
     return (
-        forecasts.where(f"invoice_date <= {literal(sale_span(sales).end)}")
+        forecasts.where(f"invoice_date <= {literal(sale_span(recent).end)}")
         .dropDuplicates(["stock_code", "invoice_date", "run_name", "cutoff_date"])
         .join(actuals, ["stock_code", "invoice_date"], "left")
         .selectExpr("* EXCEPT (sold)", "coalesce(sold, 0) AS actual")

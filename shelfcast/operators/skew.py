@@ -14,7 +14,7 @@ HOT_GROUP_ROWS = 1_000_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a ``summary`` that has one row per group and counts the group's rows in ``group_rows``.
+    """Left-join a ``summary`` that has one row per group and gives the group's size in ``group_rows``.
 
     The few hot groups get theirs by broadcast, and are then scattered by the ``spread_by`` columns
     while the other groups go through a shuffled join.

@@ -9,6 +9,7 @@ from shelfcast.models.packing import FeatureEncoder, pack_frame, trim_series
 from shelfcast.models.settings import FINAL_RUN, RunSettings, validate_runs
 from shelfcast.operators.category_codes import assign_codes, frame_value_counts, with_codes
 from shelfcast.operators.scaling import with_scale
+from shelfcast.operators.series import join_products
 from shelfcast.plans.features import last_time_idx, read_frame
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.sources.store import Table
@@ -39,7 +40,9 @@ def run_datasets(
     series, codes = side_by_side(
         spark, scaled_series, lambda: Table(spark, f"{out_dir}/category_codes").replace(assign_codes(counts))
     )
-    series = checkpoint(with_codes(series, codes, features.static_categoricals))
+    labels = [name for name in features.static_categoricals if name != "stock_code"]
+    ids = with_codes(series.select("stock_code", *labels), codes, features.static_categoricals).drop(*labels)
+    series = checkpoint(join_products(series, ids))
 
     def store(name: str, first_origin: int, last_origin: int) -> DataFrame:
         stored = Table(spark, f"{out_dir}/{name}").replace(_between_origins(series, run, first_origin, last_origin))

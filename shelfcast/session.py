@@ -13,6 +13,13 @@ COMMON_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streaming state for a whole product range belongs on disk, not in the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
@@ -26,7 +33,7 @@ SINGLE_MACHINE_SETTINGS = {
 
 def cluster_session(app_name: str = "shelfcast") -> SparkSession:
     """A session that takes its master and sizing from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=COMMON_SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=COMMON_SETTINGS | CLUSTER_SETTINGS).getOrCreate()
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._child("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def has(self, name: str) -> bool:
@@ -25,8 +27,11 @@ class Folder:
         """The folder's entries in order; none if it doesn't exist yet."""
         if not self.has(""):
             return []
-        entries = self._system.listStatus(self._child(""))
-        return sorted(entries[i].getPath().getName() for i in range(len(entries)))
+        # The listing leaves the JVM as one string, "{folder/a,folder/b}", not as several calls per entry.
+        folder = self._system.makeQualified(self._child(""))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(folder))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def read(self, name: str) -> bytes:
         with closing(self._system.open(self._child(name))) as stream:

@@ -23,7 +23,6 @@ _FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)(?:-(?P<deli
 class Version(NamedTuple):
     path: str
     is_full: bool
-    delivery: str | None
 
 
 class Versions:
@@ -34,23 +33,20 @@ class Versions:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def finished(self) -> list[Version]:
-        """The completely written versions, oldest first."""
-        return [
-            Version(f"{self.path}/{name[0]}", name["kind"] == "full", name["delivery"])
-            for name in self._names()
-            if self._folder.has(f"{name[0]}/{_MARKER}")
-        ]
+    def finished(self, delivery: str | None = None) -> Iterator[Version]:
+        """The completely written versions, newest first: all of them, or those of one delivery."""
+        for name in reversed(self._names()):
+            if delivery in (None, name["delivery"]) and self._folder.has(f"{name[0]}/{_MARKER}"):
+                yield Version(f"{self.path}/{name[0]}", name["kind"] == "full")
 
     def exists(self) -> bool:
-        return bool(self.finished())
+        return any(self.finished())
 
-    def latest(self) -> str:
+    def latest(self, delivery: str | None = None) -> str:
         """The folder of the newest finished version."""
-        versions = self.finished()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return versions[-1].path
+        for version in self.finished(delivery):
+            return version.path
+        raise FileNotFoundError(f"nothing has been stored in {self.path}" + (f" for {delivery!r}" if delivery else ""))
 
     @contextmanager
     def new_version(self, is_full: bool = True, delivery: str | None = None) -> Iterator[str]:
@@ -95,7 +91,10 @@ class Table(Versions):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        base, *changes = self._live() or [self.latest()]
+        live = self._live()
+        if not live:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        base, *changes = live
         if not (changes and self.key):
             return self._scan(base, *changes)
         changed = self._scan(*changes)
@@ -119,24 +118,20 @@ class Table(Versions):
         return stored
 
     def has_delivery(self, delivery: str) -> bool:
-        return any(version.delivery == delivery for version in self.finished())
+        return any(self.finished(delivery))
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
         """Store a delivery's new and changed rows, unless it has been applied before."""
         if self.has_delivery(delivery):
             return
-        live = self._live()
-        with self.new_version(is_full=not live, delivery=delivery) as path:
+        with self.new_version(is_full=not self.exists(), delivery=delivery) as path:
             rows.write.parquet(path)
-        if self.key and len(live) >= self.COMPACT_AFTER:
+        if self.key and len(self._live()) > self.COMPACT_AFTER:
             self.replace(self.read())
 
     def delivered(self, delivery: str) -> DataFrame:
         """The rows that one delivery wrote."""
-        paths = [version.path for version in self.finished() if version.delivery == delivery]
-        if not paths:
-            raise FileNotFoundError(f"delivery {delivery!r} has not been applied to {self.path}")
-        return self._scan(*paths)
+        return self._scan(self.latest(delivery))
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files are no longer read. Their markers still record deliveries."""
@@ -144,9 +139,13 @@ class Table(Versions):
         return [version.path for version in self.finished() if version.path not in live]
 
     def _live(self) -> list[str]:
-        versions = self.finished()
-        newest_full = max((i for i, version in enumerate(versions) if version.is_full), default=0)
-        return [version.path for version in versions[newest_full:]]
+        """The newest full version and all later ones, oldest first."""
+        paths = []
+        for version in self.finished():
+            paths.append(version.path)
+            if version.is_full:
+                break
+        return paths[::-1]
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read

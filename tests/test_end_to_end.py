@@ -32,7 +32,7 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, small_dir, out_dir
     found = run_raw_to_forecast(spark, small_dir, out_dir).toPandas()
 
     stored = daily_sales_table(spark, out_dir)
-    assert len(stored.finished()) == 1
+    assert len(list(stored.finished())) == 1
     assert_matches_sql(stored.read(), CLEAN_DAILY_SALES_SQL, small_dir)
     daily = stored.read().toPandas()
     end = daily.invoice_date.max()

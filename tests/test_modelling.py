@@ -7,8 +7,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from shelfcast.models.conformal import conformal_quantiles
 from shelfcast.models.linear_quantiles import fit_quantile_lines
 from shelfcast.models.settings import FEATURE_SELECTION_RUNS, FINAL_RUN, Features, RunSettings, SettingsError
+from shelfcast.operators.demand import Span
 from shelfcast.operators.frame_checks import SchemaError
 from shelfcast.plans.cleaning import DAILY_SALES_SCHEMA, daily_sales_table
 from shelfcast.plans.datasets import explode_windows, run_datasets
@@ -234,6 +236,16 @@ def test_conformal_quantiles_are_calibrated_and_carry_over_to_the_test_month(spa
     assert pinball(test.actual, test[QUANTILES]) < 0.8 * pinball(test.actual, 0)
 
 
+def test_a_freak_day_does_not_inflate_conformal_forecasts(spark):
+    series = spark.range(20).selectExpr(
+        "string(id) AS stock_code",
+        "0 AS start_idx",
+        "transform(sequence(0, 299), day -> IF(id = 0 AND day IN (130, 260), 1000000, (id + day) % 5)) AS demand",
+    )
+    labels, holidays = (small_table(spark, [], SCHEMAS[name]) for name in ("product_catalog", "holiday_ranges"))
+    assert conformal_quantiles(series, labels, holidays, Span(day(0), day(299))).toPandas().p90.max() < 50
+
+
 def test_quantile_lines_reach_the_least_possible_loss(spark):
     rng = np.random.default_rng(0)
     means = rng.integers(0, 40, size=25)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfcast.sources.files import Folder
 from shelfcast.sources.store import Bundle, Table
 from shelfcast.sources.tables import collect_bounded, small_table
 from shelfcast.sources.workspace import new_work_folder, shared_folder
@@ -69,6 +70,13 @@ def test_a_bundle_gives_back_its_newest_files(spark, out_dir):
     assert bundle.load("a", "b") == [bytes(range(256)), b""]
 
 
+def test_a_folder_lists_its_entries_whatever_its_name(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path / "north, south é 5%"))
+    assert folder.names() == []
+    folder.write_all({"b,c": b"", "a": b""})
+    assert folder.names() == ["a", "b,c"]
+
+
 def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rules")) == 3
     with pytest.raises(ValueError, match="more than 3 rules"):
