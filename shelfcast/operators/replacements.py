@@ -36,6 +36,20 @@ def sampled_replacements(products: DataFrame, labels: DataFrame, size: int = 10,
     return matches.unionByName(unmatched, allowMissingColumns=True)
 
 
+def with_descriptions(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Put each product's ``clean`` text beside its code in ``sampled_replacements``."""
+    sampled = F.broadcast(pairs.select("discontinued_code").distinct())
+    discontinued, replacement = (
+        texts.selectExpr(f"stock_code AS {side}_code", f"clean AS {side}_text")
+        for side in ("discontinued", "replacement")
+    )
+    return (
+        pairs.join(F.broadcast(discontinued.join(sampled, "discontinued_code")), "discontinued_code", "left")
+        .join(replacement, "replacement_code", "left")
+        .select(*discontinued.columns, *replacement.columns)
+    )
+
+
 def replacement_summary(products: DataFrame, labels: DataFrame) -> DataFrame:
     """For every discontinued ``lifecycle`` product, its number of replacements and the best-selling one."""
     labelled = _labelled(products, labels)

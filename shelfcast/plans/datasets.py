@@ -31,7 +31,9 @@ def run_datasets(
     frame = read_frame(spark, frame_dir, run.features.names)
     features, horizon, last_idx = run.features, run.horizon_days, last_time_idx(frame)
     train_until = last_idx - horizon * (2 if disjoint else 1)
-    counts = frame_value_counts(frame, (*features.static_categoricals, *features.daily_categoricals), train_until)
+    # Counted apart, either kind of category collapses to few combinations before its shuffle.
+    kinds = filter(None, (features.static_categoricals, features.daily_categoricals))
+    counts = reduce(DataFrame.unionByName, (frame_value_counts(frame, names, train_until) for names in kinds))
 
     def scaled_series() -> DataFrame:
         series = pack_frame(frame, features, FeatureEncoder.fit(frame, features, train_until))

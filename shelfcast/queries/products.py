@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import replacements
-from shelfcast.operators.demand import daily_demand
+from shelfcast.operators.demand import daily_demand, sale_span
 from shelfcast.operators.lifecycle import assortment_by_month, dormancy, eligibility, lifecycle, seasonality
 from shelfcast.operators.neighbours import nearest_in_group
+from shelfcast.plans.cleaning import product_list
+from shelfcast.queries.cleaning import CLEAN_SALES_CTE, load_clean_sales
 from shelfcast.queries.inputs import LIFECYCLE_CTE, SALES_CTE, load_catalog, load_daily, load_sales, load_vectors
 
 _LEVELS_SQL = "USING (level_1, level_2, level_3, level_4)"
@@ -101,6 +103,23 @@ LEFT JOIN (FROM filed WHERE NOT discontinued) offered {_LEVELS_SQL}
 """
 
 
+def described_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sample_replacements`` among the products that survive cleaning, with both standard descriptions."""
+    daily = load_clean_sales(spark, data_dir)
+    pairs = replacements.sampled_replacements(lifecycle(daily, sale_span(daily)), load_catalog(spark, data_dir))
+    return replacements.with_descriptions(pairs, product_list(daily))
+
+
+DESCRIBED_REPLACEMENTS_SQL = f"""
+WITH RECURSIVE {CLEAN_SALES_CTE}, span AS (SELECT max(invoice_date) AS e FROM daily), {LIFECYCLE_CTE},
+filed AS (FROM lifecycle JOIN winners USING (stock_code) LEFT JOIN product_catalog USING (stock_code))
+SELECT gone.stock_code AS discontinued_code, gone.clean AS discontinued_text,
+       offered.stock_code AS replacement_code, offered.clean AS replacement_text
+FROM (FROM filed WHERE discontinued ORDER BY md5('42' || stock_code) LIMIT 10) gone
+LEFT JOIN (FROM filed WHERE NOT discontinued) offered {_LEVELS_SQL}
+"""
+
+
 def replacement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every discontinued product, how many current ones share its four labels, and the best seller."""
     return replacements.replacement_summary(lifecycle(*load_daily(spark, data_dir)), load_catalog(spark, data_dir))

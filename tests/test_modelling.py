@@ -12,6 +12,7 @@ from shelfcast.models.linear_quantiles import fit_quantile_lines
 from shelfcast.models.settings import FEATURE_SELECTION_RUNS, FINAL_RUN, Features, RunSettings, SettingsError
 from shelfcast.operators.demand import Span
 from shelfcast.operators.frame_checks import SchemaError
+from shelfcast.operators.model_frame import model_frame
 from shelfcast.plans.cleaning import DAILY_SALES_SCHEMA, daily_sales_table
 from shelfcast.plans.datasets import explode_windows, run_datasets
 from shelfcast.plans.features import BrokenSeriesError, frame_table, import_frame, last_time_idx, run_features
@@ -23,9 +24,8 @@ from shelfcast.sources.store import Table
 from shelfcast.sources.tables import SCHEMAS, small_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import day
+from tests.quantiles import LEVELS, QUANTILES, assert_are_calibrated, assert_are_quantiles, pinball
 
-QUANTILES = ["p10", "p25", "p50", "p75", "p90"]
-LEVELS = np.array([0.1, 0.25, 0.5, 0.75, 0.9])
 SHORT_RUN = replace(FINAL_RUN, name="short", hidden_size=16, max_epochs=3)
 
 
@@ -33,16 +33,6 @@ class Stop(Exception):
     """Stands for the job being killed."""
 
 
-def pinball(actual, forecast, levels=LEVELS):
-    error = np.asarray(actual, float)[..., None] - np.asarray(forecast)
-    return np.maximum(levels * error, (levels - 1) * error).mean()
-
-
-def assert_are_quantiles(forecasts):
-    values = forecasts[QUANTILES].to_numpy()
-    assert np.isfinite(values).all() and (values >= 0).all() and (np.diff(values) >= 0).all()
-
-
 def count_epochs(monkeypatch, stop_at=None):
     """Record how many runs each pass trains, and stop once before pass ``stop_at``."""
     advance, passes = Trainer.advance, []
@@ -193,6 +183,14 @@ def test_stored_datasets_cut_into_the_frames_own_windows(spark, folder, demand,
         assert (window.relative_time[89], len(window.month)) == (0, 120)
 
 
+def test_prices_can_be_scaled_without_the_later_days(spark):
+    sales = [(day(index), "A", "mug", 1, price) for index, price in enumerate([1.0, 2.0, 3.0, 12.0])]
+    labels, holidays = (small_table(spark, [], SCHEMAS[name]) for name in ("product_catalog", "holiday_ranges"))
+    daily = small_table(spark, sales, DAILY_SALES_SCHEMA)
+    frame = model_frame(daily, labels, holidays, Span(day(0), day(3)), fit_price_until=2)
+    assert rows_of(frame, "price_scaled") == [(-1,), (0,), (1,), (10,)]
+
+
 def test_labels_that_list_a_product_twice_keep_the_frame_from_being_stored(spark, out_dir):
     daily_sales_table(spark, out_dir).replace(small_table(spark, [(day(0), "A", "mug", 1, 1.0)], DAILY_SALES_SCHEMA))
     labels = small_table(spark, [("A", 0, 0, 0, 0, 1), ("A", 1, 0, 0, 0, 1)], SCHEMAS["product_catalog"])
@@ -229,9 +227,7 @@ def test_conformal_quantiles_are_calibrated_and_carry_over_to_the_test_month(spa
     calibration, test = (found[found.period == period] for period in ("calibration", "test"))
     assert_are_quantiles(found)
     assert len(calibration) == len(test) == 30 * found.stock_code.nunique()
-    for name, level in zip(QUANTILES, LEVELS, strict=True):
-        assert (calibration.actual < calibration[name]).mean() - 0.005 <= level
-        assert level <= (calibration.actual <= calibration[name]).mean() + 0.005
+    assert_are_calibrated(calibration)
     assert (test.actual <= test.p90).mean() >= 0.85
     assert pinball(test.actual, test[QUANTILES]) < 0.8 * pinball(test.actual, 0)
 
