@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,11 +15,28 @@ def _queries_with_sql():
         members = vars(importlib.import_module(f"{queries.__name__}.{found.name}"))
         for name, query in members.items():
             if f"{name.upper()}_SQL" in members:
-                yield pytest.param(query, members[f"{name.upper()}_SQL"], id=name)
+                yield name, (query, members[f"{name.upper()}_SQL"])
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "odd_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+CASES = dict(_queries_with_sql())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tiny_dir, odd_dir):
+    """The selected comparisons, run a few at a time: on small tables, one alone leaves the cores idle."""
+
+    def compare(name, tables):
+        query, sql = CASES[name]
+        data_dir = {"tiny": tiny_dir, "odd": odd_dir}[tables]
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["tiny", "odd"])
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
