@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from shelfcast.defaults import MAX_ORDER_QUANTITY
 from shelfcast.functions.numeric import finite_or_null
 from shelfcast.functions.sql import exprs, literal
+from shelfcast.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,12 @@ def sales_of(lines: DataFrame, max_quantity: int = MAX_ORDER_QUANTITY) -> DataFr
     )
 
 
+def first_and_last_sales(sales: DataFrame) -> DataFrame:
+    """Each product's first and last sale day. From one scan, they give both the span and the series' starts."""
+    ends = sales.groupBy("stock_code").agg(*exprs("array(min(invoice_date), max(invoice_date)) AS ends"))
+    return checkpoint(ends.selectExpr("stock_code", "explode(ends) AS invoice_date"))
+
+
 def daily_demand(sales: DataFrame) -> DataFrame:
     """Units and the unweighted mean price per product and sale day."""
     return sales.groupBy("stock_code", "invoice_date").agg(

@@ -6,7 +6,9 @@ from shelfcast.defaults import HISTORY_DAYS, HORIZON_DAYS
 from shelfcast.functions.sql import exprs
 from shelfcast.operators import baselines, samples
 from shelfcast.operators.calendar import shop_calendar
+from shelfcast.operators.demand import sale_span
 from shelfcast.operators.scoring import METRICS, scorecard
+from shelfcast.operators.series import demand_arrays
 from shelfcast.queries.inputs import (
     DENSE_CTE,
     PINBALL_SQL,
@@ -19,6 +21,7 @@ from shelfcast.queries.inputs import (
     load_sales,
     load_series,
 )
+from shelfcast.sources.workspace import checkpoint
 
 # Interpolated forecasts carry rounding noise, which must not make an exactly met demand look short.
 _TOLERANCE = 1e-6
@@ -39,8 +42,10 @@ FROM dense WHERE days >= 90 AND invoice_date >= e - 89 GROUP BY stock_code, e
 
 def calendar_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 30 days forecast by type of day, falling back from product to department to the shop."""
-    series, span = load_series(spark, data_dir, HISTORY_DAYS + HORIZON_DAYS)
-    calendar = shop_calendar(load_sales(spark, data_dir), load_holidays(spark, data_dir))
+    sales = load_sales(spark, data_dir)
+    sale_days = checkpoint(sales.select("invoice_date").distinct())
+    span, calendar = sale_span(sale_days), shop_calendar(sale_days, load_holidays(spark, data_dir))
+    series = demand_arrays(sales, span, HISTORY_DAYS + HORIZON_DAYS)
     return baselines.day_type_forecast(series, load_catalog(spark, data_dir), calendar, span.last_idx - HORIZON_DAYS)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.defaults import HISTORY_DAYS, HORIZON_DAYS
 from shelfcast.operators import samples, scaling
 from shelfcast.operators.category_codes import assign_codes, series_value_counts
-from shelfcast.operators.demand import sale_span
+from shelfcast.operators.demand import daily_demand, first_and_last_sales, sale_span
 from shelfcast.operators.model_frame import category_names
-from shelfcast.operators.series import cumulative_arrays, series_starts
+from shelfcast.operators.series import cumulative_arrays, sale_runs, series_starts
 from shelfcast.plans.features import run_split
 from shelfcast.queries.inputs import DENSE_CTE, load_catalog, load_daily, load_runs, load_sales, load_series
 from shelfcast.sources.workspace import new_work_folder
@@ -49,9 +49,11 @@ TRAINING_WINDOWS_SQL = f"WITH {_SAMPLES_CTE} SELECT * FROM samples"
 
 def training_sample_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All training samples, numbered without gaps and described without storing their values."""
-    runs, span = load_runs(spark, data_dir)
-    starts = series_starts(load_sales(spark, data_dir), span)
-    return samples.sample_index(cumulative_arrays(runs), starts, span.last_idx - 2 * HORIZON_DAYS)
+    sales = load_sales(spark, data_dir)
+    ends = first_and_last_sales(sales)
+    span = sale_span(ends)
+    cumulative = cumulative_arrays(sale_runs(daily_demand(sales), span))
+    return samples.sample_index(cumulative, series_starts(ends, span), span.last_idx - 2 * HORIZON_DAYS)
 
 
 TRAINING_SAMPLE_INDEX_SQL = f"""
@@ -80,9 +82,9 @@ FROM dense JOIN (VALUES ('validation', 60), ('test', 30)) t(dataset, back)
 
 def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense integer code for each value of the categorical features, learned from the training range."""
-    sales = load_sales(spark, data_dir)
-    span = sale_span(sales)
-    products = series_starts(sales, span).join(category_names(load_catalog(spark, data_dir)), "stock_code", "left")
+    ends = first_and_last_sales(load_sales(spark, data_dir))
+    span = sale_span(ends)
+    products = series_starts(ends, span).join(category_names(load_catalog(spark, data_dir)), "stock_code", "left")
     features = ["stock_code", "category_level_1", "category_level_2", "category_level_3"]
     return assign_codes(series_value_counts(products, features, span, span.last_idx - HORIZON_DAYS))
 

@@ -25,13 +25,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The folder's entries in order; none if it doesn't exist yet."""
-        if not self.has(""):
+        entries = self._system.listStatus(self._child("")) if self.has("") else []
+        if not len(entries):
             return []
         # The listing leaves the JVM as one string, "{folder/a,folder/b}", not as several calls per entry.
-        folder = self._system.makeQualified(self._child(""))
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(folder))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def read(self, name: str) -> bytes:
         with closing(self._system.open(self._child(name))) as stream:
