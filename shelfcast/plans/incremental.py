@@ -1,18 +1,20 @@
 """Stored tables that are kept up to date one named delivery at a time.
 
-No merge reads older order lines or rewrites rows that its delivery doesn't touch. A delivery that has
-been applied is skipped, so after a stop the caller simply sends it again.
+Tables are partitioned by day or by product bucket. No merge reads older order lines, and each reads and
+rewrites only the partitions that its delivery can change. A delivery that has been applied is skipped, so
+after a stop the caller simply sends it again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.functions.sql import is_in, literal
+from shelfcast.functions.sql import literal
 from shelfcast.operators import merges
 from shelfcast.operators.descriptions import text_votes, winners_by_units
 from shelfcast.operators.scoring import FORECAST_DATE, IS_USABLE, QUANTILE_LEVELS
 from shelfcast.plans.parallel import side_by_side
-from shelfcast.sources.store import Table
+from shelfcast.sources.store import PRODUCT_BUCKETS, Table, by_day, by_product_bucket
 from shelfcast.sources.tables import SCHEMAS
 from shelfcast.sources.workspace import checkpoint
 
@@ -28,18 +30,15 @@ class DailySales:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/daily_totals", self.SCHEMA, merges.DAY_KEY)
+        self.table = Table(spark, f"{folder}/daily_totals", self.SCHEMA, merges.DAY_KEY, by_day("invoice_date"))
 
     def merge(self, delivery: str, sales: DataFrame) -> None:
         if self.table.has_delivery(delivery):
             return
-        totals, stored = merges.daily_totals(sales), self.table.read_or_empty()
-        if self.table.exists():
-            totals = checkpoint(totals)
-            (touched_days,) = totals.selectExpr("collect_set(invoice_date)").first()
-            stored = stored.where(is_in("invoice_date", touched_days))
+        totals = checkpoint(merges.daily_totals(sales))
+        stored = self.table.read_partitions(self.table.partitions_of(totals))
         changed = merges.added_daily_totals(stored, totals).selectExpr("*", f"{literal(delivery)} AS delivery")
-        self.table.apply(delivery, changed.sortWithinPartitions("invoice_date"))
+        self.table.apply(delivery, changed)
 
     def read(self) -> DataFrame:
         """The current totals with their mean ``price``, and the ``delivery`` that last touched each."""
@@ -60,19 +59,17 @@ class DenseSeries:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/dense_series", self.SCHEMA, merges.DAY_KEY)
+        self.table = Table(spark, f"{folder}/dense_series", self.SCHEMA, merges.DAY_KEY, by_day("invoice_date"))
 
     def merge(self, delivery: str, sales: DataFrame) -> None:
         if self.table.has_delivery(delivery):
             return
-        totals, stored = checkpoint(merges.daily_totals(sales)), self.table.read_or_empty()
-        days = totals.select("invoice_date").union(stored.selectExpr("max(invoice_date)"))
-        first, last = days.selectExpr("min(invoice_date)", "max(invoice_date)").first()
-        if last is None:
-            self.table.apply(delivery, stored)
-        else:
-            tail = stored.where(f"invoice_date >= {literal(first)}")
-            self.table.apply(delivery, merges.changed_series_rows(tail, totals, last))
+        totals = checkpoint(merges.daily_totals(sales))
+        stored_days = self.table.partitions()
+        days = self.table.partitions_of(totals) + stored_days[-1:]
+        tail = self.table.read_partitions([day for day in stored_days if day >= min(days)])
+        changed = merges.changed_series_rows(tail, totals, date.fromisoformat(max(days))) if days else tail
+        self.table.apply(delivery, changed)
 
     def read(self) -> DataFrame:
         return self._present(self.table.read_or_empty()).drop("change")
@@ -92,17 +89,20 @@ class ProductList:
     VOTES_SCHEMA = "stock_code string, clean string, units bigint"
     WINNERS_SCHEMA = "stock_code string, clean string, previous_clean string, delivery string"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.votes = Table(spark, f"{folder}/text_votes", self.VOTES_SCHEMA, ["stock_code", "clean"])
-        self.winners = Table(spark, f"{folder}/product_list", self.WINNERS_SCHEMA, ["stock_code"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = PRODUCT_BUCKETS):
+        partitioning = by_product_bucket(buckets)
+        self.votes = Table(spark, f"{folder}/text_votes", self.VOTES_SCHEMA, ["stock_code", "clean"], partitioning)
+        self.winners = Table(spark, f"{folder}/product_list", self.WINNERS_SCHEMA, ["stock_code"], partitioning)
 
     def merge(self, delivery: str, sales: DataFrame) -> None:
         """Votes are stored first, so a stop between the two tables is repaired by the next attempt."""
         if self.winners.has_delivery(delivery):
             return
-        self.votes.apply(delivery, merges.added_votes(self.votes.read_or_empty(), text_votes(sales)))
-        touched = self.votes.read().join(self.votes.delivered(delivery), "stock_code", "left_semi")
-        changed = merges.changed_winners(self.winners.read_or_empty(), winners_by_units(touched))
+        votes = checkpoint(text_votes(sales))
+        buckets = self.votes.partitions_of(votes)
+        self.votes.apply(delivery, merges.added_votes(self.votes.read_partitions(buckets), votes))
+        touched = self.votes.read_partitions(buckets).join(votes, "stock_code", "left_semi")
+        changed = merges.changed_winners(self.winners.read_partitions(buckets), winners_by_units(touched))
         self.winners.apply(delivery, changed.selectExpr("*", f"{literal(delivery)} AS delivery"))
 
     def read_changes(self, last_delivery: str) -> DataFrame:
@@ -126,7 +126,8 @@ class CurrentForecast:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/current_forecast", self.SCHEMA, merges.FORECAST_KEY)
+        days = by_day("forecast_date")
+        self.table = Table(spark, f"{folder}/current_forecast", self.SCHEMA, merges.FORECAST_KEY, days)
         self.quarantine = Table(spark, f"{folder}/quarantine", SCHEMAS["forecast_log"])
 
     def merge(self, delivery: str, rows: DataFrame) -> None:
@@ -149,6 +150,6 @@ class CurrentForecast:
         )
 
     def _merge_usable(self, delivery: str, rows: DataFrame) -> None:
-        first_day = rows.selectExpr(f"min({FORECAST_DATE})").scalar()
-        stored = self.table.read_or_empty().where(F.col("forecast_date") >= first_day)
+        days = self.table.partitions_of(rows.selectExpr(f"{FORECAST_DATE} AS forecast_date"))
+        stored = self.table.read_partitions(days)
         self.table.apply(delivery, merges.superseding_forecasts(stored, rows))

@@ -1,8 +1,7 @@
-"""Small files on any file system that Spark can reach."""
+"""Small files on any file system that Spark can reach. PySpark has no interface for them, so this uses Hadoop's."""
 
 from collections.abc import Mapping
 from contextlib import closing
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,26 +11,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._java = partial(getattr, spark._jvm)
-        self._new_path = self._java("org.apache.hadoop.fs.Path")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._child("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def has(self, name: str) -> bool:
+    def has(self, name: str = "") -> bool:
+        """Whether an entry exists, by default the folder itself."""
         return self._system.exists(self._child(name))
 
     def is_file(self) -> bool:
         """Whether the path turns out to be a single file."""
         return self._system.isFile(self._child(""))
 
-    def names(self) -> list[str]:
-        """The folder's entries in order; none if it doesn't exist yet."""
-        entries = self._system.listStatus(self._child("")) if self.has("") else []
-        if not len(entries):
-            return []
-        # The listing leaves the JVM as one string, "{folder/a,folder/b}", not as several calls per entry.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+    def names(self, inside: str = "") -> list[str]:
+        """The entries of the folder, or of one inside it, in order; none if it doesn't exist yet."""
+        entries = self._system.listStatus(self._child(inside)) if self.has(inside) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read(self, name: str) -> bytes:
         with closing(self._system.open(self._child(name))) as stream:
@@ -46,6 +40,15 @@ class Folder:
         for name, content in files.items():
             self.write(name, content)
 
+    def make_folder(self, name: str) -> None:
+        self._system.mkdirs(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. An existing target is an error and stays as it is."""
+        source, target = self._child(name), self._child(new_name)
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"can't move {name} to {new_name} in {self.path}")
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 

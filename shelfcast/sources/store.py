@@ -1,65 +1,62 @@
 """Stored results that survive a stop at any moment.
 
-Every write goes to a new numbered folder, such as ``daily_sales/00000002-changes-monday``, and counts
-only once its ``_COMMITTED`` marker exists. So readers never see half a result, a rerun replaces a
-result in one step, and a delivery is recognised when it comes again. Nothing is ever deleted here;
-``Table.superseded`` lists what a retention policy may remove. Each result has one writer at a time.
+A table is a plain Parquet folder that holds exactly its current rows, so any reader can open it by its
+path. A write is first completed in ``_history`` beside the table, and then renamed into place; after a stop,
+the next use of the table finishes the renames. What it replaces moves to ``_history``, because the library
+deletes no stored result. One job at a time uses a table.
 """
 
+import json
 import re
+import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import Folder
 from shelfcast.sources.tables import small_table
 
+# Tables with a row or a few per product are cut into this many partitions, unless a job asks for more.
+PRODUCT_BUCKETS = 32
 _MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)(?:-(?P<delivery>[\w.-]+))?", re.ASCII)
-
-
-class Version(NamedTuple):
-    path: str
-    is_full: bool
+_VERSION = "_VERSION"
+_DELIVERIES = "_deliveries"
 
 
 class Versions:
-    """The numbered folders of one stored result."""
+    """The numbered folders of a result that is no table, such as a model. The newest finished one counts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def finished(self, delivery: str | None = None) -> Iterator[Version]:
-        """The completely written versions, newest first: all of them, or those of one delivery."""
-        for name in reversed(self._names()):
-            if delivery in (None, name["delivery"]) and self._folder.has(f"{name[0]}/{_MARKER}"):
-                yield Version(f"{self.path}/{name[0]}", name["kind"] == "full")
-
     def exists(self) -> bool:
-        return any(self.finished())
+        return any(self._finished())
 
-    def latest(self, delivery: str | None = None) -> str:
+    def latest(self) -> str:
         """The folder of the newest finished version."""
-        for version in self.finished(delivery):
-            return version.path
-        raise FileNotFoundError(f"nothing has been stored in {self.path}" + (f" for {delivery!r}" if delivery else ""))
+        for path in self._finished():
+            return path
+        raise FileNotFoundError(f"nothing has been stored in {self.path}")
 
     @contextmanager
-    def new_version(self, is_full: bool = True, delivery: str | None = None) -> Iterator[str]:
+    def new_version(self) -> Iterator[str]:
         """The folder to write to, which counts once the block ends without an error."""
-        number = max((int(name["number"]) for name in self._names()), default=0) + 1
-        name = f"{number:08d}-{'full' if is_full else 'changes'}" + ("" if delivery is None else f"-{delivery}")
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"a delivery is named with letters, digits, '_', '.' and '-', not {delivery!r}")
+        name = f"{max(map(int, self._names()), default=0) + 1:08d}"
         yield f"{self.path}/{name}"
         self._folder.write(f"{name}/{_MARKER}", b"")
 
-    def _names(self) -> list[re.Match]:
-        return [match for match in map(_FOLDER_NAME.fullmatch, self._folder.names()) if match]
+    def _finished(self) -> Iterator[str]:
+        return (f"{self.path}/{name}" for name in reversed(self._names()) if self._folder.has(f"{name}/{_MARKER}"))
+
+    def _names(self) -> list[str]:
+        return [name for name in self._folder.names() if name.isdecimal()]
 
 
 class Bundle(Versions):
@@ -74,83 +71,170 @@ class Bundle(Versions):
         return [folder.read(name) for name in names]
 
 
-class Table(Versions):
-    """A Parquet table: its newest full version and the deliveries applied since.
+class Partitioning(NamedTuple):
+    """The ``column`` by which a table is cut into folders, and the expression for its date or number."""
+
+    column: str
+    value: str
+
+
+def by_day(column: str) -> Partitioning:
+    return Partitioning(column, column)
+
+
+def by_product_bucket(buckets: int) -> Partitioning:
+    """The count is part of the folder names, so a table that is opened with another one is refused."""
+    return Partitioning(f"bucket_of_{buckets}", f"pmod(xxhash64(stock_code), {buckets})")
+
+
+class Table:
+    """A Parquet table that is replaced as a whole, or changed by named deliveries.
 
-    With a ``key``, a delivery's rows replace the stored rows with the same key, which must not be
-    null. Without one they are appended. Rows that a delivery doesn't touch are not written again.
+    With a ``key``, a delivery's rows replace the stored rows with the same key, which must not be null and
+    must determine the ``partitioning``. Only the partitions that it touches are read and written again.
+    Without a key, deliveries are appended. The table's own folder records which ones it has had.
     """
 
-    # Deliveries are folded into a new full version at this count, to keep reading cheap.
-    COMPACT_AFTER = 32
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        key: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
+    ):
+        if bool(key) != bool(partitioning):
+            raise ValueError("a table has both a key and a partitioning, or neither")
+        self.spark, self.path = spark, str(path).rstrip("/")
+        self.schema, self.key, self.partitioning = schema, list(key), partitioning
+        parent, slash, self._name = self.path.rpartition("/")
+        self._parent = Folder(spark, parent if slash else ".")
+        self._history = f"_history/{self._name}"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, key: Sequence[str] = ()):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.key = list(key)
+    def exists(self) -> bool:
+        self._finish_write()
+        return self._parent.has(self._name)
+
+    def version(self) -> str:
+        """A name that changes whenever the table is replaced."""
+        self._require()
+        return self._parent.read(f"{self._name}/{_VERSION}").decode()
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live()
-        if not live:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        base, *changes = live
-        if not (changes and self.key):
-            return self._scan(base, *changes)
-        changed = self._scan(*changes)
-        untouched = self._scan(base).join(changed, self.key, "left_anti").select(*changed.columns)
-        return untouched.unionByName(changed if len(changes) == 1 else self._newest_per_key(changed))
+        """The current rows. Like any Parquet scan, they must be used before the table changes again."""
+        self._require()
+        return self._scan(self.path)
 
     def read_or_empty(self) -> DataFrame:
         """The current rows, or none under the declared schema before the first write."""
         return self.read() if self.exists() else small_table(self.spark, [], self.schema)
 
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions, sorted as text. No data is read."""
+        self._finish_write()
+        return [name.partition("=")[2] for name in self._parent.names(self._name) if "=" in name]
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows belong to. Their number is bounded by the calendar or the buckets."""
+        return rows.selectExpr(f"collect_set(string({self.partitioning.value}))").first()[0]
+
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The current rows of some partitions. The others aren't even listed."""
+        stored = sorted(set(values) & set(self.partitions()))
+        paths = [f"{self.path}/{self.partitioning.column}={value}" for value in stored]
+        return self._scan(*paths, basePath=self.path) if paths else small_table(self.spark, [], self.schema)
+
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Store ``rows`` in place of the current ones and return them as stored.
 
-        ``check`` sees the written rows first. If it raises, the current rows stay in place.
+        ``check`` sees the written rows first. If it raises, the current rows stay in place. Deliveries stay
+        on record, so ``replace(read())`` safely merges the small files of many appends.
         """
-        with self.new_version() as path:
-            rows.write.parquet(path)
-            stored = self.spark.read.schema(rows.schema).parquet(path)
-            if check:
-                check(stored)
-        return stored
+        draft = self._new_draft()
+        self._write(rows, draft)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(f"{self._parent.path}/{draft}/new"))
+        self._commit(draft, is_whole=True)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def has_delivery(self, delivery: str) -> bool:
-        return any(self.finished(delivery))
+        if not re.fullmatch(r"\w[\w.-]*", delivery, re.ASCII):
+            raise ValueError(f"a delivery is named with letters, digits, '_', '.' and '-', not {delivery!r}")
+        self._finish_write()
+        return self._parent.has(f"{self._name}/{_DELIVERIES}/{delivery}")
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
         """Store a delivery's new and changed rows, unless it has been applied before."""
         if self.has_delivery(delivery):
             return
-        with self.new_version(is_full=not self.exists(), delivery=delivery) as path:
-            rows.write.parquet(path)
-        if self.key and len(self._live()) > self.COMPACT_AFTER:
-            self.replace(self.read())
+        draft, is_first = self._new_draft(), not self.exists()
+        if self.key:
+            rows.write.parquet(f"{self._parent.path}/{draft}/delivered")
+            rows = self._scan(f"{self._parent.path}/{draft}/delivered")
+            if not is_first:
+                stored = self.read_partitions(self.partitions_of(rows))
+                rows = rows.unionByName(stored.join(rows, self.key, "left_anti"))
+        self._write(rows, draft)
+        self._commit(draft, is_first, delivery)
 
     def delivered(self, delivery: str) -> DataFrame:
-        """The rows that one delivery wrote."""
-        return self._scan(self.latest(delivery))
+        """The rows that one delivery wrote to a keyed table, as long as its history is kept."""
+        self._require()
+        return self._scan(f"{self._parent.path}/{self._history}/delivery-{delivery}/delivered")
 
     def superseded(self) -> list[str]:
-        """Folders whose Parquet files are no longer read. Their markers still record deliveries."""
-        live = self._live()
-        return [version.path for version in self.finished() if version.path not in live]
-
-    def _live(self) -> list[str]:
-        """The newest full version and all later ones, oldest first."""
-        paths = []
-        for version in self.finished():
-            paths.append(version.path)
-            if version.is_full:
-                break
-        return paths[::-1]
-
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read
-        return (reader.schema(self.schema) if self.schema else reader).parquet(*paths)
-
-    def _newest_per_key(self, changed: DataFrame) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _metadata.file_path DESC)"
-        return changed.selectExpr("*", f"{age} AS version_age").where("version_age = 1").drop("version_age")
+        """Folders of replaced files and abandoned writes. A retention policy may remove them all."""
+        self._finish_write()
+        return [f"{self._parent.path}/{self._history}/{name}" for name in self._parent.names(self._history)]
+
+    def _require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        reader = self.spark.read.options(**options)
+        if not self.schema:
+            return reader.parquet(*paths)
+        return reader.schema(self.schema).parquet(*paths).select(StructType.fromDDL(self.schema).names)
+
+    def _new_draft(self) -> str:
+        return f"{self._history}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame, draft: str) -> None:
+        writer = rows.write
+        if self.partitioning:
+            column, value = self.partitioning
+            writer = rows.withColumn(column, F.expr(value)).hint("rebalance", column).write.partitionBy(column)
+        writer.parquet(f"{self._parent.path}/{draft}/new")
+
+    def _commit(self, draft: str, is_whole: bool, delivery: str | None = None) -> None:
+        """A write counts from the moment at which its draft is renamed to ``pending``."""
+        if is_whole:
+            self._parent.write(f"{draft}/new/{_VERSION}", draft.encode())
+        archive = f"{self._history}/delivery-{delivery}" if delivery else draft
+        if delivery and self._parent.has(archive):
+            self._parent.move(archive, self._new_draft())
+        self._parent.write(f"{draft}/write.json", json.dumps([is_whole, delivery, archive]).encode())
+        self._parent.move(draft, f"{self._history}/pending")
+        self._finish_write()
+
+    def _finish_write(self) -> None:
+        """Rename a pending write into place. Every step may be repeated after a stop."""
+        files, table, pending = self._parent, self._name, f"{self._history}/pending"
+        if not files.has(pending):
+            return
+        is_whole, delivery, archive = json.loads(files.read(f"{pending}/write.json"))
+        if is_whole:
+            parts = [""] if files.has(f"{pending}/new") else []
+        else:
+            parts = [f"/{name}" for name in files.names(f"{pending}/new") if not name.startswith(("_", "."))]
+            files.make_folder(f"{pending}/old")
+        for part in parts:
+            if files.has(table + part):
+                files.move(table + part, f"{pending}/old{part}")
+            files.move(f"{pending}/new{part}", table + part)
+        if files.has(f"{pending}/old/{_DELIVERIES}"):
+            files.move(f"{pending}/old/{_DELIVERIES}", f"{table}/{_DELIVERIES}")
+        if delivery and not files.has(f"{table}/{_DELIVERIES}/{delivery}"):
+            files.write(f"{table}/{_DELIVERIES}/{delivery}", b"")
+        files.move(pending, archive)

@@ -1,13 +1,16 @@
 """Alerts for days on which a product sells more than its P90 forecast."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numeric import is_finite
-from shelfcast.functions.sql import exprs, literal
+from shelfcast.functions.sql import exprs, is_in, literal
 from shelfcast.operators.demand import sale_span, sales_of
 from shelfcast.operators.scoring import FORECAST_DATE
-from shelfcast.sources.store import Table
+from shelfcast.sources.store import Table, by_day
+from shelfcast.sources.workspace import checkpoint
 from shelfcast.streaming.runner import start_upserts
 
 _ALERT_KEY = ["run_name", "stock_code", "invoice_date"]
@@ -28,25 +31,32 @@ class BreachStream:
     def __init__(self, log: DataFrame, out_dir: str):
         self.forecasts = log.where(is_finite("p90")).selectExpr("*", f"{FORECAST_DATE} AS invoice_date")
         self.out_dir = out_dir
-        self.alerts = Table(log.sparkSession, f"{out_dir}/p90_alerts", self.SCHEMA, _ALERT_KEY)
+        self.alerts = Table(log.sparkSession, f"{out_dir}/p90_alerts", self.SCHEMA, _ALERT_KEY, by_day("invoice_date"))
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        covered = sale_span(self.forecasts)
+        issues = checkpoint(self.forecasts.select("cutoff_date", "invoice_date").distinct())
+        covered = sale_span(issues)
         totals = (
             sales_of(lines)
             .where(f"invoice_date BETWEEN {literal(covered.start)} AND {literal(covered.end)}")
             .groupBy("stock_code", "invoice_date")
             .agg(*exprs("sum(quantity) AS quantity"))
         )
-        return start_upserts(totals, self.alerts, self.out_dir, every, prepare=self._breaches)
+        return start_upserts(totals, self.alerts, self.out_dir, every, prepare=partial(self._breaches, issues))
 
     def read(self) -> DataFrame:
         return self.alerts.read_or_empty()
 
-    def _breaches(self, totals: DataFrame) -> DataFrame:
-        """Compare changed totals with the forecast in force, the one with the latest cutoff."""
+    def _breaches(self, issues: DataFrame, totals: DataFrame) -> DataFrame:
+        """Compare changed totals with the forecast in force, the one with the latest cutoff.
+
+        Only the cutoffs that speak of the batch's days are read from the log.
+        """
+        touched = issues.join(totals.select("invoice_date").distinct(), "invoice_date")
+        cutoffs, days = touched.selectExpr("collect_set(cutoff_date)", "collect_set(invoice_date)").first()
+        forecasts = self.forecasts.where(is_in("cutoff_date", cutoffs)).where(is_in("invoice_date", days))
         return (
-            totals.join(self.forecasts, ["stock_code", "invoice_date"])
+            totals.join(forecasts, ["stock_code", "invoice_date"])
             .groupBy(*_ALERT_KEY)
             .agg(
                 *exprs(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.defaults import DORMANT_AFTER_DAYS, MIN_AGE_DAYS, MIN_SALE_DAYS
 from shelfcast.functions.sql import exprs
 from shelfcast.operators.demand import sales_of
-from shelfcast.sources.store import Table
+from shelfcast.sources.store import PRODUCT_BUCKETS, Table, by_product_bucket
 from shelfcast.streaming.runner import start_upserts
 
 
@@ -21,9 +21,10 @@ class ProductStatusStream:
         "stock_code string, first_sale date, last_sale date, sale_days bigint, twentieth_day date, last_price double"
     )
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, buckets: int = PRODUCT_BUCKETS):
         self.out_dir = out_dir
-        self.products = Table(spark, f"{out_dir}/product_history", self.SCHEMA, ["stock_code"])
+        partitioning = by_product_bucket(buckets)
+        self.products = Table(spark, f"{out_dir}/product_history", self.SCHEMA, ["stock_code"], partitioning)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         state = sales_of(lines).groupBy("stock_code").agg(

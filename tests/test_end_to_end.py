@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from shelfcast.cli import main
 from shelfcast.models.settings import FINAL_RUN, SettingsError
+from shelfcast.operators.embedding import hashing_encoder
 from shelfcast.plans import end_to_end
 from shelfcast.plans.cleaning import daily_sales_table
 from shelfcast.plans.end_to_end import run_end_to_end
@@ -23,7 +24,7 @@ from tests.comparison import assert_matches_sql
 
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, small_dir, out_dir, monkeypatch):
     def stop_half_way(*_):
-        spark.range(3).write.parquet(f"{out_dir}/model_frame/00000001-full")
+        spark.range(3).write.parquet(f"{out_dir}/_history/model_frame/abandoned/new")
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -32,7 +33,7 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, small_dir, out_dir
     found = run_raw_to_forecast(spark, small_dir, out_dir).toPandas()
 
     stored = daily_sales_table(spark, out_dir)
-    assert len(list(stored.finished())) == 1
+    assert len(stored.superseded()) == 1
     assert_matches_sql(stored.read(), CLEAN_DAILY_SALES_SQL, small_dir)
     daily = stored.read().toPandas()
     end = daily.invoice_date.max()
@@ -48,6 +49,8 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, small_dir, out_dir
 
     with pytest.raises(SettingsError, match="other inputs or settings"):
         run_end_to_end(spark, RawInputs.in_folder(small_dir), out_dir, min_sale_days=5)
+    with pytest.raises(SettingsError, match="other inputs or settings"):
+        run_end_to_end(spark, RawInputs.in_folder(small_dir), out_dir, encoder=hashing_encoder(64))
 
 
 def test_settings_and_paths_are_checked_before_any_stage(spark, odd_dir, out_dir):

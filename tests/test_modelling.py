@@ -134,6 +134,11 @@ def test_runs_with_other_settings_train_in_one_queue(spark, folder, out_dir):
         held_out_forecasts(spark, folder, SavedModel(spark, out_dir, "raw"))
 
 
+def test_a_folder_refuses_other_data(spark, tiny_dir, folder):
+    with pytest.raises(SettingsError, match="other inputs"):
+        modelling.train_quantile_forecaster(spark, tiny_dir, folder)
+
+
 def test_a_bad_run_stops_the_queue_before_anything_is_written(spark, folder, out_dir):
     with pytest.raises(SettingsError):
         run_training(spark, folder, [SHORT_RUN, RunSettings("bad", dropout=2.0)], out_dir)

@@ -1,25 +1,28 @@
 """Stored tables and the shared work folder."""
 
-from pathlib import Path
+import shutil
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 
 from shelfcast.sources.files import Folder
-from shelfcast.sources.store import Bundle, Table
+from shelfcast.sources.store import Bundle, Table, by_product_bucket
 from shelfcast.sources.tables import collect_bounded, small_table
 from shelfcast.sources.workspace import new_work_folder, shared_folder
 from tests.comparison import rows_of
 
-SCHEMA = "code string, units int"
+SCHEMA = "stock_code string, units int"
 
 
-def test_a_rerun_replaces_the_rows(spark, out_dir):
+def test_a_rerun_leaves_one_copy_that_any_reader_finds(spark, out_dir):
     table = Table(spark, out_dir)
     table.replace(spark.range(5))
+    first_version = table.version()
     table.replace(spark.range(2))
-    assert rows_of(Table(spark, out_dir).read()) == [(0,), (1,)]
-    assert [Path(path).name for path in table.superseded()] == ["00000001-full"]
+    for rows in (table.read(), spark.read.parquet(out_dir), spark.read.parquet(out_dir, recursiveFileLookup=True)):
+        assert rows_of(rows) == [(0,), (1,)]
+    assert table.version() != first_version
 
 
 def test_a_write_that_fails_or_is_refused_leaves_the_old_rows(spark, out_dir):
@@ -37,16 +40,44 @@ def test_a_write_that_fails_or_is_refused_leaves_the_old_rows(spark, out_dir):
     assert rows_of(table.read()) == [(3,)]
 
 
-def test_deliveries_replace_by_key_once_also_across_compaction(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(Table, "COMPACT_AFTER", 3)
-    table, expected = Table(spark, out_dir, SCHEMA, ["code"]), {}
+def keyed_table(spark, path, buckets=3):
+    return Table(spark, path, SCHEMA, ["stock_code"], by_product_bucket(buckets))
+
+
+def test_deliveries_replace_by_key_once_also_without_their_history(spark, out_dir, tmp_path):
+    table, expected = keyed_table(spark, out_dir), {}
     assert rows_of(table.read_or_empty()) == []
-    for number, rows in enumerate([[("a", 1), ("b", 1)], [("b", 2)], [("b", 3), ("c", 3)], [], [("a", 5)]]):
+    for number, rows in enumerate([[], [("a", 1), ("b", 1)], [("b", 3), ("c", 3)], [], [("a", 5)]]):
         table.apply(f"day-{number}", small_table(spark, rows, SCHEMA))
         table.apply("day-0", small_table(spark, [("a", 99)], SCHEMA))
         expected.update(rows)
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(table.superseded()) == 4
+    table.replace(table.read())
+
+    copy = keyed_table(spark, shutil.copytree(out_dir, tmp_path / "elsewhere" / "copy"))
+    copy.apply("day-2", small_table(spark, [("a", 99)], SCHEMA))
+    assert copy.superseded() == []
+    assert rows_of(spark.read.parquet(copy.path), "stock_code", "units") == sorted(expected.items())
+
+
+@pytest.mark.parametrize("is_replaced", [False, True])
+def test_a_stop_between_any_two_renames_loses_nothing(spark, out_dir, monkeypatch, is_replaced):
+    table, move = keyed_table(spark, out_dir, buckets=2), Folder.move
+    table.apply("first", small_table(spark, [(code, 0) for code in "abcdef"], SCHEMA))
+    for stop_at in range(1, 5):
+        moves, rows = count(), [(code, stop_at) for code in "abcdef"]
+
+        def move_or_stop(*arguments):
+            if next(moves) == stop_at:
+                raise KeyboardInterrupt
+            move(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Folder, "move", move_or_stop)
+            frame = small_table(spark, rows, SCHEMA)
+            table.replace(frame) if is_replaced else table.apply(f"next-{stop_at}", frame)
+        assert rows_of(table.read()) == rows
+        assert table.has_delivery("first") and table.has_delivery(f"next-{stop_at}") != is_replaced
 
 
 def test_deliveries_without_a_key_are_appended(spark, out_dir):

@@ -9,14 +9,14 @@ from shelfcast.plans.incremental import CurrentForecast, DailySales, DenseSeries
 from shelfcast.queries import updates
 from shelfcast.queries.inputs import load_cleaning_rules, load_sales
 from shelfcast.sources.store import Table
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, small_table
 from shelfcast.streaming.breaches import BreachStream
 from shelfcast.streaming.clean_lines import CleanLineStream
 from shelfcast.streaming.daily_sales import DailySalesStream
 from shelfcast.streaming.product_status import ProductStatusStream
 from shelfcast.streaming.runner import read_line_stream
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import odd_tables, write_rows
+from tests.made_up import day, odd_tables, write_rows
 
 
 class Stop(Exception):
@@ -64,16 +64,27 @@ def test_deliveries_in_any_order_equal_a_rebuild(spark, odd_dir, out_dir, monkey
     assert_same_rows(view(merged).toArrow(), view(rebuilt).toArrow())
 
 
-def test_a_delivery_writes_only_the_rows_that_it_touches(spark, odd_dir, out_dir):
-    def files():
-        return {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("*") if path.is_file()}
-
-    sales, table = load_sales(spark, odd_dir), DailySales(spark, out_dir)
-    table.merge("history", sales)
-    before = files()
-    table.merge("again", sales.where("stock_code = 'ONCE'"))
-    assert before.items() < files().items()
-    assert rows_of(table.table.delivered("again"), "stock_code", "was_stored") == [("ONCE", True)]
+@pytest.mark.parametrize("kind", [DailySales, DenseSeries])
+def test_deliveries_neither_read_nor_rewrite_the_days_that_they_do_not_touch(spark, out_dir, kind):
+    def sales(*days):
+        rows = [(day(number), "A", 1, 2.0) for number in days]
+        table = small_table(spark, rows, "invoice_date date, stock_code string, quantity int, price double")
+        return table.selectExpr("*", "CAST(invoice_date AS TIMESTAMP_NTZ) AS received_ts")
+
+    merged = kind(spark, out_dir)
+    merged.merge("history", sales(0, 1, 2))
+    (oldest,) = Path(merged.table.path).glob(f"*={day(0)}/*.parquet")
+    content, made_up = oldest.read_bytes(), b"made up for the test: any read of this file fails"
+    oldest.write_bytes(made_up)
+    deliveries = 40 if kind is DailySales else 3
+    for number in range(3, 3 + deliveries):
+        merged.merge(f"day-{number}", sales(number))
+    merged.merge("late", sales(1))
+
+    assert oldest.read_bytes() == made_up
+    oldest.write_bytes(content)
+    assert rows_of(merged.table.delivered("late"), "invoice_date", "quantity") == [(day(1), 2)]
+    assert rows_of(merged.read(), "count(*)", "sum(quantity)") == [(3 + deliveries, 4 + deliveries)]
 
 
 def test_forecast_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, out_dir):
