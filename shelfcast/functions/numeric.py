@@ -30,20 +30,27 @@ def rounded_ratio(numerator: str, denominator: str, places: int = 4) -> str:
     return f"(IF({numerator} < 0, -1, 1) * ({floor} + int({goes_up})) / {10**places}D)"
 
 
-def decimal_mean(number: str) -> str:
-    """The aggregate for the exact mean of numbers with up to ten decimals, rounded half-even to four.
+def decimal_sums(number: str) -> str:
+    """The aggregate for what ``decimal_mean`` needs to know of numbers with up to ten decimals.
 
     Wide decimals are many times slower than integers. So each number is split into whole ten-thousandths
-    and millionths of one, and both are summed as integers. Only numbers too large to have a fourth
-    decimal are averaged as doubles.
+    and millionths of one, and both are summed as integers.
     """
     ticks = f"rint({number} * 1e4)"
-    whole = f"try_sum(try_cast({ticks} AS BIGINT))"
-    specks = f"sum(IF({ticks} / 1e4 = {number}, 0, try_cast(rint(({number} * 1e4 - {ticks}) * 1e6) AS BIGINT)))"
-    pairs = f"nullif(2 * count({number}), 0)"
-    rest = rounded_ratio(f"{whole} % {pairs} * 1000000 + {specks}", f"count({number}) * 1000000", places=0)
-    exact = f"(2 * ({whole} DIV {pairs}) + {rest}) / 1e4"
-    return f"coalesce(IF(max(abs({number})) < 1e11, {exact}, NULL), bround(avg({number}), 4))"
+    specks = f"IF({ticks} / 1e4 = {number}, 0, try_cast(rint(({number} * 1e4 - {ticks}) * 1e6) AS BIGINT))"
+    whole = f"IF(max(abs({number})) < 1e11, try_sum(try_cast({ticks} AS BIGINT)), NULL)"
+    return f"struct(count({number}) AS n, {whole} AS whole, sum({specks}) AS specks, sum({number}) AS total)"
+
+
+def decimal_mean(sums: str) -> str:
+    """The aggregate over ``decimal_sums`` for the exact mean, rounded half-even to four decimals.
+
+    Only numbers too large to have a fourth decimal are averaged as doubles.
+    """
+    whole, pairs = f"try_sum({sums}.whole)", f"nullif(2 * sum({sums}.n), 0)"
+    rest = rounded_ratio(f"{whole} % {pairs} * 1000000 + sum({sums}.specks)", f"sum({sums}.n) * 1000000", places=0)
+    exact = f"IF(bool_or({sums}.n > 0 AND {sums}.whole IS NULL), NULL, (2 * ({whole} DIV {pairs}) + {rest}) / 1e4)"
+    return f"coalesce({exact}, bround(try_divide(sum({sums}.total), sum({sums}.n)), 4))"
 
 
 def pinball(actual: str, forecast: str, level: str) -> str:

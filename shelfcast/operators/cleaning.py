@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelfcast import defaults
-from shelfcast.functions.numeric import decimal_mean
+from shelfcast.functions.numeric import decimal_mean, decimal_sums, finite_or_null
 from shelfcast.functions.sql import exprs, is_in, literal, once
 from shelfcast.functions.text import TextRule, contains_any, is_lower_case, standardize
-from shelfcast.operators.demand import sale_span, sales_of
+from shelfcast.operators.demand import sale_span
 from shelfcast.operators.descriptions import MAX_LOOKUP_BYTES, once_per_description, text_shares, winners_by_share
-from shelfcast.operators.series import by_product, join_products
+from shelfcast.operators.series import by_product
 from shelfcast.sources.rules import Exclusions
 from shelfcast.sources.workspace import checkpoint
 
@@ -68,6 +68,29 @@ def tally_lines(lines: DataFrame, rules: CleaningRules) -> DataFrame:
     return _charge(_flag_texts(groups.agg(*exprs("count(*) AS line_count", "sum(quantity) AS units")), rules), rules)
 
 
+def tally_days(lines: DataFrame, rules: CleaningRules) -> DataFrame:
+    """``tally_lines`` with each group's sums by day as ``days``, which the calendar bounds.
+
+    It is all that cleaning needs, from one scan, and holds each description once instead of once per day.
+    """
+    group = ["stock_code", "description", *_amount_tests(rules)]
+    prices = decimal_sums(finite_or_null("price"))
+    groups = (
+        _flag_amounts(lines, rules)
+        .groupBy(*group, *exprs("CAST(invoice_ts AS DATE) AS invoice_date"))
+        .agg(*exprs("count(*) AS line_count", "sum(quantity) AS quantity", f"{prices} AS prices"))
+        .groupBy(*group)
+        .agg(
+            *exprs(
+                "sum(line_count) AS line_count",
+                "sum(quantity) AS units",
+                "collect_list(struct(invoice_date, quantity, prices)) AS days",
+            )
+        )
+    )
+    return checkpoint(_charge(_flag_texts(groups, rules), rules))
+
+
 def funnel(tally: DataFrame) -> DataFrame:
     """For every rule in order, the lines of a tally that it rejects and the lines left after it."""
     steps = [
@@ -100,14 +123,11 @@ def product_texts(tally: DataFrame, rules: CleaningRules) -> DataFrame:
     return winners_by_share(text_shares(votes)).select("stock_code", "clean")
 
 
-def kept_daily_sales(lines: DataFrame, rules: CleaningRules) -> DataFrame:
+def kept_daily_sales(tally: DataFrame) -> DataFrame:
     """Units and mean price per product and day of the kept lines; the mean is exact to four decimals."""
-    kept = label_lines(lines, rules).where("rejected_by IS NULL")
-    return (
-        sales_of(kept, rules.max_order_quantity)
-        .groupBy("invoice_date", "stock_code")
-        .agg(*exprs("sum(quantity) AS quantity", f"{decimal_mean('price')} AS price"))
-    )
+    days = tally.where("rejected_by IS NULL").selectExpr("upper(stock_code) AS stock_code", "inline(days)")
+    sums = "sum(quantity) AS quantity", f"{decimal_mean('prices')} AS price"
+    return days.groupBy("invoice_date", "stock_code").agg(*exprs(*sums))
 
 
 def established_products(daily: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -128,11 +148,13 @@ def established_products(daily: DataFrame, rules: CleaningRules) -> DataFrame:
 def clean_sales(lines: DataFrame, rules: CleaningRules, tally: DataFrame | None = None) -> DataFrame:
     """One row per forecastable product and sale day, with the product's standard description.
 
-    A caller that already has the ``tally_lines`` of these lines passes it in to save a scan.
+    A caller that already has the ``tally_days`` of these lines passes it in to save the scan.
     """
-    texts = product_texts(tally_lines(lines, rules) if tally is None else tally, rules)
-    described = join_products(by_product(kept_daily_sales(lines, rules)), texts)
-    return established_products(described, rules).select("invoice_date", "stock_code", "clean", "quantity", "price")
+    if tally is None:
+        tally = tally_days(lines.where(f"quantity BETWEEN 1 AND {rules.max_order_quantity}"), rules)
+    established = established_products(by_product(kept_daily_sales(tally)), rules)
+    described = established.join(product_texts(tally, rules), "stock_code")
+    return described.select("invoice_date", "stock_code", "clean", "quantity", "price")
 
 
 def _amount_tests(rules: CleaningRules) -> dict[str, str]:

@@ -35,13 +35,16 @@ def once_per_description(
 ) -> DataFrame:
     """``derive(lines)``, for a function that adds columns computed from ``description`` alone.
 
-    It runs on the distinct descriptions, which are broadcast if they measure at most
-    ``max_lookup_bytes``. Beyond that it runs on every line. Either way the lines aren't shuffled.
+    It runs on the distinct descriptions, which are broadcast if they measure at most ``max_lookup_bytes``
+    both before and after. Beyond that it runs on every line. Either way the lines aren't shuffled.
     """
-    lookup = checkpoint(derive(lines.select("description").distinct()))
-    row_bytes = f"octet_length(concat_ws('', {', '.join(lookup.columns)})) + {_LOOKUP_ROW_OVERHEAD}"
-    (size,) = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    if size > max_lookup_bytes:
+
+    def fits(rows: DataFrame) -> bool:
+        row_bytes = f"octet_length(concat_ws('', {', '.join(rows.columns)})) + {_LOOKUP_ROW_OVERHEAD}"
+        return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= max_lookup_bytes
+
+    descriptions = checkpoint(lines.select("description").distinct())
+    if not (fits(descriptions) and fits(lookup := checkpoint(derive(descriptions)))):
         return derive(lines)
     lookup = F.broadcast(lookup.withColumnRenamed("description", "looked_up"))
     return lines.join(lookup, F.expr("description <=> looked_up")).drop("looked_up")

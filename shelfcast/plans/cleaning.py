@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql import exprs
-from shelfcast.operators.cleaning import CleaningRules, clean_sales, funnel, tally_lines
-from shelfcast.operators.distributions import time_histogram
+from shelfcast.operators.cleaning import CleaningRules, clean_sales, funnel, tally_days
+from shelfcast.operators.distributions import time_density, time_histogram
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.sources.store import Table
-from shelfcast.sources.workspace import checkpoint
 
 DAILY_SALES_SCHEMA = "invoice_date date, stock_code string, clean string, quantity bigint, price double"
 PRODUCTS_SCHEMA = "stock_code string, clean string"
@@ -28,7 +27,7 @@ def run_cleaning(lines: DataFrame, rules: CleaningRules, out_dir: str) -> DataFr
     ``sales_histogram`` shows whether the cleaned sales still follow the shape of the raw ones.
     """
     spark = lines.sparkSession
-    tally = checkpoint(tally_lines(lines, rules))
+    tally = tally_days(lines, rules)
     daily, _ = side_by_side(
         spark,
         lambda: daily_sales_table(spark, out_dir).replace(clean_sales(lines, rules, tally)),
@@ -49,5 +48,16 @@ def product_list(daily: DataFrame) -> DataFrame:
 
 def sales_histogram(daily: DataFrame) -> DataFrame:
     """The rows of clean daily sales, counted in equal bins of time."""
-    days = daily.groupBy(*exprs("invoice_date AS time")).agg(*exprs("count(*) AS weight"))
-    return time_histogram(days.selectExpr("'clean' AS series", "*"))
+    return time_histogram(_counted_times("clean", daily, "invoice_date"))
+
+
+def sales_densities(daily: DataFrame, lines: DataFrame) -> DataFrame:
+    """The density over time of the rows of clean daily sales, and at the same points that of the raw lines."""
+    times = _counted_times("clean", daily, "invoice_date").union(_counted_times("raw", lines, "invoice_ts"))
+    curves = [f"sum(IF(series = '{name}', density, 0)) AS {name}_density" for name in ("clean", "raw")]
+    return time_density(times, grid_series="clean").groupBy("point", "point_ts").agg(*exprs(*curves))
+
+
+def _counted_times(series: str, rows: DataFrame, column: str) -> DataFrame:
+    counts = rows.groupBy(column).count()
+    return counts.selectExpr(f"'{series}' AS series", f"CAST({column} AS TIMESTAMP_NTZ) AS time", "count AS weight")

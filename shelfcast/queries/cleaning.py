@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.cleaning import CleaningRules, clean_sales, funnel, label_lines, tally_lines
-from shelfcast.plans.cleaning import product_list, run_cleaning, sales_histogram
+from shelfcast.plans.cleaning import product_list, run_cleaning, sales_densities, sales_histogram
 from shelfcast.queries.inputs import (
     KEPT_LINES_CTE,
     LOWER_CASE_SQL,
@@ -99,6 +99,11 @@ WITH RECURSIVE {CLEAN_SALES_CTE},
 members AS (SELECT 'clean' AS series, invoice_date::TIMESTAMP AS ts FROM daily), {TIME_BINS_SQL}"""
 
 
+def clean_sales_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves of clean daily sales and of the raw lines over time, to see that cleaning kept the shape."""
+    return sales_densities(load_clean_sales(spark, data_dir), load_lines(spark, data_dir))
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cleaning removes, with the rule that it is charged to, to audit the rules."""
     return label_lines(load_lines(spark, data_dir), _line_rules(spark, data_dir)).where("rejected_by IS NOT NULL")

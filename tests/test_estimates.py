@@ -5,7 +5,7 @@ import pytest
 
 from shelfcast.operators.distributions import time_density
 from shelfcast.operators.profiling import product_reach, sale_and_return_times
-from shelfcast.queries import evaluation, profiling
+from shelfcast.queries import cleaning, evaluation, profiling
 from shelfcast.queries.inputs import SALES_CTE, STEPS_CTE
 from tests.comparison import fetch
 from tests.made_up import line, lines_frame
@@ -17,11 +17,11 @@ def in_days(times) -> np.ndarray:
     return np.asarray(times, "datetime64[us]").astype(np.int64) / 86_400e6
 
 
-def assert_is_density_of(curve, times):
-    times, points = in_days(times), in_days(curve.point_ts)
+def assert_is_density_of(curve, times, spanned=None):
+    times, spanned, points = in_days(times), in_days(times if spanned is None else spanned), in_days(curve.point_ts)
     bandwidth = times.std(ddof=1) * len(times) ** -0.2
     exact = np.exp(-0.5 * ((points[:, None] - times) / bandwidth) ** 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
-    np.testing.assert_allclose(np.sort(points), np.linspace(times.min(), times.max(), 200), rtol=0, atol=1e-9)
+    np.testing.assert_allclose(np.sort(points), np.linspace(spanned.min(), spanned.max(), 200), rtol=0, atol=1e-9)
     np.testing.assert_allclose(curve.density, exact, rtol=0, atol=0.001 * exact.max())
 
 
@@ -40,6 +40,15 @@ def test_density_curves_match_the_sum_over_all_lines(spark, request, query, tabl
     assert_is_density_of(curves[curves.series == "returns"], lines.invoice_ts[lines.invoice.str.contains("C")])
 
 
+@both_tables
+def test_clean_and_raw_densities_share_the_points_of_the_clean_days(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    curves = cleaning.clean_sales_density(spark, data_dir).toPandas()
+    days, lines = fetch(cleaning.CLEAN_DAILY_SALES_SQL, data_dir).invoice_date, fetch("FROM invoice_lines", data_dir)
+    assert_is_density_of(curves.assign(density=curves.clean_density), days)
+    assert_is_density_of(curves.assign(density=curves.raw_density), lines.invoice_ts, spanned=days)
+
+
 def test_density_copes_with_a_far_outlier_and_skips_a_single_time(spark):
     rows = [line(on=0)] * 3000 + [line(on=1)] * 50 + [line(on=40_000), line(invoice="C1")]
     curves = time_density(sale_and_return_times(lines_frame(spark, rows))).toPandas()

@@ -46,7 +46,8 @@ def test_means_are_exact_decimals(spark, groups):
     ties += [["0.00004", "0.00006"], ["99999999.9999", "0"]]
     groups = [[Fraction(number) for number in group] for group in [*groups, *ties]]
     rows = small_table(spark, [(i, float(x)) for i, group in enumerate(groups) for x in group], "i int, x double")
-    found = rows.groupBy("i").agg(*exprs(numeric.decimal_mean("x"))).collect()
+    parts = rows.groupBy("i", *exprs("hash(x) % 2")).agg(*exprs(f"{numeric.decimal_sums('x')} AS sums"))
+    found = parts.groupBy("i").agg(*exprs(numeric.decimal_mean("sums"))).collect()
     assert dict(found) == {i: float(round(sum(group) / len(group), 4)) for i, group in enumerate(groups)}
 
 
