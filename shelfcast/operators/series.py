@@ -25,6 +25,25 @@ def by_product(rows: DataFrame) -> DataFrame:
     return rows.repartition(int(chosen), "stock_code") if chosen else rows.repartition("stock_code")
 
 
+def by_date(runs: DataFrame, span: Span) -> DataFrame:
+    """Partition runs so that, once expanded, the partitions follow each other in date and product order.
+
+    Runs are cut at the limits of date blocks, one block per partition. With more partitions than days,
+    a block is one day, and is cut further by product.
+    """
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = -(-(span.last_idx + 1) // partitions)
+    blocks = f"sequence(int(from_idx DIV {days}), int(to_idx DIV {days}))"
+    cut = runs.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
+        "* EXCEPT (from_idx, to_idx)",
+        f"greatest(from_idx, block * {days}) AS from_idx",
+        f"least(to_idx, block * {days} + {days - 1}) AS to_idx",
+    )
+    if days > 1:
+        return cut.repartitionById(span.last_idx // days + 1, "block").drop("block")
+    return cut.repartitionByRange(partitions, "block", "stock_code").drop("block")
+
+
 def join_products(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table with one row per product to rows that are partitioned by product, leaving them in place.
 
