@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import scoring
+from shelfcast.operators.order_fill import replay_orders
 from shelfcast.operators.stock_plan import stock_plan
 from shelfcast.queries.inputs import (
     PINBALL_SQL,
@@ -177,3 +178,33 @@ SELECT run_name, cutoff_date, stock_code, low_units, high_units,
        planned_units * cost_cents AS planned_cents
 FROM queue
 """
+
+
+def order_fill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether daily stock at P50, P75 or P90 would have filled nine orders in ten, and how much stood idle."""
+    return replay_orders(read_table(spark, data_dir, "forecast_log"), load_sales(spark, data_dir))
+
+
+ORDER_FILL_REPLAY_SQL = f"""
+WITH {STEPS_CTE},
+stocks AS (
+    SELECT run_name, cutoff_date, stock_code, day AS invoice_date, unnest([50, 75, 90]) AS percentile,
+           greatest(ceil(unnest([p50, p75, p90])), 0) AS stock
+    FROM steps
+),
+placed AS (
+    SELECT stock_code, invoice_date, invoice, sum(quantity) AS units, min(invoice_ts) AS ts FROM sales GROUP BY ALL
+),
+served AS (
+    SELECT *, least(units, greatest(stock + units - sum(units) OVER queue, 0)) AS taken
+    FROM stocks JOIN placed USING (stock_code, invoice_date)
+    WINDOW queue AS (PARTITION BY run_name, cutoff_date, percentile, stock_code, invoice_date ORDER BY ts, invoice)
+)
+SELECT run_name, cutoff_date, percentile, count(invoice) AS orders, count(*) FILTER (taken = units) AS filled_orders,
+       count(DISTINCT invoice) AS invoices,
+       invoices - count(DISTINCT invoice) FILTER (taken < units) AS filled_invoices,
+       coalesce(sum(units), 0)::BIGINT AS demand_units, coalesce(sum(taken), 0)::BIGINT AS served_units,
+       held - served_units AS idle_units, 10 * filled_orders >= 9 * count(invoice) AS meets_goal
+FROM (SELECT run_name, cutoff_date, percentile, sum(stock) AS held FROM stocks GROUP BY ALL)
+LEFT JOIN served USING (run_name, cutoff_date, percentile) GROUP BY run_name, cutoff_date, percentile, held
+"""
