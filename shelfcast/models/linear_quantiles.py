@@ -66,7 +66,8 @@ def fit_quantile_lines(
     """Per percentile, the intercept and weights with the least pinball loss over all target days.
 
     The features are the means of each window's last ``spans`` history days. A percentile is done when
-    two passes in a row change its loss by no more than the share ``tolerance``.
+    two passes in a row change its loss by no more than the share ``tolerance``. It is an error if that
+    takes more than ``max_passes``.
     """
     means = ", ".join(mean(f"slice(history, -{days}, {days})") for days in spans)
     searches = {percentile: _Search(percentile / 100, np.zeros((1, len(spans) + 1))) for percentile in percentiles}
@@ -77,7 +78,10 @@ def fit_quantile_lines(
             examples, sums = int(totals[0]), totals[1:].reshape(len(running), len(running[0].candidates), -1)
             for search, own_sums in zip(running, sums, strict=True):
                 search.advance(own_sums / max(examples, 1), tolerance)
-            running = [search for search in running if search.quiet_passes < 2 and search.passes < max_passes]
+            running = [search for search in running if search.quiet_passes < 2]
+            if running and running[0].passes >= max_passes:
+                levels = [search.level for search in running]
+                raise ArithmeticError(f"quantiles {levels} have not converged after {max_passes} passes")
     rows = [(percentile, examples, *search.best.tolist(), search.best_loss) for percentile, search in searches.items()]
     weights = ", ".join(f"w{days} double" for days in spans)
     schema = f"percentile int, examples bigint, intercept double, {weights}, loss double"

@@ -27,13 +27,17 @@ class Shards:
 
     def sum(self, kernel: Kernel) -> np.ndarray:
         """Add up what ``kernel`` gives for each shard: a flat vector of fixed size, zeros for no rows."""
-        partials = self.rows.mapInArrow(_emitting(kernel), _PARTIAL_SUM)
-        width = self.count
-        while width > self._fan_in:
-            width = -(-width // self._fan_in)
-            partials = partials.repartition(width, "task").mapInArrow(_emitting(_add_partials), _PARTIAL_SUM)
-        vectors = [np.frombuffer(row.numbers) for row in partials.collect()]
-        return np.sum(vectors, axis=0) if vectors else kernel(iter(()))
+        total = add_up(self.rows.mapInArrow(_emitting(kernel), _PARTIAL_SUM), self.count, self._fan_in)
+        return kernel(iter(())) if total is None else total
+
+
+def add_up(partials: DataFrame, count: int, fan_in: int = FAN_IN) -> np.ndarray | None:
+    """The sum of about ``count`` rows of ``task`` and ``numbers``, the bytes of a vector; None without rows."""
+    while count > fan_in:
+        count = -(-count // fan_in)
+        partials = partials.repartition(count, "task").mapInArrow(_emitting(_add_partials), _PARTIAL_SUM)
+    vectors = [np.frombuffer(row.numbers) for row in sorted(partials.collect())]
+    return np.sum(vectors, axis=0) if vectors else None
 
 
 @contextmanager

@@ -42,7 +42,7 @@ def run_datasets(
     series, codes = side_by_side(
         spark, scaled_series, lambda: Table(spark, f"{out_dir}/category_codes").replace(assign_codes(counts))
     )
-    labels = [name for name in features.static_categoricals if name != "stock_code"]
+    labels = features.labels
     ids = with_codes(series.select("stock_code", *labels), codes, features.static_categoricals).drop(*labels)
     series = checkpoint(join_products(series, ids))
 

@@ -104,14 +104,17 @@ def test_the_final_run_stops_early_and_saves_its_best_epoch(spark, folder):
     assert pinball(stored.actual, stored[QUANTILES]) == pytest.approx(min(e["val_loss"] for e in metrics["epochs"]))
 
 
-def test_a_resumed_run_on_other_test_days_forecasts_the_same(spark, folder, out_dir, monkeypatch):
+def test_a_resumed_run_with_other_test_days_and_other_partitions_forecasts_the_same(spark, folder, out_dir, monkeypatch):
     frame = frame_table(spark, folder).read()
     spoiled = f"IF(time_idx > {last_time_idx(frame) - 30}, 1e6, quantity) AS quantity"
     frame_table(spark, out_dir).replace(frame.selectExpr("* EXCEPT (quantity)", spoiled))
     run_training(spark, folder, [SHORT_RUN], folder)
-    passes = count_epochs(monkeypatch, stop_at=3)
+    passes, other_cluster = count_epochs(monkeypatch, stop_at=3), spark.newSession()
+    other_cluster.conf.set("spark.sql.shuffle.partitions", 7)
+    other_cluster.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
+    other_cluster.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     with pytest.raises(Stop):
-        run_training(spark, out_dir, [SHORT_RUN], out_dir)
+        run_training(other_cluster, out_dir, [SHORT_RUN], out_dir)
     run_training(spark, out_dir, [SHORT_RUN], out_dir)
 
     unbroken = held_out_forecasts(spark, folder, SavedModel(spark, folder, "short"))
@@ -120,6 +123,24 @@ def test_a_resumed_run_on_other_test_days_forecasts_the_same(spark, folder, out_
     assert_same_rows(resumed.drop("actual").toArrow(), unbroken.drop("actual").toArrow())
 
 
+def test_every_epoch_learns_from_every_window_and_every_product_has_its_own_embedding(spark, folder, demand):
+    saved = SavedModel(spark, folder, "final")
+    windows = np.maximum(demand.iloc[:, :-60].notna().sum(axis=1) - 119, 0)
+    assert {epoch["train_points"] for epoch in saved.metrics()["epochs"]} == {30 * windows.sum()}
+    assert saved.load()[1].select("embedding").distinct().count() == len(demand)
+
+
+def test_the_last_usable_days_change_the_saved_weights_and_scales(spark, folder, out_dir):
+    frame, run = frame_table(spark, folder).read(), replace(SHORT_RUN, name="once", max_epochs=1)
+    busier = f"IF(time_idx > {last_time_idx(frame) - 60}, quantity + 5, quantity) AS quantity"
+    frame_table(spark, out_dir).replace(frame.selectExpr("* EXCEPT (quantity)", busier))
+    for place in (folder, out_dir):
+        run_training(spark, place, [run], place)
+    (model, products), (other, other_products) = (SavedModel(spark, place, "once").load() for place in (folder, out_dir))
+    assert not np.allclose(model.weights, other.weights)
+    assert rows_of(products, "stock_code", "scale") != rows_of(other_products, "stock_code", "scale")
+
+
 def test_runs_with_other_settings_train_in_one_queue(spark, folder, out_dir):
     observed = Features(static_reals=["price"], observed_categoricals=["is_open"], observed_reals=["is_holiday"])
     queue = [
@@ -261,3 +282,5 @@ def test_quantile_lines_reach_the_least_possible_loss(spark):
         assert row.examples == 100
         assert row.loss == pytest.approx(pinball(y, (row.intercept + row.w1 * x)[:, None], level))
         assert row.loss <= 1.005 * min(pinball(y, fitted[:, None], level) for fitted in lines)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_quantile_lines(windows, spans=[1], max_passes=1)
