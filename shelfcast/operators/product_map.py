@@ -1,81 +1,120 @@
 """A three-dimensional map of products that keeps similar ones close.
 
-t-SNE (van der Maaten and Hinton, 2008) compares all points with each other, which no cluster can
-afford. It lays out only a bounded set of landmarks here, the centres of a fine k-means clustering of
-all products. Each product is then placed among its nearest landmarks, independently of the others.
+t-SNE (van der Maaten and Hinton, 2008) compares all points with each other, which no cluster can afford.
+So k-means over all products cuts their space into regions, which get boxes of the map in the order of
+their leading coordinates. Executors cut each region further in the same way, until a cell is small enough
+for exact t-SNE. The number of cells, and so the map's detail, grows with the products.
 """
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
-from shelfcast.operators.kmeans import Shape, fit_kmeans, squared_distances
-from shelfcast.operators.shards import to_matrix, to_struct
+from shelfcast.operators.kmeans import Shape, fit_kmeans, local_kmeans, nearest, squared_distances, with_labels
+from shelfcast.operators.ordering import with_running_total
+from shelfcast.operators.shards import to_matrix
+from shelfcast.sources.workspace import checkpoint
 
-LANDMARKS = 300
-_ANCHORS = 4
-_PERPLEXITY = 7
+CELL_PRODUCTS = 400
+# A region with more products is cut into slabs along its first coordinate, so that each fits a task.
+REGION_PRODUCTS = 50_000
+_MAX_REGIONS = 512
+_PERPLEXITY = 30
 _LAYOUT_STEPS = 300
+# A box is filled to this share of its width, so its corners are closer to each other than to the next box.
+_FILL = 0.35
 
 
-def map_products(points: DataFrame, components: int, landmarks: int = LANDMARKS, seed: int = SEED) -> DataFrame:
-    """Coordinates ``x``, ``y`` and ``z`` for each product's ``point`` of ``components`` numbers."""
-    shape = Shape(components, landmarks)
-    centres = fit_kmeans(points, [shape], seed, max_iterations=2)[shape].means
-    layout = _lay_out(centres, seed)
+def map_products(
+    points: DataFrame, components: int, seed: int = SEED, region_products: int = REGION_PRODUCTS
+) -> DataFrame:
+    """Replace each product's ``point``, of which the first ``components`` numbers count, by ``x``, ``y`` and ``z``."""
+    points = checkpoint(points)
+    others = [field for field in points.schema if field.name != "point"]
+    shape = Shape(components, min(ceil(points.count() / (2 * CELL_PRODUCTS)), _MAX_REGIONS))
+    if shape.k > 1:
+        clustering = fit_kmeans(points, [shape], seed)[shape]
+        regions, centres, sizes = with_labels(points, {"region": clustering}), clustering.means, clustering.sizes
+    else:
+        regions, centres, sizes = points.selectExpr("*", "0 AS region"), np.zeros((1, 1)), np.ones(1, int)
+    if sizes.max() > region_products:
+        ranked = with_running_total(regions.selectExpr("*", "point[0] AS x"), "1", ["x", "stock_code"], ["region"])
+        regions = ranked.selectExpr(*regions.columns, f"total_before DIV {region_products} AS slab")
+    else:
+        regions = regions.selectExpr("*", "0L AS slab")
+    slabs = -(-sizes // region_products)
+    boxes, first_box = _grid_places(np.repeat(centres, slabs, axis=0)), np.cumsum(slabs) - slabs
 
-    @F.arrow_udf("x double, y double, z double")
-    def place(point: pa.Array) -> pa.Array:
+    def place(members: pa.Table) -> pa.Table:
+        matrix = to_matrix(members["point"].combine_chunks())[:, :components]
         # Rounding puts equal products in exactly the same place.
-        x, y, z = _interpolate(to_matrix(point), centres, layout).round(8).T
-        return to_struct({"x": x, "y": y, "z": z})
+        distinct, copies = np.unique(matrix.round(9), axis=0, return_inverse=True)
+        box = boxes[first_box[members["region"][0].as_py()] + members["slab"][0].as_py()]
+        x, y, z = (box + _FILL * _lay_out(distinct, seed))[copies].T
+        return pa.table({field.name: members[field.name] for field in others} | {"x": x, "y": y, "z": z})
+
+    schema = "".join(f"{field.name} {field.dataType.simpleString()}, " for field in others)
+    spread = regions.repartition(len(boxes), "region", "slab")
+    return spread.groupBy("region", "slab").applyInArrow(place, f"{schema}x double, y double, z double")
 
-    return points.withColumn("place", place("point")).select("stock_code", "place.*")
 
+def _grid_places(centres: np.ndarray) -> np.ndarray:
+    """A box of a cubic grid for each centre: in slabs by the first coordinate, rows by the second, and so on."""
+    side = ceil(len(centres) ** (1 / 3) - 1e-9)
+    places, within = np.zeros((len(centres), 3)), np.zeros(len(centres), int)
+    for axis in range(3):
+        order = np.lexsort((centres[:, axis % centres.shape[1]], within))
+        within[order] = np.arange(len(centres)) // side ** (2 - axis)
+        places[:, axis] = within % side
+    return places
 
-def _interpolate(points: np.ndarray, centres: np.ndarray, layout: np.ndarray) -> np.ndarray:
-    """The steeply weighted mean of the nearest landmarks' places.
 
-    A landmark that the layout tore away from the nearest one counts for less, so that no product is
-    pulled into the unrelated clusters between them.
-    """
-    distances = squared_distances(points, centres) + np.finfo(float).tiny
-    anchors = np.argsort(distances, axis=1)[:, :_ANCHORS]
-    distances = np.take_along_axis(distances, anchors, axis=1)
-    places = layout[anchors]
-    weights = (distances[:, :1] / distances) ** 2 / (1 + ((places - places[:, :1]) ** 2).sum(axis=2))
-    return (weights[:, :, None] * places).sum(axis=1) / weights.sum(axis=1, keepdims=True)
+def _lay_out(points: np.ndarray, seed: int) -> np.ndarray:
+    """Places for distinct points within the unit cube."""
+    if len(points) <= CELL_PRODUCTS:
+        layout = _exact_tsne(points, seed)
+    else:
+        centred = points - points.mean(axis=0)
+        n_cells = min(ceil(2 * len(points) / CELL_PRODUCTS), 27)
+        cells = nearest(centred, local_kmeans(centred, np.ones(len(points)), n_cells, seed))
+        members = [np.flatnonzero(cells == cell) for cell in np.unique(cells)]
+        layout, boxes = np.zeros((len(points), 3)), _grid_places(np.array([points[m].mean(axis=0) for m in members]))
+        for rows, box in zip(members, boxes, strict=True):
+            layout[rows] = box + _FILL * _lay_out(points[rows], seed)
+    layout -= layout.min(axis=0)
+    return layout / (layout.max() or 1)
 
 
-def _affinities(centres: np.ndarray) -> np.ndarray:
-    """Symmetric neighbour probabilities, each landmark's kernel narrowed by bisection to the perplexity."""
-    distances = squared_distances(centres, centres)
+def _affinities(points: np.ndarray) -> np.ndarray:
+    """Symmetric neighbour probabilities, each point's kernel narrowed by bisection to the perplexity."""
+    distances = squared_distances(points, points)
     distances /= distances.max() or 1
     np.fill_diagonal(distances, 1e6)
-    distances -= distances.min(axis=1, keepdims=True)
-    low, high = np.full((len(centres), 1), -5.0), np.full((len(centres), 1), 25.0)
-    for _ in range(20):
+    distances = (distances - distances.min(axis=1, keepdims=True)).astype(np.float32)
+    low, high = np.full((len(points), 1), -5, np.float32), np.full((len(points), 1), 25, np.float32)
+    for _ in range(12):
         sharpness = (low + high) / 2
-        odds = np.exp(-distances * np.exp(sharpness))
+        odds = np.exp(-np.minimum(distances * np.exp(sharpness), 40))
         odds /= odds.sum(axis=1, keepdims=True)
-        too_wide = -(odds * np.log(odds + 1e-300)).sum(axis=1, keepdims=True) > np.log(_PERPLEXITY)
+        too_wide = -(odds * np.log(odds)).sum(axis=1, keepdims=True) > np.log(min(_PERPLEXITY, len(points) / 3))
         low, high = np.where(too_wide, sharpness, low), np.where(too_wide, high, sharpness)
-    return (odds + odds.T) / (2 * len(centres))
+    return (odds + odds.T) / (2 * len(points))
 
 
-def _lay_out(centres: np.ndarray, seed: int) -> np.ndarray:
-    layout = np.random.default_rng(seed).normal(scale=0.01, size=(len(centres), 3))
-    if len(centres) < 2:
+def _exact_tsne(points: np.ndarray, seed: int) -> np.ndarray:
+    layout = np.random.default_rng(seed).normal(scale=0.01, size=(len(points), 3)).astype(np.float32)
+    if len(points) < 2:
         return layout
-    wanted, velocity = _affinities(centres), np.zeros_like(layout)
+    wanted, velocity = _affinities(points - points.mean(axis=0)), np.zeros_like(layout)
     for step in range(_LAYOUT_STEPS):
         closeness = 1 / (1 + squared_distances(layout, layout))
         np.fill_diagonal(closeness, 0)
         exaggeration = 4 if step < _LAYOUT_STEPS // 4 else 1
         pull = (exaggeration * wanted - closeness / closeness.sum()) * closeness
         gradient = pull.sum(axis=1, keepdims=True) * layout - pull @ layout
-        velocity = 0.8 * velocity - len(centres) / (2 * exaggeration) * gradient
+        velocity = 0.8 * velocity - len(points) / (2 * exaggeration) * gradient
         layout = layout + velocity
     return layout

@@ -12,6 +12,7 @@ from shelfcast.plans.categories import (
     TOP_LEVEL,
     cluster_stored_vectors,
     export_vectors,
+    run_category_review,
     run_cluster_sweep,
     run_clustering,
     run_embedding,
@@ -101,6 +102,14 @@ def product_map_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_products(pca.fit_components(vectors).project(vectors, TOP_LEVEL.components), TOP_LEVEL.components)
 
 
+def category_review_map(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The clean products on a map at each category level, with description and cluster beside every point."""
+    folder = new_work_folder(spark, "review")
+    products = products_table(spark, folder).replace(clean_product_list(spark, data_dir))
+    category_vectors, text_vectors = (read_table(spark, data_dir, f"{kind}_vectors") for kind in ("category", "text"))
+    return run_category_review(products, category_vectors, text_vectors, folder, seed)
+
+
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category vectors clustered from a fixed start, so that labels are the same on every run and cluster."""
     points = load_vectors(spark, data_dir, "category").withColumnRenamed("embedding", "point")

@@ -3,17 +3,21 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.operators.embedding import embed_products, pretrained_encoder
 from shelfcast.operators.kmeans import Shape, fit_kmeans, with_labels
 from shelfcast.operators.pca import fit_components
+from shelfcast.operators.product_map import map_products
+from shelfcast.operators.shards import from_matrix
 from shelfcast.plans.categories import FINE_LEVELS, TOP_LEVEL, export_vectors, run_cluster_sweep, run_clustering
 from shelfcast.plans.cleaning import PRODUCTS_SCHEMA
 from shelfcast.queries import categories
+from shelfcast.queries.cleaning import CLEAN_PRODUCT_LIST_SQL
 from shelfcast.sources.store import Table
 from shelfcast.sources.tables import VECTOR_SCHEMA, read_table, small_table
-from tests.comparison import connect, rows_of
+from tests.comparison import connect, fetch, rows_of
 
 both_tables = pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 
@@ -36,6 +40,24 @@ def distances(points, centres):
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
+def neighbours(points, count, every=1):
+    """The nearest others of every so-manyth point."""
+    rows = np.arange(0, len(points), every)
+    gaps = distances(points[rows], points).round(14)
+    gaps[np.arange(len(rows)), rows] = np.inf
+    return np.argsort(gaps, axis=1, kind="stable")[:, :count]
+
+
+def kept_neighbours(points, places, every=1):
+    """The share of the five nearest others that are among the twenty nearest on the map."""
+    return np.mean([*map(np.isin, neighbours(points, 5, every), neighbours(places, 20, every))])
+
+
+def point_table(spark, points):
+    codes = [f"{number:06d}" for number in range(len(points))]
+    return spark.createDataFrame(pa.table({"stock_code": codes, "point": from_matrix(points)})).repartition(4)
+
+
 def cluster_means(points, labels):
     return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
 
@@ -189,15 +211,41 @@ def test_the_map_keeps_neighbours(spark, request, tables):
     codes, vectors = usable(data_dir, "category")
     places = categories.product_map_3d(spark, data_dir).toPandas().set_index("stock_code").loc[codes].to_numpy()
 
-    def neighbours(points, count):
-        gaps = distances(points, points).round(12) + np.diag(np.full(len(points), np.inf))
-        return np.argsort(gaps, axis=1, kind="stable")[:, :count]
-
     near_tenth = neighbours(scores_by_svd(vectors)[:, :10], len(codes) // 10)
     kept = [np.isin(five, tenth).mean() for five, tenth in zip(neighbours(places, 5), near_tenth, strict=True)]
     assert np.mean(kept) >= 0.8 and (places.std(axis=0) > 0).all()
 
 
+def test_three_distant_products_among_30000_get_a_cluster(spark):
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(30_000, 6)) + 10 * np.eye(6)[rng.integers(5, size=30_000)]
+    points[:3, 5] += 400
+    assert min(fit_kmeans(point_table(spark, points), [Shape(6, 6)])[Shape(6, 6)].sizes) == 3
+
+
+def test_the_map_of_20000_products_keeps_close_neighbours(spark):
+    rng = np.random.default_rng(0)
+    kinds = 30 * rng.normal(size=(12, 10))[rng.integers(12, size=250)] + 4 * rng.normal(size=(250, 10))
+    points = kinds[rng.integers(250, size=20_000)] + rng.normal(size=(20_000, 10))
+    places = map_products(point_table(spark, points), 10, region_products=1200).toPandas().sort_values("stock_code")
+    assert kept_neighbours(points, places[["x", "y", "z"]].to_numpy(), every=100) >= 0.85
+
+
+@both_tables
+def test_review_maps_keep_neighbours_and_describe_every_point(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = categories.category_review_map(spark, data_dir).toPandas().sort_values("stock_code")
+    clean = dict(fetch(CLEAN_PRODUCT_LIST_SQL, data_dir).to_numpy())
+    for level, shape in enumerate((TOP_LEVEL, *FINE_LEVELS), start=1):
+        rows = found[found.category_level == level]
+        codes, vectors = usable(data_dir, "text" if level > 1 else "category")
+        points = scores_by_svd(vectors[[code in clean for code in codes]])[:, : shape.components]
+        assert rows.stock_code.tolist() == [code for code in codes if code in clean]
+        assert (rows.description == rows.stock_code.map(clean)).all() == (level > 1)
+        assert (rows.cluster_size == rows.groupby("label").label.transform("size")).all() and rows.label.max() < shape.k
+        assert kept_neighbours(points, rows[["x", "y", "z"]].to_numpy()) >= 0.85
+
+
 def test_an_export_counts_the_vectors_that_it_leaves_out(spark, out_dir):
     vectors = small_table(spark, [("007", [0.1, 1e-45]), ("short", [1.0]), ("none", None)], VECTOR_SCHEMA)
     folder = export_vectors(vectors.coalesce(1), out_dir, size=2)

@@ -2,7 +2,19 @@
 
 import pytest
 
-from shelfcast.queries import baselines, categories, ingest, modelling, products, profiling, series, text, updates
+from shelfcast.queries import (
+    baselines,
+    categories,
+    cleaning,
+    evaluation,
+    ingest,
+    modelling,
+    products,
+    profiling,
+    series,
+    text,
+    updates,
+)
 from tests.comparison import rows_of
 
 
@@ -11,9 +23,12 @@ from tests.comparison import rows_of
     [
         baselines.rolling_backtest,
         categories.assign_unfiled_products,
+        categories.category_review_map,
         categories.kmeans_fixed_start,
         categories.pca_explained_variance,
         categories.product_map_3d,
+        cleaning.clean_sales_density,
+        evaluation.order_fill_replay,
         modelling.conformal_forecast,
         modelling.fit_linear_quantiles,
         modelling.run_raw_to_forecast,
