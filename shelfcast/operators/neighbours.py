@@ -1,8 +1,9 @@
 """Exact cosine neighbours within groups of any size.
 
-A group's products are cut into tiles of bounded size. A task multiplies one tile's two matrices and
-passes on only each seeker's best few matches, so pairs never become rows and a large group spreads
-over many tasks.
+Products are clustered by direction. A seeker first searches its own cluster, and then only the clusters
+that, by their centre and angular radius, could still beat its worst match. A cluster's products are cut into
+tiles of bounded size. A task multiplies one tile's two matrices and passes on only each seeker's best few
+matches, so pairs never become rows and a large cluster spreads over many tasks.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.sql import exprs
-from shelfcast.operators.shards import to_matrix
+from shelfcast.operators.kmeans import Shape, fit_kmeans
+from shelfcast.operators.shards import from_matrix, to_matrix, to_struct
 from shelfcast.operators.skew import join_summary
 from shelfcast.sources.workspace import checkpoint
 
@@ -21,6 +24,9 @@ TILE_SIDE = 4096
 # Similarities that agree to this many decimals tie, and the first code wins.
 TIE_DECIMALS = 9
 _SEEKERS_AT_A_TIME = 512
+_MAX_CLUSTERS = 500
+# More than the rounding of an angle, and than the margin within which similarities tie.
+_SLACK = 1e-6
 _MATCHES = "stock_code string, match_code string, similarity double, rounded double"
 
 
@@ -31,12 +37,79 @@ def nearest_in_group(
 
     Products with a zero ``embedding`` or a null in ``group`` take no part.
     """
-    group = list(group)
+    near, far = _searches(products, list(group), is_seeker, top, tile_side)
+    return _best(near if far is None else near.union(_tiled_matches(far, list(group), top, tile_side)), top)
+
+
+def compared_share(
+    products: DataFrame, group: Sequence[str], is_seeker: str, top: int = 3, tile_side: int = TILE_SIDE
+) -> float:
+    """The share of the other clusters that a seeker has to visit on average, to see how well pruning works."""
+    _, far = _searches(products, list(group), is_seeker, top, tile_side)
+    if far is None:
+        return 1.0
+    visits, clusters = far.selectExpr("count_if(is_seeker)", "count(DISTINCT cluster)").first()
+    return visits / max((clusters - 1) * products.where(is_seeker).count(), 1)
+
+
+def _searches(
+    products: DataFrame, group: list[str], is_seeker: str, top: int, tile_side: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The matches within each seeker's own cluster, and the rows of the search in other clusters, if any."""
     products = checkpoint(
         products.where("array_max(embedding) > 0 OR array_min(embedding) < 0")
         .dropna(subset=group)
         .selectExpr(*group, "stock_code", "embedding", f"{is_seeker} AS is_seeker")
     )
+    (largest,) = products.where("NOT is_seeker").groupBy(*group).count().selectExpr("coalesce(max(count), 0)").first()
+    if largest <= tile_side:
+        return _tiled_matches(products.selectExpr("*", "0 AS cluster"), group, top, tile_side), None
+
+    placed, centres, radii = _clustered(products, min(-(-4 * largest // tile_side), _MAX_CLUSTERS))
+    near = checkpoint(_tiled_matches(placed, group, top, tile_side))
+
+    @F.arrow_udf("array<int>")
+    def in_reach(embeddings: pa.Array, own: pa.Array, bars: pa.Array) -> pa.Array:
+        best_possible = np.cos(np.maximum(_angles(embeddings, centres) - radii, 0))
+        is_other = np.arange(len(centres)) != own.to_numpy()[:, None]
+        rows, clusters = np.nonzero((best_possible >= bars.to_numpy()[:, None] - _SLACK) & is_other)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(own) + 1)), clusters.astype(np.int32))
+
+    bars = _best(near, top).where(f"match_rank = {top}").selectExpr("stock_code", "similarity AS bar")
+    seekers = placed.where("is_seeker").join(bars, "stock_code", "left")
+    visited = in_reach("embedding", "cluster", F.coalesce("bar", F.lit(-1.0)))
+    visits = seekers.select(*products.columns, F.explode(visited).alias("cluster"))
+    return near, checkpoint(visits.unionByName(placed.where("NOT is_seeker")))
+
+
+def _clustered(products: DataFrame, count: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The products with their ``cluster``, the clusters' directions, and the angle of their farthest offers."""
+
+    @F.arrow_udf("array<double>")
+    def direction(embeddings: pa.Array) -> pa.Array:
+        return from_matrix(_unit_vectors(embeddings))
+
+    shape = Shape(len(products.first().embedding), count)
+    means = fit_kmeans(products.withColumn("point", direction("embedding")), [shape])[shape].means
+    # A cluster whose members cancel out may point anywhere.
+    means[~means.any(axis=1), 0] = 1
+    centres = means / np.linalg.norm(means, axis=1, keepdims=True)
+
+    @F.arrow_udf("cluster int, angle double")
+    def placement(embeddings: pa.Array) -> pa.Array:
+        angles = _angles(embeddings, centres)
+        return to_struct({"cluster": angles.argmin(axis=1).astype(np.int32), "angle": angles.min(axis=1)})
+
+    placed = checkpoint(products.withColumn("place", placement("embedding")).select(*products.columns, "place.*"))
+    radii = np.zeros(len(centres))
+    for cluster, radius in placed.where("NOT is_seeker").groupBy("cluster").max("angle").collect():
+        radii[cluster] = radius
+    return placed.drop("angle"), centres, radii
+
+
+def _tiled_matches(products: DataFrame, group: list[str], top: int, tile_side: int) -> DataFrame:
+    """Each seeker's best matches in each tile of its group and ``cluster``."""
+    group = [*group, "cluster"]
     grids = products.groupBy(*group).agg(
         *exprs(
             "count(*) AS group_rows",
@@ -59,7 +132,8 @@ def nearest_in_group(
     def best_in_tile(tile: pa.Table) -> pa.Table:
         seekers = tile.filter(tile["is_seeker"])
         offers = tile.filter(pc.invert(tile["is_seeker"])).sort_by("stock_code")
-        seeker_rows, offer_rows, similarities = _best_matches(_unit_vectors(seekers), _unit_vectors(offers), top)
+        sides = (_unit_vectors(side["embedding"].combine_chunks()) for side in (seekers, offers))
+        seeker_rows, offer_rows, similarities = _best_matches(*sides, top)
         return pa.table(
             {
                 "stock_code": seekers["stock_code"].take(seeker_rows),
@@ -69,20 +143,24 @@ def nearest_in_group(
             }
         )
 
+    return tiles.groupBy(*group, "tile").applyInArrow(best_in_tile, _MATCHES)
+
+
+def _best(matches: DataFrame, top: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY stock_code ORDER BY rounded DESC, match_code)"
-    return (
-        tiles.groupBy(*group, "tile")
-        .applyInArrow(best_in_tile, _MATCHES)
-        .selectExpr("stock_code", f"{rank} AS match_rank", "match_code", "similarity")
-        .where(f"match_rank <= {top}")
-    )
+    ranked = matches.selectExpr("stock_code", f"{rank} AS match_rank", "match_code", "similarity")
+    return ranked.where(f"match_rank <= {top}")
 
 
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    matrix = to_matrix(rows["embedding"].combine_chunks())
+def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
+    matrix = to_matrix(embeddings)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _angles(embeddings: pa.Array, centres: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(_unit_vectors(embeddings) @ centres.T, -1, 1))
+
+
 def _best_matches(seekers: np.ndarray, offers: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeker row, offer row and cosine of each seeker's best matches; earlier offers win ties."""
     picks = np.zeros((len(seekers), min(top, len(offers))), np.int64)

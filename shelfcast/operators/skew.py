@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups with more rows are hot. Even a trillion rows hold no more than a million of them.
+# Groups with more rows are hot.
 HOT_GROUP_ROWS = 1_000_000
+# Only the largest hot groups are broadcast. Any other holds under a hundred-thousandth of all rows.
+MAX_HOT_GROUPS = 100_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -21,9 +23,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], sprea
     """
     keys = list(keys)
     values = f"struct({', '.join(name for name in summary.columns if name not in (*keys, 'group_rows'))})"
-    is_hot = f"group_rows > {HOT_GROUP_ROWS}"
-    hot = summary.where(is_hot).selectExpr(*keys, f"{values} AS if_hot")
-    others = summary.selectExpr(*keys, f"{values} AS otherwise", f"bigint({is_hot}) AS salt")
+    largest = summary.where(f"group_rows > {HOT_GROUP_ROWS}").orderBy(F.desc("group_rows"), *keys).limit(MAX_HOT_GROUPS)
+    hot = largest.selectExpr(*keys, f"{values} AS if_hot")
+    # This salt is always 0. As a constant, Catalyst would take it out of the join keys.
+    others = summary.selectExpr(*keys, f"{values} AS otherwise", "bigint(group_rows < 0) AS salt")
     return (
         rows.join(F.broadcast(hot), keys, "left")
         .selectExpr("*", f"IF(if_hot IS NULL, 0, xxhash64({', '.join(spread_by)})) AS salt")

@@ -8,12 +8,16 @@ from pyspark import TaskContext
 
 from shelfcast.functions.sql import exprs
 from shelfcast.operators import skew
-from shelfcast.operators.neighbours import nearest_in_group
+from shelfcast.operators.demand import Span
+from shelfcast.operators.model_frame import featured_runs, ordered_model_frame
+from shelfcast.operators.neighbours import compared_share, nearest_in_group
 from shelfcast.operators.ordering import ranked_quantile, with_range_ids, with_running_total
 from shelfcast.operators.shards import Shards
+from shelfcast.plans.cleaning import DAILY_SALES_SCHEMA
 from shelfcast.queries import baselines, evaluation, products, profiling, samples, series, text
-from shelfcast.sources.tables import small_table
+from shelfcast.sources.tables import SCHEMAS, small_table
 from tests.comparison import assert_matches_sql, rows_of
+from tests.made_up import day
 
 
 @pytest.fixture(autouse=True)
@@ -93,6 +97,31 @@ def test_neighbours_are_the_same_for_any_tile_size(spark):
         assert rows_of(found, "stock_code", "match_rank", "match_code") == expected
 
 
+def test_neighbours_of_clustered_vectors_are_exact_although_most_clusters_are_skipped(spark):
+    rng = np.random.default_rng(0)
+    vectors = (rng.normal(size=(25, 16))[rng.integers(25, size=900)] + rng.normal(0, 0.1, (900, 16))).astype(np.float32)
+    rows = [(f"P{i:03}", 0, i < 100, vector) for i, vector in enumerate(vectors.tolist())]
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    best = 100 + np.argsort(-units[:100] @ units[100:].T, axis=1)[:, :3]
+    frame = small_table(spark, rows, "stock_code string, g int, seeks boolean, embedding array<float>")
+    found = rows_of(nearest_in_group(frame, ["g"], "seeks", tile_side=128), "stock_code", "match_rank", "match_code")
+    assert [match for _, _, match in found] == [f"P{j:03}" for j in best.ravel()]
+    assert compared_share(frame, ["g"], "seeks", tile_side=128) < 0.1
+
+
+@pytest.mark.parametrize("days", [5, 40])
+def test_the_modelling_table_comes_out_in_order_without_a_shuffle_of_dense_rows(spark, capsys, days):
+    sales = [(day(n), f"P{code}", "mug", 1, 1.0) for code in range(9) for n in (code % 3, days - 1)]
+    daily, span = small_table(spark, sales, DAILY_SALES_SCHEMA), Span(day(0), day(days - 1))
+    labels, holidays = (small_table(spark, [], SCHEMAS[name]) for name in ("product_catalog", "holiday_ranges"))
+    frame = ordered_model_frame(featured_runs(daily, labels, span), daily, holidays, span)
+    frame.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode(sequence(from_idx") < plan.index("Exchange")
+    expected = [(n, f"P{code}", n in (code % 3, days - 1)) for n in range(days) for code in range(9)]
+    assert frame.select("time_idx", "stock_code", "quantity").collect() == expected
+
+
 def test_shard_sums_count_a_retried_task_once_through_several_stages(spark):
     def flaky_sum(batches):
         total = sum(batch["id"].to_numpy().sum() for batch in batches)
