@@ -4,44 +4,60 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import date
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.defaults import SEED
+from shelfcast.defaults import SEED, VECTOR_SIZE
 from shelfcast.models.settings import BASELINE_RUN, BUILT_IN_RUNS, FINAL_RUN, RunSettings, SettingsError, load_runs
 from shelfcast.operators.cleaning import CleaningRules
+from shelfcast.operators.embedding import Encoder, pretrained_encoder
 from shelfcast.operators.frame_checks import SchemaError
 from shelfcast.operators.model_frame import PRICE_FILLS
-from shelfcast.plans.categories import cluster_stored_vectors, run_embedding, stored_levels
-from shelfcast.plans.cleaning import run_cleaning
+from shelfcast.plans.categories import run_category_review, run_clustering, run_embedding, stored_levels, stored_vectors
+from shelfcast.plans.cleaning import products_table, run_cleaning
 from shelfcast.plans.datasets import run_datasets
 from shelfcast.plans.end_to_end import run_end_to_end
 from shelfcast.plans.features import BrokenSeriesError, import_frame, run_features
 from shelfcast.plans.forecasting import run_forecasting, run_testing
+from shelfcast.plans.ingest import clean_sheets
 from shelfcast.plans.training import SavedModel, run_rate_search, run_training
 from shelfcast.plans.tuning import Study, run_tuning
 from shelfcast.session import cluster_session, local_session
-from shelfcast.sources.raw import RawInputs, read_path
+from shelfcast.sources.raw import RawInputs, read_path, read_vectors
+from shelfcast.sources.sheets import read_sheet_files
 
 _LIMITS = {setting.name: setting.default for setting in fields(CleaningRules) if setting.type is int}
 
 
+def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Combine two overlapping yearly sheets into typed order lines, and clean those."""
+    is_table = not args.sheets[0].endswith(".csv")
+    records = read_path(spark, "sheet_rows", args.sheets[0]) if is_table else read_sheet_files(spark, args.sheets)
+    return clean_sheets(records, tuple(args.overlap), _cleaning_rules(spark, args), args.folder)
+
+
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn raw order lines into daily sales and the product list."""
-    inputs = _raw_inputs(args)
-    rules = CleaningRules(inputs.read_exclusions(spark), inputs.read_text_rules(spark), **_limits(args))
-    return run_cleaning(inputs.read_lines(spark), rules, args.folder)
+    return run_cleaning(_raw_inputs(args).read_lines(spark), _cleaning_rules(spark, args), args.folder)
 
 
 def embed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Encode the product descriptions as vectors."""
-    return run_embedding(spark, args.folder, args.folder)
+    return run_embedding(spark, args.folder, args.folder, _encoder(args))
 
 
 def cluster(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cluster the vectors into four levels of categories."""
-    return cluster_stored_vectors(spark, args.folder, args.seed)
+    *vectors, size = _vectors(spark, args)
+    return run_clustering(*vectors, args.folder, args.seed, size)
+
+
+def review(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Map the products at each category level, with their descriptions and clusters."""
+    *vectors, size = _vectors(spark, args)
+    return run_category_review(products_table(spark, args.folder).read(), *vectors, args.folder, args.seed, size)
 
 
 def features(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,7 +105,7 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from raw lines to forecasts, skipping the stages that have finished."""
-    return run_end_to_end(spark, _raw_inputs(args), args.folder, _run(spark, args), **_limits(args))
+    return run_end_to_end(spark, _raw_inputs(args), args.folder, _run(spark, args), _encoder(args), **_limits(args))
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,7 +114,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build_parser() -> ArgumentParser:
-    common, rules, lines, runs = (ArgumentParser(add_help=False) for _ in range(4))
+    common, rules, lines, cleaning, encoding, vectors, runs = (ArgumentParser(add_help=False) for _ in range(7))
     common.add_argument("folder", help="where the jobs store their tables, models and reports")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     common.add_argument("--csv", metavar="NEW_FOLDER", help="also export the result as CSV")
@@ -106,11 +122,17 @@ def build_parser() -> ArgumentParser:
     rules.add_argument("--with-presets", action="store_true", help="add the lists of shelfcast.presets")
     lines.add_argument("--invoice-lines", metavar="PATH", required=True, help="Parquet, or a .csv export")
     lines.add_argument("--time-format", default=RawInputs.time_format, help="of a .csv; default: %(default)s")
-    lines.add_argument("--exclusion-rules", metavar="PATH", help="rows of kind, term")
-    lines.add_argument("--text-rules", metavar="PATH", help="rows of ord, kind, rule_pattern, replacement")
-    lines.add_argument("--rule-file", dest="rule_files", nargs=2, action="append", default=[], metavar=("KIND", "JSON"))
+    cleaning.add_argument("--exclusion-rules", metavar="PATH", help="rows of kind, term")
+    cleaning.add_argument("--text-rules", metavar="PATH", help="rows of ord, kind, rule_pattern, replacement")
+    cleaning.add_argument(
+        "--rule-file", dest="rule_files", nargs=2, action="append", default=[], metavar=("KIND", "JSON")
+    )
     for name, default in _LIMITS.items():
-        lines.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, help="default: %(default)s")
+        cleaning.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, help="default: %(default)s")
+    encoding.add_argument("--encoder", metavar="MODULE:FUNCTION", help="loads a model that maps texts to a matrix")
+    vectors.add_argument("--vectors", nargs=2, metavar=("CATEGORY", "TEXT"), help="Parquet or wide .csv from outside")
+    vectors.add_argument("--vector-size", type=int, default=VECTOR_SIZE, help="of --vectors; default: %(default)s")
+    vectors.add_argument("--seed", type=int, default=SEED)
     runs.add_argument("--run", action="append", help=f"one of {', '.join(BUILT_IN_RUNS)}, or of the run file")
     runs.add_argument("--run-file", metavar="PATH", help="JSON or YAML with further runs")
 
@@ -122,9 +144,13 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    add(clean, lines, rules)
-    add(embed)
-    add(cluster).add_argument("--seed", type=int, default=SEED)
+    sheet_options = add(ingest, cleaning, rules)
+    sheet_options.add_argument("sheets", nargs="+", help="one .csv per sheet, or a table of row_id, sheet, csv_line")
+    sheet_options.add_argument("--overlap", nargs=2, type=date.fromisoformat, required=True, metavar=("FIRST", "LAST"))
+    add(clean, lines, cleaning, rules)
+    add(embed, encoding)
+    add(cluster, vectors)
+    add(review, vectors)
     feature_options = add(features, rules)
     feature_options.add_argument("--catalog", metavar="PATH", help="hand-made levels in place of the clusters")
     feature_options.add_argument("--price-fill", choices=PRICE_FILLS, default=PRICE_FILLS[0])
@@ -135,7 +161,7 @@ def build_parser() -> ArgumentParser:
     add(tune, runs).add_argument("--trials", type=int, default=Study.trials)
     add(test, runs)
     add(forecast, runs, rules)
-    add(run_all, lines, rules, runs)
+    add(run_all, lines, cleaning, rules, encoding, runs)
     add(query).add_argument("name")
     return parser
 
@@ -160,6 +186,21 @@ def _raw_inputs(args: Namespace) -> RawInputs:
     return RawInputs(**{name: getattr(args, name) for name in given})
 
 
+def _cleaning_rules(spark: SparkSession, args: Namespace) -> CleaningRules:
+    inputs = _raw_inputs(args)
+    return CleaningRules(inputs.read_exclusions(spark), inputs.read_text_rules(spark), **_limits(args))
+
+
+def _encoder(args: Namespace) -> Encoder | None:
+    return pretrained_encoder(resolve_name(args.encoder)) if args.encoder else None
+
+
+def _vectors(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, int]:
+    if not args.vectors:
+        return stored_vectors(spark, args.folder)
+    return *(read_vectors(spark, path, args.vector_size) for path in args.vectors), args.vector_size
+
+
 def _limits(args: Namespace) -> dict[str, int]:
     return {name: getattr(args, name) for name in _LIMITS}
 

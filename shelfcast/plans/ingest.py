@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shelfcast.operators.cleaning import CleaningRules
 from shelfcast.operators.frame_checks import FrameSchema, typed_frame
+from shelfcast.plans.cleaning import run_cleaning
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.sources.sheets import parse_records, union_without_overlap
 from shelfcast.sources.store import Table
-from shelfcast.sources.tables import LINE_COLUMNS
+from shelfcast.sources.tables import LINE_COLUMNS, small_table
 
 
 def ingest_sheets(records: DataFrame, overlap: tuple[date, date], out_dir: str) -> DataFrame:
@@ -30,6 +32,23 @@ def ingest_sheets(records: DataFrame, overlap: tuple[date, date], out_dir: str)
     return stored
 
 
+def clean_sheets(records: DataFrame, overlap: tuple[date, date], rules: CleaningRules, out_dir: str) -> DataFrame:
+    """``ingest_sheets``, and then the cleaning job on the table that it stored. Returns the daily sales.
+
+    Beside the outputs of both, ``ingest_report`` counts the records that were kept, quarantined and dropped
+    as overlap.
+    """
+    spark = records.sparkSession
+    lines = ingest_sheets(records, overlap, out_dir)
+    quarantine = Table(spark, f"{out_dir}/quarantine").read()
+    daily, total, kept, invalid = side_by_side(
+        spark, lambda: run_cleaning(lines, rules, out_dir), records.count, lines.count, quarantine.count
+    )
+    report = [("kept", kept), ("quarantined", invalid), ("overlap", total - kept - invalid)]
+    Table(spark, f"{out_dir}/ingest_report").replace(small_table(spark, report, "outcome string, records bigint"))
+    return daily
+
+
 def type_modelling_file(cells: DataFrame, schema: FrameSchema, out_dir: str) -> DataFrame:
     """Enforce the declared types on a file of text cells, and return it with ``bad_cells`` per row.
 

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.frame_checks import FrameSchema, rule_violations, series_gaps, typed_frame
-from shelfcast.plans.ingest import ingest_sheets, type_modelling_file
+from shelfcast.plans.ingest import clean_sheets, ingest_sheets, type_modelling_file
+from shelfcast.queries.cleaning import CLEAN_DAILY_SALES_SQL
+from shelfcast.queries.inputs import load_cleaning_rules
 from shelfcast.sources.tables import read_table, table_path
 from shelfcast.sources.workspace import new_work_folder
 
@@ -56,6 +58,17 @@ WHERE invoice IS NOT NULL AND stock_code IS NOT NULL
 """
 
 
+def sheets_to_daily_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """From the exported yearly sheets to clean daily sales in one job, by way of a stored typed table."""
+    records, rules = read_table(spark, data_dir, "sheet_rows"), load_cleaning_rules(spark, data_dir)
+    return clean_sheets(records, SHEET_OVERLAP, rules, folder or new_work_folder(spark, "sheets"))
+
+
+SHEETS_TO_DAILY_SALES_SQL = (
+    f"WITH invoice_lines AS MATERIALIZED ({INGEST_SHEET_EXPORT_SQL}) FROM ({CLEAN_DAILY_SALES_SQL})"
+)
+
+
 def _number_sql(cell: str) -> str:
     written = rf"regexp_full_match({cell}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
     return f"CASE WHEN {written} AND isfinite(try_cast({cell} AS FLOAT)) THEN try_cast({cell} AS FLOAT) END"

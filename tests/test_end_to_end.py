@@ -1,11 +1,13 @@
 """From raw lines to forecasts, in one call and job by job from the command line."""
 
+import sys
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 
 from shelfcast.cli import main
@@ -19,7 +21,7 @@ from shelfcast.queries.cleaning import CLEAN_DAILY_SALES_SQL
 from shelfcast.queries.modelling import run_raw_to_forecast
 from shelfcast.sources.raw import RawInputs
 from shelfcast.sources.tables import table_path
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, small_dir, out_dir, monkeypatch):
@@ -82,3 +84,39 @@ def test_the_command_line_runs_the_jobs_one_by_one(spark, odd_dir, out_dir, tmp_
     assert list((tmp_path / "export").glob("*.csv"))
     printed = capsys.readouterr().out
     assert "median_shortfall" in printed and "only_missing" in printed
+
+
+def load_letter_counter():
+    """Stands for a pretrained sentence model."""
+    return lambda texts: np.array([[1, text.count("u"), text.count("j")] for text in texts])
+
+
+def test_sheets_lead_into_cleaning_and_outside_vectors_into_categories(spark, out_dir, tmp_path):
+    # The broken record is made up for the test.
+    files = {
+        "first.csv": "1,A,MUG,2,2023-11-30 10:00:00,1.5,,Home\n2,A,MUG,9,2023-12-01 10:00:00,1.5,,Home\nbroken\n",
+        "second.csv": "2,a,MUG,3,2023-12-01 10:00:00,2.5,,Home\n3,B,JUG,4,2023-12-02 10:00:00,,,Home\n",
+        "vectors.csv": 'Code,Text,0,1\nA,"mug, red",1,0\nB,jug,0,1\nC,cup,0,1\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    first, second, vectors = (str(tmp_path / name) for name in files)
+    any_history, again = ["--min-sale-days", "1", "--min-age-days", "0"], str(tmp_path / "again")
+    for _ in range(2):
+        main(["ingest", out_dir, first, second, "--overlap", "2023-12-01", "2023-12-01", *any_history])
+    main(["clean", again, "--invoice-lines", f"{out_dir}/lines", *any_history])
+
+    def stored(name, *columns, folder=out_dir):
+        return rows_of(spark.read.parquet(f"{folder}/{name}"), *columns)
+
+    assert stored("daily_sales", "stock_code", "quantity", "price") == [("A", 2, 1.5), ("A", 3, 2.5), ("B", 4, None)]
+    assert stored("daily_sales", folder=again) == stored("daily_sales")
+    assert stored("ingest_report") == [("kept", 3), ("overlap", 1), ("quarantined", 1)]
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    main(["embed", out_dir, "--encoder", f"{__name__}:load_letter_counter"])
+    assert stored("text_vectors", "size(embedding)") == [(3,), (3,)]
+    for command in ("cluster", "review"):
+        main([command, out_dir, "--vectors", vectors, vectors, "--vector-size", "2"])
+    assert stored("labels", "count(*)", "count(DISTINCT label_10_10)") == [(3, 2)]
+    assert stored("review_maps", "description", "cluster_size") == [("jug", 1)] * 4 + [("mug", 1)] * 4
