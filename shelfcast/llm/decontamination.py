@@ -6,7 +6,8 @@ is quoted word for word has a window at distance 0, so it is always found. Each
 the passage of the item's size is compared with the item by the weighted Jaccard similarity of their
 shingles. A shingle weighs less the more items have it, so a question's stock phrases alone prove little.
 
-The benchmark travels with the tasks in blocks of bounded size, and documents are never shuffled.
+Documents stay where they are. The benchmark comes to them in blocks of bounded size, one scan per block. The
+work per word grows with a block's items and steeply with the radius: 7 costs an eighth of what 11 does.
 """
 
 import math
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import text_of
+from shelfcast.llm.frames import row_key, text_of, without_rows
 from shelfcast.llm.ragged import from_lists, offsets_of, owners_of, spans, to_lists
 from shelfcast.llm.simhash import MAX_WINDOW, BitVotes, HammingIndex
 from shelfcast.llm.words import plain_words, text_slices
@@ -61,19 +62,26 @@ def find_leaks(
     leaks, texts and items are read in full, and each repeated row gets a result. Items with a null are
     ignored, and repeated items count once. Null document ids are kept, and other columns are ignored.
     """
-    return docs.select("doc_id", _leaks(text_of("text"), benchmark, test, block_shingles).alias("leaks"))
+    found = _leaks(docs, benchmark, test, block_shingles)
+    by_document = checkpoint(found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")))
+    keys = docs.select(row_key("doc_id", "text").alias("key"))
+    return keys.join(by_document, "key", "left").selectExpr("key.id AS doc_id", "coalesce(leaks, array()) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:
     """The documents, with all their columns, in which ``find_leaks`` finds nothing."""
-    return docs.where(F.size(_leaks(text_of("text"), benchmark, test, BLOCK_SHINGLES)) == 0)
+    return without_rows(docs, row_key("doc_id", "text"), _leaks(docs, benchmark, test, BLOCK_SHINGLES))
 
 
-def _leaks(text: Column, benchmark: DataFrame, test: LeakTest, block_shingles: int) -> Column:
-    items = _weighed_items(benchmark, test, block_shingles)
-    blocks = sorted(row.block for row in items.select("block").distinct().collect())
-    found = [ItemBlock(items.where(F.col("block") == block).toArrow(), test).leaks_column(text) for block in blocks]
-    return F.sort_array(reduce(F.concat, found, F.array().cast(_LEAKS_SCHEMA)))
+def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest, block_shingles: int) -> DataFrame:
+    """The ``leaks`` of each document ``key`` that has any, in one row per block."""
+    items, key = _weighed_items(benchmark, test, block_shingles), row_key("doc_id", "text").alias("key")
+    found = [docs.limit(0).select(key, F.array().cast(_LEAKS_SCHEMA).alias("leaks"))]
+    for (number,) in items.select("block").distinct().collect():
+        block = ItemBlock(items.where(F.col("block") == number).toArrow(), test)
+        leaks = docs.select(key, F.explode(block.leaks_column(text_of("text"))).alias("leak"))
+        found.append(checkpoint(leaks.groupBy("key").agg(F.collect_set("leak").alias("leaks"))))
+    return reduce(DataFrame.union, found)
 
 
 def _weighed_items(benchmark: DataFrame, test: LeakTest, block_shingles: int) -> DataFrame:
@@ -120,7 +128,8 @@ class ItemBlock:
             found = [leaks for part in text_slices(texts, _SLICE_BYTES) for leaks in self.leaks(part)]
             return pa.array(found, pa.list_(_LEAK_TYPE))
 
-        return benchmark_leaks(text)
+        # Spark may copy a deterministic function into a filter, and would then scan each text twice.
+        return benchmark_leaks.asNondeterministic()(text)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best verified passage of each item."""
