@@ -28,7 +28,7 @@ _FURNITURE_WORDS = _names(
     " breadcrumbs pagination header masthead footer contentinfo sidebar complementary related share social cookie"
     " cookies consent notice popup modal newsletter subscribe comment comments replies"
 )
-_CONTENT_WORDS = _names("has with no")
+_CONTENT_WORDS = _names("has with no tag category")
 
 _TAG = re.compile(
     r"<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
@@ -41,13 +41,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits. ``block`` and ``container`` count from the page's start."""
+    """An open element, with what it inherits.
+
+    ``block`` names the innermost block element, and ``container`` is the position of the innermost one that
+    holds paragraphs rather than being one.
+    """
 
     name: str = ""
     block: str = ""
     container: int = 0
     is_furniture: bool = False
     in_article: bool = False
+    in_main: bool = False
     in_link: bool = False
     in_article_header: bool = False
 
@@ -128,26 +133,30 @@ class _Reader:
 
 def _child(parent: Element, name: str, attributes: str, position: int) -> Element:
     is_frame = name in ("html", "body", "main")
-    is_marked = bool(attributes) and not is_frame and _is_named_furniture(attributes)
-    # The header of an article is furniture, except for its headings.
-    is_title = parent.in_article_header and name in _HEADINGS
+    marks = _furniture_marks(attributes) if attributes and not is_frame else set()
+    if name in _FURNITURE:
+        marks.add(name)
+    # The main element is content whatever wraps it, and so are the headings in an article's own header.
+    is_exempt = name == "main" or parent.in_article_header and name in _HEADINGS
+    opens_header = marks == {"header"} and parent.in_article and not parent.is_furniture
     return Element(
         name=name,
         block=name if name in _BLOCKS else parent.block,
         container=position if name in _BLOCKS and name not in _PROSE and not is_frame else parent.container,
-        is_furniture=is_marked or name in _FURNITURE or parent.is_furniture and not is_title,
+        is_furniture=bool(marks) or parent.is_furniture and not is_exempt,
         in_article=parent.in_article or name == "article",
+        in_main=parent.in_main or name == "main",
         in_link=parent.in_link or name == "a",
-        in_article_header=parent.in_article_header
-        or (name == "header" and parent.in_article and not parent.is_furniture),
+        in_article_header=parent.in_article_header or opens_header,
     )
 
 
-def _is_named_furniture(attributes: str) -> bool:
-    """Whether an element is hidden, or has a name such as ``site-footer``, but not such as ``has-sidebar``."""
+def _furniture_marks(attributes: str) -> set[str]:
+    """What marks an element as furniture: being hidden, or a name like ``site-footer`` but unlike ``has-sidebar``."""
+    marks = {"hidden"} if _HIDDEN.search(attributes) else set()
     for names in _NAMING.findall(attributes):
         for name in names.split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if words & _FURNITURE_WORDS and not words & _CONTENT_WORDS:
-                return True
-    return bool(_HIDDEN.search(attributes))
+            if not words & _CONTENT_WORDS:
+                marks |= words & _FURNITURE_WORDS
+    return marks

@@ -91,6 +91,7 @@ def main_text(lines: Sequence[Line], is_shared: np.ndarray) -> str:
     line or a line of links stays if it is a paragraph among the page's own paragraphs.
     """
     judged = [(line, shared) for line, shared in zip(lines, is_shared, strict=True) if not line.element.is_furniture]
+    judged = [(line, shared) for line, shared in judged if line.element.in_main] or judged
     judged = [(line, shared) for line, shared in judged if line.element.in_article] or judged
     own_text = Counter()
     for line, shared in judged:
