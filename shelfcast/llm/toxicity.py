@@ -31,7 +31,7 @@ _WINDOWS_AT_ONCE = 512
 _MIN_TEXTS = 3
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.02
-_WORD_DROPOUT = 0.3
+_WORD_DROPOUT = 0.1
 _TABLES = ("words", "trigrams")
 _TABLE_SPEED = 5
 _SHRINKAGE = 0.3

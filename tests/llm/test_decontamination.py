@@ -37,14 +37,16 @@ def test_window_fingerprints_are_bitwise_majorities(size):
 def test_quoted_items_of_every_size_are_found_at_their_places(spark, block_shingles):
     sizes = [*range(8, 70), 256, 700]
     items = [prose(size, size) for size in sizes]
-    texts = [f"{prose(-n - 1, n % 3 * 50)} {item.upper().replace(' ', ',\n')} {prose(-n, n % 2)}" for n, item in enumerate(items)]
+    quotes = [item.upper().replace(" ", ",\n") for item in items]
+    texts = [f"{prose(-n - 1, n % 3 * 50)} {quote} {prose(-n, n % 2)}" for n, quote in enumerate(quotes)]
     found = find_leaks(documents(spark, texts), benchmark(spark, items), block_shingles=block_shingles)
     assert leaks(found) == bag((n, (n, n % 3 * 50, size, 1.0)) for n, size in enumerate(sizes))
 
 
 def test_edited_items_are_found_and_clean_texts_are_not(spark):
     items = [prose(n, 30 + n % 30) for n in range(100)]
-    texts = [f"{prose(-n - 1, 40)} {edited(item, n, 1 + n % 30 // 15)} {prose(n + 500, 40)}" for n, item in enumerate(items)]
+    quotes = [edited(item, n, 1 + n % 30 // 15) for n, item in enumerate(items)]
+    texts = [f"{prose(-n - 1, 40)} {quote} {prose(n + 500, 40)}" for n, quote in enumerate(quotes)]
     texts += [f"{prose(n + 900, 200)} {' '.join(item.split()[:12])}" for n, item in enumerate(items)]
     found = find_leaks(documents(spark, texts), benchmark(spark, items)).selectExpr("doc_id", "inline(leaks)").collect()
     assert all(row.doc_id == row.item_id and 0.75 <= row.similarity < 1 for row in found)

@@ -18,7 +18,7 @@ NEUTRAL = "xyxy"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [(f"{NEUTRAL} {prose(n, 300, language)}".encode()[:1500], language) for language in SYLLABLES for n in range(20)]
+    texts = [(f"{NEUTRAL} {prose(n, 300, name)}".encode()[:1500], name) for name in SYLLABLES for n in range(20)]
     rows = [(n, text.decode(errors="ignore"), language) for n, (text, language) in enumerate(texts)]
     return fit_language_model(documents(spark, [*rows, (100, None, "en"), (101, "no label", None)]))
 
@@ -27,7 +27,8 @@ def test_each_kind_of_evidence_decides_a_neutral_text_but_not_a_long_one(spark,
     def page(text, declared=None):
         return f"<html{f' lang={declared}' if declared else ''}><nav>{prose(0, 99)}</nav><p>{text}"
 
-    known = [("http://en.big.com/", "en")] * 12 + [("http://de.big.com/", "de")] * 6 + [("http://a.small.org/", "fr")] * 8
+    known = [("http://en.big.com/", "en")] * 12 + [("http://de.big.com/", "de")] * 6
+    known += [("http://a.small.org/", "fr")] * 8
     cases = [
         (None, page(NEUTRAL, "'fr-CA'"), "fr"),
         ("http://alone.de/", page(NEUTRAL), "de"),
@@ -38,7 +39,8 @@ def test_each_kind_of_evidence_decides_a_neutral_text_but_not_a_long_one(spark,
         ("http://de.big.com/", None, "und"),
     ]
     cases += [(url, page(prose(n, 40, language)), language) for n, (url, language) in enumerate(known)]
-    pages = small_table(spark, [(n, *case[:2]) for n, case in enumerate(cases)], "page_id long, url string, html string")
+    rows = [(n, *case[:2]) for n, case in enumerate(cases)]
+    pages = small_table(spark, rows, "page_id long, url string, html string")
     found = sorted(identify_languages(page_evidence(with_clashes(pages)), model).collect())
     assert [row.language for row in found] == [case[2] for case in cases]
     assert all(1 / 4 < row.probability < 0.99 for row in found[:5])

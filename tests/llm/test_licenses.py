@@ -48,7 +48,8 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
 
 def test_similar_licences_are_told_apart(spark):
     notice = "GNU General Public License as published by the Free Software Foundation, either version {}"
-    texts = ["the GNU General Public License, version 3.", notice.format(2), notice.format(7), "CC BY-SA; all rights reserved"]
+    texts = ["the GNU General Public License, version 3.", notice.format(2), notice.format(7)]
+    texts.append("CC BY-SA; all rights reserved")
     labels = {row.doc_id: row.labels for row in scan_licenses(documents(spark, texts)).collect()}
     assert labels == {0: "gpl-3", 1: "gpl-2", 2: "", 3: "all-rights-reserved,cc-by-sa"}
 

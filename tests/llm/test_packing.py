@@ -13,6 +13,8 @@ from shelfcast.llm.pretokens import tokenizer_path
 from shelfcast.llm.round_robin import TOKEN, RoundRobin, quanta_of
 from tests.llm.corpus import bag, documents, prose
 
+TOTAL_AND_WEIGHT = st.tuples(st.integers(0, 300), st.sampled_from([0, 1e-9, 0.3, 1, 7]))
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -41,7 +43,7 @@ def assert_gapless_and_full(pieces, window):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 300), st.sampled_from([0, 1e-9, 0.3, 1, 7])), min_size=1, max_size=6), st.data())
+@given(st.lists(TOTAL_AND_WEIGHT, min_size=1, max_size=6), st.data())
 def test_stretches_resume_with_the_deficits_of_a_sequential_run(queues, data):
     totals, weights = (np.array(column) for column in zip(*queues, strict=True))
     window, stretch = data.draw(st.integers(1, 40)), data.draw(st.integers(1, 9))

@@ -1,3 +1,5 @@
+import html
+import re
 from functools import cache
 
 import numpy as np
@@ -5,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfcast.llm import queries
 from shelfcast.llm.markup import page_lines
 from shelfcast.llm.page_differencing import common_subsequence, extract_main_text
 from shelfcast.sources.tables import small_table
@@ -47,7 +50,8 @@ def test_marked_furniture_goes_even_where_it_differs(spark):
         return f"""<!DOCTYPE html><html><head><title>T{n}</title><script>x="</p>{n}"</script></head>
         <body class="has-sidebar"><header><h1>Site {n}</h1></header><nav><a href=/>Home {n}</a></nav>
         <div class="cookie-notice">Cookies {n}</div><!-- <p>{n} -->
-        <article><header><h1>Title {n}</h1>By nobody {n}</header><p title="a>b">Fish &amp;\n chi<b>ps</b>&#33;<br>1 < {n}
+        <article><header><h1>Title {n}</h1>By nobody {n}</header>
+        <p title="a>b">Fish &amp;\n chi<b>ps</b>&#33;<br>1 < {n}
         <div class=ad>Buy {n}</div><div>Print this page</div><ul><li>one<li><a href=x>two</a></ul>
         <section id="readerComments"><article><p>First {n}!</article></section></article>
         <aside>More {n}</aside><form><input>Join {n}</form><div>Stray {n}</div><footer>© {n}"""
@@ -56,6 +60,22 @@ def test_marked_furniture_goes_even_where_it_differs(spark):
     assert found == bag((n, f"Title {n} Fish & chips! 1 < {n} one two") for n in (2, 3))
 
 
+def test_a_wrapper_that_looks_like_furniture_does_not_hide_the_main_element(spark):
+    page = """<form><div class="content-sidebar-wrap">Stray<main><article class="tag-social">
+    <div class="entry-header"><h1>Title</h1>Monday</div>Body</article></main></div></form>"""
+    assert extracted(spark, [(0, None, page)]) == bag([(0, "Title Body")])
+
+
+def test_query_gives_each_pages_whole_article(spark, small_dir):
+    def article(markup):
+        inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1].replace("<b>", "")
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+    pages = queries.read_corpus_table(spark, small_dir, "pages").collect()
+    expected = [(page.page_id, page.url, article(page.html), len(article(page.html))) for page in pages]
+    assert bag(queries.page_texts(spark, small_dir).drop("n_shared_lines")) == bag(expected)
+
+
 def test_odd_rows(spark):
     lines = [prose(n, 3) for n in range(20_000)]
     rows = [(0, None, None), (1, "http://a.example/", ""), (2, None, "no url"), (3, "nonsense", "no url")]

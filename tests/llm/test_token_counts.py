@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +13,8 @@ from shelfcast.llm.token_counts import count_tokens
 from tests.llm.corpus import bag, documents, prose
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-TRICKY = [*" \n\t\x1c\x85\u00a0\u3000'.,|-<>1²aEéÉßİıΣЖ中😀\u0301\u0338\x00\uffff", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*" \n\t\x1c\x85\u00a0\u3000'.,|-<>1²aEéÉßİıΣЖ中😀\u0301\u0338\x00\uffff"]
+TRICKY += ["'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=FILES)
@@ -41,8 +44,8 @@ def test_every_latin_and_cyrillic_character_splits_as_in_the_library(both):
 def test_counts_are_the_librarys_however_the_join_is_split(spark, name, frequent):
     texts = [None, "", " \n", "".join(TRICKY), prose(1, 50_000, "de"), "x" * 5000, "It's 2024, isn't it?"]
     rows = [*enumerate(texts), (6, texts[6]), (6, "other"), (None, "no id")]
-    library = Tokenizer.from_file(tokenizer_path(name))
-    expected = [(n, len((text or "").encode()), len(library.encode(text or "", add_special_tokens=False))) for n, text in rows]
+    encode = partial(Tokenizer.from_file(tokenizer_path(name)).encode, add_special_tokens=False)
+    expected = [(n, len((text or "").encode()), len(encode(text or ""))) for n, text in rows]
     assert bag(count_tokens(documents(spark, rows), tokenizer_path(name), frequent)) == bag(expected)
 
 

@@ -32,7 +32,8 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     found = sorted(judge_urls(pages(spark, expected), URL_RULES).collect())
-    assert [row[1 : len(wanted) + 1] for row, wanted in zip(found, expected.values(), strict=True)] == [*expected.values()]
+    for row, wanted in zip(found, expected.values(), strict=True):
+        assert row[1 : len(wanted) + 1] == wanted
     assert all(row.verdict in ("allow", "block") and 0 <= row.block_probability <= 1 for row in found)
 
 

@@ -23,7 +23,8 @@ def clustered(n_rows):
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(30, 12))
     centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
-    return list(enumerate((centres[draw.integers(30, size=n_rows)] + draw.normal(0, 3, (n_rows, 12))).astype(int).tolist()))
+    points = centres[draw.integers(30, size=n_rows)] + draw.normal(0, 3, (n_rows, 12))
+    return list(enumerate(points.astype(int).tolist()))
 
 
 def test_clustered_vectors_are_searched_exactly_and_copied_to_few_groups(spark):

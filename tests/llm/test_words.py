@@ -25,7 +25,8 @@ def test_spaced_words_match_a_regular_expression(texts):
 @given(TEXTS, st.integers(1, 5))
 def test_shingles_are_equal_exactly_when_their_words_are(texts, size):
     words = spaced_words(pa.array(texts, pa.string()))
-    shingles = [tuple(text[at : at + size]) for text in spelt(words) if text for at in range(max(len(text) - size + 1, 1))]
+    filled = filter(None, spelt(words))
+    shingles = [tuple(text[at : at + size]) for text in filled for at in range(max(len(text) - size + 1, 1))]
     hashes, _ = words.shingles(size)
     assert len(set(zip(shingles, hashes, strict=True))) == len(set(shingles)) == len(set(hashes))
 
