@@ -104,7 +104,7 @@ def test_the_final_run_stops_early_and_saves_its_best_epoch(spark, folder):
     assert pinball(stored.actual, stored[QUANTILES]) == pytest.approx(min(e["val_loss"] for e in metrics["epochs"]))
 
 
-def test_a_resumed_run_with_other_test_days_and_other_partitions_forecasts_the_same(spark, folder, out_dir, monkeypatch):
+def test_a_resumed_run_with_other_test_days_and_partitions_forecasts_the_same(spark, folder, out_dir, monkeypatch):
     frame = frame_table(spark, folder).read()
     spoiled = f"IF(time_idx > {last_time_idx(frame) - 30}, 1e6, quantity) AS quantity"
     frame_table(spark, out_dir).replace(frame.selectExpr("* EXCEPT (quantity)", spoiled))
@@ -136,7 +136,8 @@ def test_the_last_usable_days_change_the_saved_weights_and_scales(spark, folder,
     frame_table(spark, out_dir).replace(frame.selectExpr("* EXCEPT (quantity)", busier))
     for place in (folder, out_dir):
         run_training(spark, place, [run], place)
-    (model, products), (other, other_products) = (SavedModel(spark, place, "once").load() for place in (folder, out_dir))
+    model, products = SavedModel(spark, folder, "once").load()
+    other, other_products = SavedModel(spark, out_dir, "once").load()
     assert not np.allclose(model.weights, other.weights)
     assert rows_of(products, "stock_code", "scale") != rows_of(other_products, "stock_code", "scale")
 
