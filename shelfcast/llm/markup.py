@@ -37,6 +37,8 @@ _TAG = re.compile(
 _END_TAGS = {name: re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE) for name in _UNREAD}
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|["'])\s+hidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_DECIMAL = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -105,7 +107,7 @@ class _Reader:
         if self._runs and self._runs[-1][1].is_furniture != element.is_furniture:
             self.end_line()
         if self._runs or raw.strip():
-            self._runs.append((html.unescape(raw), element))
+            self._runs.append((html.unescape(_DECIMAL.sub(r"&#\1", raw) if "&#" in raw else raw), element))
 
     def end_line(self) -> None:
         runs, self._runs = self._runs, []

@@ -1,3 +1,5 @@
+"""All addresses and pages are made up for the tests."""
+
 import pytest
 
 from shelfcast.llm import frames, queries

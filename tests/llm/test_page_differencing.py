@@ -1,3 +1,5 @@
+"""All pages that these tests build, the broken ones too, are made up for them."""
+
 import html
 import re
 from functools import cache
@@ -91,6 +93,10 @@ def test_broken_markup_is_read_in_linear_time(broken):
     assert page_lines("<p>kept</p>" + broken * 100_000)[0].text == "kept"
 
 
+def test_numeric_references_may_have_any_length():
+    assert page_lines(f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;")[0].text == "A\ufffd\ufffd"
+
+
 @given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(0, 4), max_size=14))
 def test_alignment_is_a_longest_common_subsequence(own, other):
     @cache

@@ -1,3 +1,5 @@
+"""All addresses are made up for the tests."""
+
 import math
 from collections import Counter
 
