@@ -28,6 +28,8 @@ SINGLE_MACHINE_SETTINGS = {
     # Spark's defaults would leave most cores idle on inputs of a few megabytes.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A local disk lists years of day partitions faster than Spark starts a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 

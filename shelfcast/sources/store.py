@@ -132,7 +132,10 @@ class Table:
     def partitions(self) -> list[str]:
         """The values of the stored partitions, sorted as text. No data is read."""
         self._finish_write()
-        return [name.partition("=")[2] for name in self._parent.names(self._name) if "=" in name]
+        found = [name.split("=") for name in self._parent.names(self._name) if "=" in name]
+        if any(column != self.partitioning.column for column, _ in found):
+            raise ValueError(f"{self.path} is not partitioned by {self.partitioning.column}")
+        return [value for _, value in found]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong to. Their number is bounded by the calendar or the buckets."""

@@ -56,6 +56,8 @@ def test_deliveries_replace_by_key_once_also_without_their_history(spark, out_di
 
     copy = keyed_table(spark, shutil.copytree(out_dir, tmp_path / "elsewhere" / "copy"))
     copy.apply("day-2", small_table(spark, [("a", 99)], SCHEMA))
+    with pytest.raises(ValueError, match="not partitioned"):
+        keyed_table(spark, copy.path, buckets=4).partitions()
     assert copy.superseded() == []
     assert rows_of(spark.read.parquet(copy.path), "stock_code", "units") == sorted(expected.items())
 
