@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sql import once
 from shelfcast.llm.frames import BROADCAST_ROWS, join_side, labelled_sample, row_key, text_of, without_rows
 from shelfcast.llm.markup import page_lines
 from shelfcast.llm.ragged import list_sums, offsets_of, spans
@@ -212,6 +213,7 @@ def _less(counts: Column, part: Column) -> Column:
 
 
 def _with_shares(rows: DataFrame, weights: Column) -> DataFrame:
-    """Set ``shares`` to the weights, scaled to add up to 1."""
-    weighed = rows.withColumn("shares", weights).withColumn("total", F.expr("reduce(shares, 0D, (a, b) -> a + b)"))
+    """Set ``shares`` to the weights, scaled to add up to 1. A filter on them must not unfold all levels."""
+    total = F.expr(once("reduce(shares, 0D, (a, b) -> a + b)"))
+    weighed = rows.withColumn("shares", weights).withColumn("total", total)
     return weighed.withColumn("shares", F.expr("transform(shares, weight -> weight / total)"))
