@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets become one set. Sets that can't have a partner are set aside.
-2. The rest are cut into index shards of bounded size, in the order of their smallest hash, so that most
-   near copies meet in one shard and a huge group of them is spread over many.
+2. The rest are cut into index shards of bounded size, in the order of a min-hash of their shared shingles,
+   so that most near copies meet in one shard and a huge group of them fills neighbouring ones.
 3. Each set searches its own shard, and those earlier shards that hold one of its rarest shingles. A
    partner lacks at most a quarter of the set, so it holds one of any quarter plus one.
 4. Each search is a T-occurrence search with DivideSkip. A task reports link counts and a spanning forest,
@@ -31,6 +31,8 @@ NEAR_COPIES = Similarity(shingle_words=5, percent=75)
 SHARD_SETS = 512
 # A set takes at least this much room in a shard, which bounds both its sets and its shingles.
 _SET_ROOM = 1024
+# A task serves as many visitors as would fill this many shards.
+_GUEST_SHARDS = 4
 _FINGERPRINT = ["tag", "check"]
 _SHARD_ARRAYS = ("nodes", "sizes", "copies", *InvertedLists._fields)
 _SHARD_SCHEMA = "shard long, " + ", ".join(f"{name} array<long>" for name in _SHARD_ARRAYS)
@@ -99,7 +101,8 @@ def _groups(docs: DataFrame, similarity: Similarity, shard_sets: int) -> DataFra
 
 def _placed(sets: DataFrame, shard_room: int) -> DataFrame:
     """Give each set a ``node`` number, which is its place in the index, and the ``shard`` of that place."""
-    laid_out = with_running_total(checkpoint(sets), f"greatest(n_shingles, {_SET_ROOM})", ["min_hash", *_FINGERPRINT])
+    order = ["anchor", "min_hash", *_FINGERPRINT]
+    laid_out = with_running_total(checkpoint(sets), f"greatest(n_shingles, {_SET_ROOM})", order)
     place = "total_before AS node", f"total_before DIV {shard_room} AS shard"
     return checkpoint(laid_out.selectExpr(*_FINGERPRINT, "key", "copies", *place))
 
@@ -148,7 +151,7 @@ def _search(shards: DataFrame, visits: DataFrame, similarity: Similarity, shard_
     """Run all searches. A shard with many visitors is copied, and each copy serves a part of them."""
     visits = checkpoint(visits)
     load = F.sum(F.greatest(F.size("shingles"), F.lit(_SET_ROOM)))
-    parts = join_side(visits.groupBy("shard").agg(F.ceil(load / shard_room).alias("parts")))
+    parts = join_side(visits.groupBy("shard").agg(F.ceil(load / (_GUEST_SHARDS * shard_room)).alias("parts")))
     hosts = shards.join(parts, "shard", "left").selectExpr("*", "explode(sequence(0L, coalesce(parts, 1) - 1)) AS part")
     guests = visits.join(parts, "shard").selectExpr(
         "shard AS host", "pmod(xxhash64(node), parts) AS turn", "node", "size", "copies", "shingles AS query"

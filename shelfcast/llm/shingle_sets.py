@@ -88,7 +88,9 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def sets_with_possible_partners(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the distinct, described ``sets`` whose front shares enough hashes with other sets' fronts.
 
-    No set with a partner is lost. About a third of the shingles is shuffled, at twelve bytes each.
+    No set with a partner is lost. About a third of the shingles is shuffled, at some eight bytes each. The
+    new column ``anchor`` names one of a set's shared hashes. Near copies mostly agree in it, and unlike their
+    smallest hash, it can't come from an edit that is theirs alone.
     """
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     postings = int(similarity.front_size(np.int64(shingles)))
@@ -97,9 +99,9 @@ def sets_with_possible_partners(docs: DataFrame, sets: DataFrame, similarity: Si
         docs.select("text")
         .mapInArrow(partial(_post_fronts, similarity, buckets), "bucket long, marks binary, tags binary, known binary")
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "tag long, shared long")
+        .applyInArrow(_count_shared, "tag long, shared long, anchor long")
         .groupBy("tag")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.sum("shared").alias("shared"), F.min("anchor").alias("anchor"))
     )
     return sets.join(shared, "tag").where("shared >= front_overlap").drop("shared")
 
@@ -108,7 +110,7 @@ def _post_fronts(similarity: Similarity, buckets: int, batches: Batches) -> Iter
     """Postings of front hashes, packed by bucket. Within a bucket, 32 bits mark a hash well enough.
 
     A hash that several sets of a slice hold is posted only once, so that boilerplate makes no hot
-    bucket. Each set reports the number of such hashes as ``known``, in one posting of its own.
+    bucket. Each set reports the number of such hashes as ``known``, in one posting with their least mark.
     """
     for batch in batch_slices(batches, _POSTING_SLICE_BYTES):
         hashes, offsets = similarity.sets(batch["text"])
@@ -120,6 +122,8 @@ def _post_fronts(similarity: Similarity, buckets: int, batches: Batches) -> Iter
         owners = np.where(holders > 1, _SEVERAL, np.repeat(tags, sizes)[first])
 
         posted = mix(np.concatenate([hashes, tags[known > 0]]).view(np.uint64))
+        marks = posted.astype(np.uint32)
+        marks[len(hashes) :] = np.minimum.reduceat(marks[place[holders[place] > 1]], offsets_of(known[known > 0])[:-1])
         owners = np.concatenate([owners, tags[known > 0]])
         known = np.concatenate([np.zeros_like(hashes), known[known > 0]])
         bucket = (posted >> np.uint64(32)).view(np.int64) % buckets
@@ -128,7 +132,7 @@ def _post_fronts(similarity: Similarity, buckets: int, batches: Batches) -> Iter
         yield pa.record_batch(
             {
                 "bucket": bucket[order[runs[:-1]]],
-                "marks": to_blobs(posted[order].astype(np.uint32), runs),
+                "marks": to_blobs(marks[order], runs),
                 "tags": to_blobs(owners[order], runs),
                 "known": to_blobs(known[order].astype(np.uint32), runs),
             }
@@ -136,7 +140,10 @@ def _post_fronts(similarity: Similarity, buckets: int, batches: Batches) -> Iter
 
 
 def _count_shared(postings: pa.Table) -> pa.Table:
-    """For each set, at least the number of its hashes in this bucket that another set holds too."""
+    """For each set, at least the number of its hashes in this bucket that another set holds too.
+
+    Chance agreements of marks, and copies of a set in several slices, can only raise that number.
+    """
     marks, _ = from_blobs(postings["marks"], np.uint32)
     order = np.argsort(marks)
     tags = from_blobs(postings["tags"], np.int64)[0][order]
@@ -144,7 +151,6 @@ def _count_shared(postings: pa.Table) -> pa.Table:
     runs = run_offsets(marks[order])
     is_mixed = np.minimum.reduceat(tags, runs[:-1]) != np.maximum.reduceat(tags, runs[:-1])
     shared = np.maximum(known, np.repeat(is_mixed, np.diff(runs))).astype(np.int64)
-    found = pa.table({"tag": tags, "mark": marks[order], "shared": shared}).filter(shared > 0)
-    once_per_set = found.group_by(["tag", "mark"], use_threads=False).aggregate([("shared", "max")])
-    totals = once_per_set.group_by("tag", use_threads=False).aggregate([("shared_max", "sum")])
-    return totals.rename_columns({"shared_max_sum": "shared"})
+    found = pa.table({"tag": tags, "mark": marks[order].astype(np.int64), "shared": shared}).filter(shared > 0)
+    totals = found.group_by("tag", use_threads=False).aggregate([("shared", "sum"), ("mark", "min")])
+    return totals.rename_columns({"shared_sum": "shared", "mark_min": "anchor"})
