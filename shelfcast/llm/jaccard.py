@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.divide_skip import DivideSkip, InvertedLists
 from shelfcast.llm.frames import join_side, row_key, text_of, unused_name, without_rows
-from shelfcast.llm.ragged import from_lists, run_offsets, take_lists, to_lists
+from shelfcast.llm.ragged import from_lists, offsets_of, run_offsets, take_lists, to_lists
 from shelfcast.llm.shingle_sets import Similarity, describe_sets, sets_with_possible_partners
+from shelfcast.llm.words import text_slices
 from shelfcast.operators.ordering import with_running_total
 from shelfcast.sources.workspace import checkpoint
 
@@ -174,9 +175,10 @@ class _Shard:
 
 def _build_shard(similarity: Similarity, docs: pa.Table) -> pa.Table:
     docs = docs.sort_by("node")
-    shingles, offsets = similarity.sets(docs["text"].combine_chunks())
-    arrays = docs["node"].to_numpy(), np.diff(offsets), docs["copies"].to_numpy()
-    named = zip(_SHARD_ARRAYS, (*arrays, *InvertedLists.of_sets(shingles, offsets)), strict=True)
+    sets = [similarity.sets(texts) for texts in text_slices(docs["text"].combine_chunks())]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
+    index = InvertedLists.of_sets(np.concatenate([shingles for shingles, _ in sets]), offsets_of(sizes))
+    named = zip(_SHARD_ARRAYS, (docs["node"].to_numpy(), sizes, docs["copies"].to_numpy(), *index), strict=True)
     columns = {name: to_lists(array, np.array([0, len(array)])) for name, array in named}
     return pa.table({"shard": docs["shard"][:1], **columns})
 
