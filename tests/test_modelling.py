@@ -156,6 +156,10 @@ def test_runs_with_other_settings_train_in_one_queue(spark, folder, out_dir):
         held_out_forecasts(spark, folder, SavedModel(spark, out_dir, "raw"))
 
 
+def test_the_dense_table_is_written_by_several_tasks(spark, folder):
+    assert len(frame_table(spark, folder).read().inputFiles()) > 1
+
+
 def test_a_folder_refuses_other_data(spark, tiny_dir, folder):
     with pytest.raises(SettingsError, match="other inputs"):
         modelling.train_quantile_forecaster(spark, tiny_dir, folder)
