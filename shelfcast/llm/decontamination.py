@@ -62,26 +62,41 @@ def find_leaks(
     leaks, texts and items are read in full, and each repeated row gets a result. Items with a null are
     ignored, and repeated items count once. Null document ids are kept, and other columns are ignored.
     """
-    found = _leaks(docs, benchmark, test, block_shingles)
-    by_document = checkpoint(found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")))
     keys = docs.select(row_key("doc_id", "text").alias("key"))
+    nothing = keys.limit(0).withColumn("leaks", F.array().cast(_LEAKS_SCHEMA))
+    by_block = (_leaks(docs, block) for block in _blocks(benchmark, test, block_shingles))
+    found = reduce(DataFrame.union, by_block, nothing)
+    by_document = checkpoint(found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")))
     return keys.join(by_document, "key", "left").selectExpr("key.id AS doc_id", "coalesce(leaks, array()) AS leaks")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:
-    """The documents, with all their columns, in which ``find_leaks`` finds nothing."""
-    return without_rows(docs, row_key("doc_id", "text"), _leaks(docs, benchmark, test, BLOCK_SHINGLES))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The documents, with all their columns, in which ``find_leaks`` finds nothing.
+
+    A benchmark of one block is a filter on the scan, so no text is shuffled however many documents go. A task
+    holds one block at a time, so the documents that further blocks find are removed by their keys.
+    """
+    blocks = _blocks(benchmark, test, block_shingles)
+    if (first := next(blocks, None)) is None:
+        return docs
+    kept = docs.where(F.size(first.leaks_column(text_of("text"))) == 0)
+    found = [_leaks(docs, block) for block in blocks]
+    return without_rows(kept, row_key("doc_id", "text"), reduce(DataFrame.union, found)) if found else kept
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest, block_shingles: int) -> DataFrame:
-    """The ``leaks`` of each document ``key`` that has any, in one row per block."""
-    items, key = _weighed_items(benchmark, test, block_shingles), row_key("doc_id", "text").alias("key")
-    found = [docs.limit(0).select(key, F.array().cast(_LEAKS_SCHEMA).alias("leaks"))]
+def _blocks(benchmark: DataFrame, test: LeakTest, block_shingles: int) -> Iterator["ItemBlock"]:
+    """The benchmark's items, fetched one block at a time."""
+    items = _weighed_items(benchmark, test, block_shingles)
     for (number,) in items.select("block").distinct().collect():
-        block = ItemBlock(items.where(F.col("block") == number).toArrow(), test)
-        leaks = docs.select(key, F.explode(block.leaks_column(text_of("text"))).alias("leak"))
-        found.append(checkpoint(leaks.groupBy("key").agg(F.collect_set("leak").alias("leaks"))))
-    return reduce(DataFrame.union, found)
+        yield ItemBlock(items.where(F.col("block") == number).toArrow(), test)
+
+
+def _leaks(docs: DataFrame, block: "ItemBlock") -> DataFrame:
+    """The ``leaks`` of a block's items, for each document ``key`` that has any."""
+    key, leak = row_key("doc_id", "text").alias("key"), F.explode(block.leaks_column(text_of("text"))).alias("leak")
+    return checkpoint(docs.select(key, leak).groupBy("key").agg(F.collect_set("leak").alias("leaks")))
 
 
 def _weighed_items(benchmark: DataFrame, test: LeakTest, block_shingles: int) -> DataFrame:

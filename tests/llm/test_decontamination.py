@@ -60,6 +60,16 @@ def test_stock_phrases_of_many_items_prove_nothing(spark):
     assert leaks(found) == bag([(0,), (1, (7, 0, 66, 1.0))])
 
 
+@pytest.mark.parametrize("block_shingles, needs_join", [(10**6, False), (40, True)])
+def test_quotes_of_every_block_are_dropped_and_one_block_needs_no_join(spark, block_shingles, needs_join):
+    items = [prose(n, 21) for n in range(6)]
+    docs = documents(spark, [f"{prose(n + 100, 30)} {item}" for n, item in enumerate(items)] + [prose(200, 60), None])
+    kept = drop_contaminated(docs, benchmark(spark, items), block_shingles=block_shingles)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Join" in plan) == needs_join and plan.count("ArrowEvalPython") == 1
+    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [6, 7]
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, prose(2, 20))])
