@@ -3,6 +3,9 @@
 One variable-order Markov model learns from accepted URLs and one from rejected URLs. A URL's score is the
 difference of its log-likelihoods per byte, which a logistic curve, fitted on held-out examples, turns into
 the probability that it belongs with the rejected ones. Spark counts over all examples.
+
+The models keep every n-gram. Those of the most frequent contexts travel with the tasks, and a byte whose
+context is not among them gets its score through shuffled joins.
 """
 
 from collections.abc import Sequence
@@ -12,23 +15,25 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import most_frequent, text_of
-from shelfcast.llm.ragged import from_blobs, list_sums, offsets_of, run_offsets, spans
+from shelfcast.llm.frames import join_side, most_frequent, stored, text_of
+from shelfcast.llm.ragged import from_blobs, list_sums, offsets_of, run_offsets, spans, to_lists
 from shelfcast.llm.urls import host_of, path_of
 from shelfcast.llm.words import batch_slices, text_slices
 from shelfcast.operators.shards import Batches
 from shelfcast.sources.workspace import checkpoint
 
 MAX_CONTEXT = 5
-# Both models together keep no more n-grams than this, at 24 bytes each. Rarer ones give way to shorter ones.
+# At most this many n-grams of both models together, at 24 bytes each, travel with the tasks.
 MAX_GRAMS = 1_000_000
 _START, _END = 0xFE, 0xFF
 _SLICE_BYTES = 1 << 18
 _CALIBRATION_FOLDS = 5
 _BINS_PER_NAT = 100
+# A byte's score is a whole number of these steps, so that a URL's scores add up alike in any order.
+_STEPS_PER_NAT = 2.0**32
 
 
 class Rule(NamedTuple):
@@ -53,6 +58,7 @@ class MarkovModel(NamedTuple):
 
     @classmethod
     def from_counts(cls, counted: pa.Table) -> Self:
+        """The model of some contexts, from the ``count`` of every ``gram`` that continues one of them."""
         counted = counted.sort_by("gram")
         grams, counts = counted["gram"].to_numpy(), counted["count"].to_numpy()
         runs = run_offsets(grams >> 8)
@@ -60,50 +66,137 @@ class MarkovModel(NamedTuple):
         mass = list_sums(counts, runs) + followers
         return cls(grams, counts / np.repeat(mass, followers), grams[runs[:-1]] >> 8, followers / mass)
 
-    def log_probabilities(self, grams_by_order: Sequence[np.ndarray]) -> np.ndarray:
-        """The log-probability of each byte, given the n-grams that end with it from shortest to longest."""
+    def probabilities(self, grams_by_order: Sequence[np.ndarray]) -> np.ndarray:
+        """The probability of each byte, given the n-grams that end with it from shortest to longest."""
         probabilities = 1 / 256
         for grams in grams_by_order:
             escapes = _look_up(self.contexts, self.escapes, grams >> 8, 1.0)
             probabilities = _look_up(self.grams, self.shares, grams, 0.0) + escapes * probabilities
-        return np.log(probabilities)
+        return probabilities
+
+    def log_probabilities(self, grams_by_order: Sequence[np.ndarray]) -> np.ndarray:
+        return np.log(self.probabilities(grams_by_order))
+
+    def has_context_of(self, grams: np.ndarray) -> np.ndarray:
+        return _look_up(self.contexts, self.escapes, grams >> 8, 0.0) > 0
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Two language models, and the calibration of their ratio."""
+    """Two language models, and the calibration of their ratio.
+
+    ``accepted`` and ``rejected`` hold the frequent contexts. ``rare`` has ``rejected``, ``context``, ``gram``,
+    ``share`` and ``escape`` for all others, if there are any.
+    """
 
     accepted: MarkovModel
     rejected: MarkovModel
+    rare: DataFrame | None = None
+    has_both_kinds: bool = True
     slope: float = 1.0
     intercept: float = 0.0
 
-    def log_ratio(self, url: str | Column) -> Column:
-        """By how many nats per byte the rejected URLs' model likes a URL better; 0 if a model had no examples."""
-        if not (len(self.accepted.grams) and len(self.rejected.grams)):
-            return F.lit(0.0)
-
-        @F.arrow_udf("double")
-        def url_log_ratio(urls: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self._ratios(part) for part in text_slices(urls, _SLICE_BYTES)]))
-
-        return url_log_ratio(_modelled_part(url))
+    def with_log_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_ratio``: by how many nats per byte the rejected URLs' model likes a row's ``url`` better.
+
+        It is 0 if a model had no examples.
+        """
+        if not self.has_both_kinds:
+            return rows.withColumn("log_ratio", F.lit(0.0))
+        frequent, is_whole = replace(self, rare=None), self.rare is None
+
+        @F.arrow_udf("struct<nats: double, n_bytes: long, rare: array<long>>")
+        def url_scores(urls: pa.Array) -> pa.Array:
+            return pa.concat_arrays([frequent._scores(part, is_whole) for part in text_slices(urls, _SLICE_BYTES)])
+
+        scored = rows.select(F.struct("*").alias("given"), url_scores(_modelled_part("url")).alias("score"))
+        if is_whole:
+            return scored.selectExpr("given.*", "score.nats / score.n_bytes AS log_ratio")
+        # Storing the rows fixes their numbers, which tell repeated rows apart.
+        scored = stored(scored.select("given", "score.*", F.monotonically_increasing_id().alias("row")), "url-scores")
+        uses = scored.select("row", F.explode("rare").alias("longest"))
+        from_rare = (
+            uses.join(join_side(self._rare_scores(uses.select("longest").distinct())), "longest")
+            .groupBy("row")
+            .agg(F.sum("nats").alias("rare_nats"))
+        )
+        return scored.join(from_rare, "row", "left").selectExpr(
+            "given.*", "(nats + coalesce(rare_nats, 0)) / n_bytes AS log_ratio"
+        )
 
     def probability(self, log_ratio: Column) -> Column:
         """The probability that a URL belongs with the rejected ones, if both kinds were equally common."""
         return (1 + F.tanh((self.slope * log_ratio + self.intercept) / 2)) / 2
 
-    def _ratios(self, urls: pa.Array) -> np.ndarray:
+    def _scores(self, urls: pa.Array, is_whole: bool) -> pa.Array:
+        """For each URL, the score of the bytes that frequent contexts settle, and the others' longest n-grams."""
         grams, offsets = _grams(urls)
-        differences = self.rejected.log_probabilities(grams) - self.accepted.log_probabilities(grams)
-        return list_sums(differences, offsets) / np.diff(offsets)
+        nats = _in_steps(self.rejected.log_probabilities(grams) - self.accepted.log_probabilities(grams))
+        rare = np.zeros(0, np.int64) if is_whole else np.flatnonzero(~self._is_frequent(grams[-1]))
+        nats[rare] = 0
+        longest = to_lists(grams[-1][rare], np.searchsorted(rare, offsets))
+        return pa.StructArray.from_arrays(
+            [list_sums(nats, offsets), np.diff(offsets), longest], ["nats", "n_bytes", "rare"]
+        )
+
+    def _rare_scores(self, wanted: DataFrame) -> DataFrame:
+        """The ``nats`` of the last byte of each ``longest`` n-gram.
+
+        A context is never more frequent than a shorter one that it ends with. So the tasks interpolate the low
+        orders, and the joined rare contexts carry on from there.
+        """
+        frequent = replace(self, rare=None)
+
+        def low_orders(batches: Batches) -> Batches:
+            for batch in batches:
+                longest = batch["longest"].to_numpy()
+                grams = [longest % (1 << 8 * size) | 1 << 8 * size for size in range(1, MAX_CONTEXT + 2)]
+                is_rare = ~np.column_stack([frequent._is_frequent(of_order) for of_order in grams])
+                yield pa.record_batch(
+                    {
+                        "longest": longest,
+                        "accepted": frequent.accepted.probabilities(grams),
+                        "rejected": frequent.rejected.probabilities(grams),
+                        "grams": to_lists(np.column_stack(grams)[is_rare], offsets_of(is_rare.sum(axis=1))),
+                    }
+                )
+
+        def by_kind(key: str, value: str) -> DataFrame:
+            return self.rare.groupBy(key).agg(
+                F.expr(f"max({value}) FILTER (WHERE NOT rejected) AS accepted_{value}"),
+                F.expr(f"max({value}) FILTER (WHERE rejected) AS rejected_{value}"),
+            )
+
+        def interpolated(kind: str) -> Column:
+            step = f"coalesce(step.{kind}_share, 0) + coalesce(step.{kind}_escape, 1) * shorter"
+            return F.expr(f"reduce(steps, {kind}, (shorter, step) -> {step})")
+
+        # The JVM's logarithm may differ from numpy's in the last bit.
+        @F.arrow_udf("double")
+        def byte_score(accepted: pa.Array, rejected: pa.Array) -> pa.Array:
+            return pa.array(_in_steps(np.log(rejected.to_numpy()) - np.log(accepted.to_numpy())))
+
+        step = F.struct("gram", "accepted_share", "accepted_escape", "rejected_share", "rejected_escape")
+        return (
+            wanted.mapInArrow(low_orders, "longest long, accepted double, rejected double, grams array<long>")
+            .selectExpr("longest", "accepted", "rejected", "explode(grams) AS gram")
+            .join(by_kind("gram", "share"), "gram", "left")
+            .withColumn("context", F.shiftright("gram", 8))
+            .join(join_side(by_kind("context", "escape")), "context", "left")
+            .groupBy("longest", "accepted", "rejected")
+            .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+            .select("longest", byte_score(interpolated("accepted"), interpolated("rejected")).alias("nats"))
+        )
+
+    def _is_frequent(self, grams: np.ndarray) -> np.ndarray:
+        return self.accepted.has_context_of(grams) | self.rejected.has_context_of(grams)
 
 
 def fit_url_model(examples: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
     """Learn from ``url`` and boolean ``rejected``; rows with a null are left out.
 
     A fifth of the URLs, chosen by hash, calibrates the models of the other four fifths. If that fifth
-    lacks one kind, the ratio stays uncalibrated.
+    lacks one kind, the ratio stays uncalibrated. ``max_grams`` changes only the plan.
     """
     examples = examples.select("url", "rejected").dropna()
     calibrates = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -114,11 +207,10 @@ def fit_url_model(examples: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
         .groupBy("rejected", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    kept = most_frequent(checkpoint(counts), "count", max_grams)
-    model = UrlModel(*(MarkovModel.from_counts(kept.filter(pc.field("rejected") == kind)) for kind in (False, True)))
+    model = _uncalibrated_model(checkpoint(counts), max_grams)
 
-    bins = F.round(model.log_ratio("url") * _BINS_PER_NAT).alias("bin")
-    histogram = examples.where(calibrates).select(bins, "rejected").groupBy("bin", "rejected").count().collect()
+    bins = F.round(F.col("log_ratio") * _BINS_PER_NAT).alias("bin")
+    histogram = model.with_log_ratio(examples.where(calibrates)).groupBy(bins, "rejected").count().collect()
     if len({row.rejected for row in histogram}) < 2:
         return model
     ratios, rejected, sizes = np.array(sorted(histogram), np.float64).T
@@ -144,7 +236,7 @@ def judge_urls(
     model = model or fit_url_model(ruled.selectExpr("url", "fit.verdict = 'block' AS rejected"))
     probability = model.probability(F.col("log_ratio"))
     by_model = F.when((probability > block_above) & (F.col("host") != ""), "block").otherwise("allow")
-    return ruled.withColumn("log_ratio", model.log_ratio("url")).select(
+    return model.with_log_ratio(ruled).select(
         "page_id",
         "host",
         "path",
@@ -155,6 +247,25 @@ def judge_urls(
     )
 
 
+def _uncalibrated_model(counts: DataFrame, max_grams: int) -> UrlModel:
+    """Split the counts between tasks and joins. A context's n-grams stay together, so its smoothing sees them all."""
+    sizes = [size for _, size in counts.groupBy("rejected").count().collect()]
+    if sum(sizes) <= max_grams:
+        frequent, rare = counts.toArrow(), None
+    else:
+        by_context, in_model = Window.partitionBy("context"), Window.partitionBy("context", "rejected")
+        followers = F.count("*").over(in_model)
+        mass = F.sum("count").over(in_model) + followers
+        smoothed = counts.withColumn("context", F.shiftright("gram", 8)).withColumns(
+            {"uses": F.sum("count").over(by_context), "share": F.col("count") / mass, "escape": followers / mass}
+        )
+        smoothed = stored(smoothed, "url-grams")
+        frequent = most_frequent(smoothed.select("rejected", "gram", "count", "uses"), "uses", max_grams)
+        rare = smoothed.where(F.col("uses") < pc.min(frequent["uses"]).as_py()) if len(frequent) else smoothed
+    models = (MarkovModel.from_counts(frequent.filter(pc.field("rejected") == kind)) for kind in (False, True))
+    return UrlModel(*models, rare, has_both_kinds=len(sizes) == 2)
+
+
 def _longest_fit(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     fits = [
         F.when(
@@ -195,10 +306,16 @@ def _count_grams(batches: Batches) -> Batches:
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), default)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], default)
 
 
+def _in_steps(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats * _STEPS_PER_NAT) / _STEPS_PER_NAT
+
+
 def _platt_scaling(ratios: np.ndarray, rejected: np.ndarray, sizes: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic fit in which both kinds weigh the same.
 

@@ -61,6 +61,18 @@ def test_held_out_urls_are_judged_well_and_probabilities_are_calibrated(spark, m
     assert 0.7 < np.mean([row.block_probability for row in found if row.page_id % 2]) < 0.95
 
 
+@pytest.mark.parametrize("max_grams", [0, 1500])
+def test_max_grams_changes_no_score_and_no_verdict(spark, max_grams):
+    def url(n):
+        return "https://{}.example/{}".format(*prose(n, 2, "en" if n % 10 else "de").split())
+
+    examples = small_table(spark, [(url(n), n % 10 == 0) for n in range(600)], "url string, rejected boolean")
+    asked = pages(spark, [*map(url, range(500, 700)), url(3) * 300, "http://不明.example/", "", None])
+    whole, split = fit_url_model(examples), fit_url_model(examples, max_grams)
+    assert len(split.accepted.grams) + len(split.rejected.grams) <= max_grams < len(whole.accepted.grams)
+    assert bag(judge_urls(asked.union(asked), [], split)) == bag(judge_urls(asked.union(asked), [], whole))
+
+
 def test_probabilities_follow_witten_bell_smoothing():
     training, url = ["abab.org/a", "abba.net", "b"], "abc.org/ab"
 
