@@ -5,14 +5,16 @@ SimHash of its word pairs, and a multi-index finds all items' windows within a H
 is quoted word for word has a window at distance 0, so it is always found. Each candidate is then verified:
 the passage of the item's size is compared with the item by the weighted Jaccard similarity of their
 shingles. A shingle weighs less the more items have it, so a question's stock phrases alone prove little.
+If no such passage verifies, the matched window alone is compared with the item's window. That finds a quote
+of most of an item, unless it has only the stock phrases and leaves out what sets the item apart.
 
 Documents stay where they are. The benchmark comes to them in blocks of bounded size, one scan per block. The
 work per word grows with a block's items and steeply with the radius: 7 costs an eighth of what 11 does.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -58,9 +60,10 @@ def find_leaks(
     """For each row of ``docs`` (``doc_id``, ``text``), its ``leaks`` of ``benchmark`` (``item_id``, ``text``).
 
     A leak has ``item_id``, ``similarity``, and ``first_word`` and ``n_words`` of the item's best passage; of
-    equally good ones the first. Case, punctuation and white space don't count. Null and empty texts have no
-    leaks, texts and items are read in full, and each repeated row gets a result. Items with a null are
-    ignored, and repeated items count once. Null document ids are kept, and other columns are ignored.
+    equally good ones the first. If only a part of the item is there, they describe the best matched window.
+    Case, punctuation and white space don't count. Null and empty texts have no leaks, texts and items are read
+    in full, and each repeated row gets a result. Items with a null are ignored, and repeated items count once.
+    Null document ids are kept, and other columns are ignored.
     """
     keys = docs.select(row_key("doc_id", "text").alias("key"))
     nothing = keys.limit(0).withColumn("leaks", F.array().cast(_LEAKS_SCHEMA))
@@ -147,35 +150,54 @@ class ItemBlock:
         return benchmark_leaks.asNondeterministic()(text)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the best verified passage of each item."""
+        """For each text, the best verified passage of each item, or else its best verified window."""
         shingles, offsets = plain_words(texts).shingles(self._test.shingle_words)
-        best = {}
-        for text, item, start in sorted(set(self._candidates(shingles, offsets))):
-            to_beat = best[text, item][-1] if (text, item) in best else 0
-            if to_beat < 1:
-                first, end = max(start, 0), start + int(self._offsets[item + 1] - self._offsets[item])
-                passage = shingles[offsets[text] : offsets[text + 1]][first:end]
-                similarity = self._similarity(item, passage)
-                if similarity >= self._test.min_similarity and similarity > to_beat:
-                    best[text, item] = self._ids[item], first, len(passage) + self._test.shingle_words - 1, similarity
+        matches = defaultdict(list)
+        for text, item, *match in self._candidates(shingles, offsets):
+            matches[text, item].append(match)
         found = [[] for _ in range(len(texts))]
-        for (text, _), leak in best.items():
-            found[text].append(leak)
+        for (text, item), windows in sorted(matches.items()):
+            in_text = shingles[offsets[text] : offsets[text + 1]]
+            length = int(self._offsets[item + 1] - self._offsets[item])
+            passages = {(start - skipped, 0, length) for start, skipped, _ in windows}
+            if leak := self._best(item, in_text, passages) or self._best(item, in_text, windows):
+                found[text].append(leak)
         return found
 
-    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, item, and the place in the text at which the item would start."""
+    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text and item of each pair of close windows, their starts in the text and in the item, and their size."""
         for base in range(0, len(shingles), _WINDOWS_AT_ONCE):
             votes = BitVotes(shingles[base : base + _WINDOWS_AT_ONCE + MAX_WINDOW - 1])
             for size, (index, items, skipped) in self._indexes.items():
                 windows, entries = index.search(votes.fingerprints(size)[:_WINDOWS_AT_ONCE])
                 texts = np.searchsorted(offsets, base + windows, "right") - 1
-                found = np.column_stack([texts, items[entries], base + windows - offsets[texts] - skipped[entries]])
-                yield from map(tuple, found[base + windows + size <= offsets[texts + 1]].tolist())
-
-    def _similarity(self, item: int, passage: np.ndarray) -> float:
-        """The weighted Jaccard similarity of two multisets of shingles. Shingles foreign to the item weigh 1."""
-        part = slice(self._offsets[item], self._offsets[item + 1])
+                found = np.column_stack([texts, items[entries], base + windows - offsets[texts], skipped[entries]])
+                yield from ((*pair, size) for pair in found[base + windows + size <= offsets[texts + 1]].tolist())
+
+    def _best(self, item: int, text: np.ndarray, matches: Iterable[Sequence[int]]) -> tuple | None:
+        """The leak of the most similar match that verifies. A match is its starts in text and item, and its size."""
+        best, to_beat = None, 0
+        for start, skipped, size in sorted(matches):
+            first, part = max(start, 0), slice(self._offsets[item] + skipped, self._offsets[item] + skipped + size)
+            passage = text[first : start + size]
+            similarity = self._similarity(part, passage)
+            is_better = similarity >= self._test.min_similarity and similarity > to_beat
+            if is_better and self._stands_for_item(item, part, passage):
+                best = self._ids[item], first, len(passage) + self._test.shingle_words - 1, similarity
+                if (to_beat := similarity) == 1:
+                    break
+        return best
+
+    def _stands_for_item(self, item: int, part: slice, passage: np.ndarray) -> bool:
+        """Whether the part is the whole item, or its quoted shingles are on average about as rare as the rest."""
+        whole = slice(self._offsets[item], self._offsets[item + 1])
+        if part == whole:
+            return True
+        weights, is_quoted = self._weights[whole], np.isin(self._shingles[whole], passage)
+        return is_quoted.all() or weights[is_quoted].mean() >= self._test.min_similarity * weights[~is_quoted].mean()
+
+    def _similarity(self, part: slice, passage: np.ndarray) -> float:
+        """The weighted Jaccard similarity of two multisets of shingles. Shingles foreign to the part weigh 1."""
         weights = dict(zip(self._shingles[part].tolist(), self._weights[part].tolist(), strict=True))
         wanted, seen = Counter(self._shingles[part].tolist()), Counter(passage.tolist())
         both, either = (

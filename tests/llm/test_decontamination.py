@@ -53,6 +53,17 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark):
     assert len(found) >= 95
 
 
+def test_quotes_of_most_of_an_item_are_found_and_dropped(spark):
+    cuts = [(59, 0, 48), (59, 11, 48), (37, 4, 30), (700, 200, 256), (59, 7, 45)]
+    items = [prose(n, size) for n, (size, _, _) in enumerate(cuts)]
+    quotes = [" ".join(item.split()[first:][:size]) for item, (_, first, size) in zip(items, cuts, strict=True)]
+    docs = documents(spark, [f"{prose(-n - 1, 40)} {quote} {prose(n + 500, 40)}" for n, quote in enumerate(quotes)])
+    found = sorted(find_leaks(docs, benchmark(spark, items)).selectExpr("doc_id", "inline(leaks)").collect())
+    assert found[:4] == [(n, n, 40, size, 1.0) for n, (_, _, size) in enumerate(cuts[:4])]
+    assert [(row.doc_id, row.item_id, row.similarity) for row in found[4:]] == [(4, 4, 44 / 50)]
+    assert drop_contaminated(docs, benchmark(spark, items)).count() == 0
+
+
 def test_stock_phrases_of_many_items_prove_nothing(spark):
     instruction = prose(0, 60)
     items = [f"{instruction} {prose(n, 6)}" for n in range(1, 60)]
