@@ -23,7 +23,7 @@ from shelfcast.operators.shards import Batches, to_struct
 from shelfcast.sources.tables import small_table
 
 WINDOW = 2048
-# Sources beyond this count share one queue; those with a weight and then the largest get their own.
+# Sources with a weight, and then the largest, get their own queue. All others advance in proportion in the last one.
 MAX_QUEUES = 512
 ROUNDS_PER_TASK = 1024
 _CUTS_SCHEMA = "row long, cuts array<struct<start: int, position: long>>"
@@ -133,13 +133,28 @@ def _queues(docs: DataFrame, window: int, weights: Mapping[str | None, float] |
 
     numbers = small_table(spark, [(row.source, n) for n, row in enumerate(sources)], "name string, own_queue long")
     queued = docs.join(F.broadcast(numbers), F.expr("source <=> name"), "left").selectExpr(
-        "row", "doc_tokens", "draw", f"coalesce(own_queue, {len(sources)}) AS queue"
+        "row", "source", "doc_tokens", "draw", f"coalesce(own_queue, {len(sources)}) AS queue"
     )
-    placed = with_running_total(queued, "doc_tokens", ["draw", "row"], by=["queue"])
+    order, is_shared = ["draw", "row"], F.col("queue") == len(sources)
+    if totals[-1]:
+        own = queued.where(~is_shared).withColumn("progress", F.lit(0.0))
+        queued, order = own.unionByName(_with_progress(queued.where(is_shared))), ["progress", *order]
+    placed = with_running_total(queued.drop("source"), "doc_tokens", order, by=["queue"])
     schedule = RoundRobin(totals, targets, window)
     return placed.selectExpr("row", "queue", "total_before AS queue_start", "doc_tokens"), schedule
 
 
+def _with_progress(docs: DataFrame) -> DataFrame:
+    """Add ``progress``, the share of its source's tokens that comes before a point in the document.
+
+    The point is drawn for each source. A fixed one would put all sources of one document at the same place.
+    """
+    point = "(xxhash64(source) / pow(2, 64) + 0.5) * doc_tokens"
+    return with_running_total(docs, "doc_tokens", ["draw", "row"], by=["source"]).selectExpr(
+        *docs.columns, f"(total_before + {point}) / group_total AS progress"
+    )
+
+
 def _by_stretch(queued: DataFrame, schedule: RoundRobin, rounds_per_task: int) -> DataFrame:
     """One row for each document and each ``stretch`` of rounds in which it may be served."""
 

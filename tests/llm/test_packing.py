@@ -95,6 +95,23 @@ def test_small_sources_share_a_queue_and_rounds_may_send_nothing(spark, path, mo
     assert sum(piece.length for piece in pieces) == 36
 
 
+def test_sources_in_the_shared_queue_advance_in_proportion(spark, path, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+    sizes = {"large": 300, None: 40} | {f"small{n}": 20 + 4 * n for n in range(12)}
+    sources = [*Counter(sizes).elements(), *(f"single{n}" for n in range(200))]
+    rows = [(n, "one two three", "en", source) for n, source in enumerate(sources)]
+    pieces = pack_mixture(documents(spark, rows), path, 1, window=16).collect()
+    assert_gapless_and_full(pieces, 16)
+    for share in (0.25, 0.5, 0.75, 1):
+        sent = Counter()
+        for piece in pieces:
+            if 16 * piece.sequence_id + piece.offset < share * 4 * len(rows):
+                sent[piece.source] += piece.length / piece.doc_tokens
+        assert max(abs(sent[source] - share * size) for source, size in sizes.items()) <= 2
+        assert sum(sent[f"single{n}"] for n in range(200)) == pytest.approx(share * 200, abs=20)
+    assert bag(pack_mixture(documents(spark, rows[::-1], partitions=1), path, 1, window=16)) == bag(pieces)
+
+
 @pytest.mark.parametrize("n_words, last", [(10, [320, 320, 1, 9, 9, 9, 9, 9]), (11, [320, 320, 320, 1])])
 def test_sequences_are_padded_unless_at_a_power_of_two(spark, path, n_words, last):
     pieces = pack_mixture(documents(spark, ["a " * n_words]), path, 1, window=8)
