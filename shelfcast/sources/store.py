@@ -176,7 +176,8 @@ class Table:
             rows = self._scan(f"{self._parent.path}/{draft}/delivered")
             if not is_first:
                 stored = self.read_partitions(self.partitions_of(rows))
-                rows = rows.unionByName(stored.join(rows, self.key, "left_anti"))
+                # Keys compress so well on disk that Spark would take many millions of them for few, and broadcast them.
+                rows = rows.unionByName(stored.join(rows.hint("merge"), self.key, "left_anti"))
         self._write(rows, draft)
         self._commit(draft, is_first, delivery)
 

@@ -126,3 +126,18 @@ def test_a_cluster_never_falls_back_on_a_temporary_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_delivery_is_never_broadcast_to_the_rows_that_it_replaces(spark, out_dir, monkeypatch, capsys):
+    table, write = Table(spark, out_dir, SCHEMA, ["stock_code"], by_product_bucket(1)), Table._write
+    table.apply("first", small_table(spark, [("A", 1), ("B", 1)], SCHEMA))
+
+    def explained(table, rows, draft):
+        rows.explain()
+        write(table, rows, draft)
+
+    monkeypatch.setattr(Table, "_write", explained)
+    table.apply("second", small_table(spark, [("B", 2), ("C", 2)], SCHEMA))
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+    assert rows_of(table.read()) == [("A", 1), ("B", 2), ("C", 2)]
