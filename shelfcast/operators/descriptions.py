@@ -36,17 +36,18 @@ def once_per_description(
     """``derive(lines)``, for a function that adds columns computed from ``description`` alone.
 
     It runs on the distinct descriptions, which are broadcast if they measure at most ``max_lookup_bytes``
-    both before and after. Beyond that it runs on every line. Either way the lines aren't shuffled.
+    with their new columns. Beyond that the lines are shuffled to them, but for those of a very common one.
     """
 
     def fits(rows: DataFrame) -> bool:
         row_bytes = f"octet_length(concat_ws('', {', '.join(rows.columns)})) + {_LOOKUP_ROW_OVERHEAD}"
         return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= max_lookup_bytes
 
-    descriptions = checkpoint(lines.select("description").distinct())
-    if not (fits(descriptions) and fits(lookup := checkpoint(derive(descriptions)))):
-        return derive(lines)
-    lookup = F.broadcast(lookup.withColumnRenamed("description", "looked_up"))
+    lookup = checkpoint(derive(lines.groupBy("description").agg(*exprs("count(*) AS group_rows"))))
+    if not fits(lookup.drop("group_rows")):
+        described = join_summary(lines.where("description IS NOT NULL"), lookup, ["description"], lines.columns)
+        return described.unionByName(derive(lines.where("description IS NULL")))
+    lookup = F.broadcast(lookup.drop("group_rows").withColumnRenamed("description", "looked_up"))
     return lines.join(lookup, F.expr("description <=> looked_up")).drop("looked_up")
 
 

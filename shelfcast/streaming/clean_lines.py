@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numeric import nan_to_null
-from shelfcast.operators.cleaning import CleaningRules, clean_lines
+from shelfcast.operators.cleaning import CleaningRules, clean_lines, label_lines
 from shelfcast.plans.parallel import side_by_side
 from shelfcast.sources.store import Table
 from shelfcast.sources.tables import SCHEMAS
@@ -29,8 +29,9 @@ class CleanLineStream:
         return self.kept.read_or_empty()
 
     def _store(self, delivery: str, lines: DataFrame) -> None:
+        # Rejected lines need no standard text, so they are written straight from the scan.
+        rejected = label_lines(lines, self.rules).where("rejected_by IS NOT NULL")
         labelled = clean_lines(lines, self.rules)
-        rejected = labelled.where("rejected_by IS NOT NULL").select(*lines.columns, "rejected_by")
         kept = labelled.where("rejected_by IS NULL").selectExpr(
             "invoice",
             "upper(stock_code) AS stock_code",
