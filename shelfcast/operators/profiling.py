@@ -9,15 +9,18 @@ from shelfcast.functions.numeric import is_finite, nan_to_null, rounded_ratio
 from shelfcast.functions.sql import exprs, is_in, literal
 from shelfcast.functions.text import is_lower_case
 from shelfcast.operators.distributions import describe
+from shelfcast.operators.partitions import spread_lines
 from shelfcast.operators.skew import join_summary
 from shelfcast.sources.tables import LINE_COLUMNS
 
 IS_RETURN = "contains(invoice, 'C')"
+# Spark groups by a normalised form of the price, and would shuffle again if the price itself were a key.
+_COPY_KEY = tuple(name for name in LINE_COLUMNS if name != "price")
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """Distinct lines with their number of ``copies``. A NaN price counts as null."""
-    return _line_values(lines).groupBy(*LINE_COLUMNS).agg(*exprs("count(*) AS copies"))
+    return spread_lines(_line_values(lines), *_COPY_KEY).groupBy(*LINE_COLUMNS).agg(*exprs("count(*) AS copies"))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
