@@ -12,6 +12,7 @@ from shelfcast.operators.distributions import describe
 from shelfcast.operators.partitions import spread_lines
 from shelfcast.operators.skew import join_summary
 from shelfcast.sources.tables import LINE_COLUMNS
+from shelfcast.sources.workspace import checkpoint
 
 IS_RETURN = "contains(invoice, 'C')"
 # Spark groups by a normalised form of the price, and would shuffle again if the price itself were a key.
@@ -25,14 +26,17 @@ def line_groups(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Lines that occur more than once, and whether that holds for their whole invoice."""
-    # Catalyst adds this filter to one side of the join anyway. On both, it lets them share one shuffle.
-    groups = line_groups(lines.where("invoice IS NOT NULL"))
-    invoices = (
-        groups.groupBy("invoice")
-        .agg(*exprs("min(copies) > 1 AS whole_invoice", "count_if(copies > 1) AS group_rows"))
+    invoiced = lines.where("invoice IS NOT NULL")
+    repeated = checkpoint(line_groups(invoiced).where("copies > 1"))
+    # Invoices are counted in the scan. Once lines are spread, each task would hold nearly one invoice per line.
+    counted = invoiced.selectExpr("invoice", "1L AS single_lines", "0L AS group_rows")
+    invoices = checkpoint(
+        counted.unionByName(repeated.selectExpr("invoice", "-copies AS single_lines", "1L AS group_rows"))
+        .groupBy("invoice")
+        .agg(*exprs("sum(single_lines) = 0 AS whole_invoice", "sum(group_rows) AS group_rows"))
         .where("group_rows > 0")
     )
-    return join_summary(groups.where("copies > 1"), invoices, ["invoice"], spread_by=LINE_COLUMNS).selectExpr(
+    return join_summary(repeated, invoices, ["invoice"], spread_by=LINE_COLUMNS).selectExpr(
         *LINE_COLUMNS, "copies - 1 AS extra_copies", f"{IS_RETURN} AS is_return", "whole_invoice"
     )
 
