@@ -103,21 +103,24 @@ def sale_and_return_times(lines: DataFrame) -> DataFrame:
 
 def suspect_lines(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
     """The ``line_groups`` that are repeated, returns, incomplete, or sales of an anomalous product."""
-    return _flagged_groups(lines, anomalies).where("copies > 1 OR is_return OR is_incomplete OR is_anomaly")
+    return _flagged(line_groups(lines), anomalies).where("copies > 1 OR is_return OR is_incomplete OR is_anomaly")
 
 
 def suspect_line_times(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
     """Like ``sale_and_return_times``, with the series 'duplicates', 'incomplete' and 'anomaly' too."""
-    counts = _flagged_groups(lines, anomalies).groupBy(*exprs("invoice_ts AS time")).agg(
+    # Only copies are counted after lines are spread, where each task would hold nearly one time per line.
+    counts = _flagged(_line_values(lines), anomalies).groupBy(*exprs("invoice_ts AS time")).agg(
         *exprs(
-            "sum(copies) AS `all`",
-            "sum(copies) FILTER (WHERE is_return) AS returns",
-            "sum(copies - 1) AS duplicates",
-            "sum(copies) FILTER (WHERE is_incomplete) AS incomplete",
-            "sum(copies) FILTER (WHERE is_anomaly) AS anomaly",
+            "count(*) AS `all`",
+            "count_if(is_return) AS returns",
+            "count_if(is_incomplete) AS incomplete",
+            "count_if(is_anomaly) AS anomaly",
         )
     )
-    return counts.unpivot("time", None, "series", "weight").where("weight > 0")
+    repeated = line_groups(lines).where("copies > 1")
+    extra = repeated.groupBy(*exprs("invoice_ts AS time")).agg(*exprs("sum(copies - 1) AS duplicates"))
+    counts, extra = (sums.unpivot("time", None, "series", "weight") for sums in (counts, extra))
+    return counts.unionByName(extra).where("weight > 0")
 
 
 def promotion_products(
@@ -197,8 +200,8 @@ def product_reach(sales: DataFrame, sketch_bits: int = 13) -> DataFrame:
     )
 
 
-def _flagged_groups(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
-    return line_groups(lines).selectExpr(
+def _flagged(values: DataFrame, anomalies: Sequence[str]) -> DataFrame:
+    return values.selectExpr(
         "*",
         f"{IS_RETURN} AS is_return",
         f"{' OR '.join(f'{name} IS NULL' for name in LINE_COLUMNS)} AS is_incomplete",
