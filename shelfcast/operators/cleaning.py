@@ -11,11 +11,13 @@ from shelfcast.functions.sql import exprs, is_in, literal, once
 from shelfcast.functions.text import TextRule, contains_any, is_lower_case, standardize
 from shelfcast.operators.demand import sale_span
 from shelfcast.operators.descriptions import MAX_LOOKUP_BYTES, once_per_description, text_shares, winners_by_share
-from shelfcast.operators.partitions import spread_lines
-from shelfcast.operators.series import by_product
+from shelfcast.operators.partitions import spread_lines, tasks_for
 from shelfcast.sources.rules import Exclusions
 from shelfcast.sources.workspace import checkpoint
 
+# A task that sums clean daily sales gets about this many sale days.
+SALE_DAYS_PER_TASK = 200_000
+
 # A line is charged to the first of these rules that rejects it.
 RULE_ORDER = (
     "no_description",
@@ -129,9 +131,11 @@ def product_texts(tally: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def kept_daily_sales(tally: DataFrame) -> DataFrame:
     """Units and mean price per product and day of the kept lines; the mean is exact to four decimals."""
-    days = tally.where("rejected_by IS NULL").selectExpr("upper(stock_code) AS stock_code", "inline(days)")
+    kept = tally.where("rejected_by IS NULL").selectExpr("upper(stock_code) AS stock_code", "days")
+    (sale_days,) = kept.selectExpr("coalesce(sum(size(days)), 0)").first()
+    spread = kept.repartition(tasks_for(tally.sparkSession, sale_days, SALE_DAYS_PER_TASK), "stock_code")
     sums = "sum(quantity) AS quantity", f"{decimal_mean('prices')} AS price"
-    return by_product(days).groupBy("invoice_date", "stock_code").agg(*exprs(*sums))
+    return spread.selectExpr("stock_code", "inline(days)").groupBy("invoice_date", "stock_code").agg(*exprs(*sums))
 
 
 def established_products(daily: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -157,7 +161,8 @@ def clean_sales(lines: DataFrame, rules: CleaningRules, tally: DataFrame | None
     if tally is None:
         tally = tally_days(lines.where(f"quantity BETWEEN 1 AND {rules.max_order_quantity}"), rules)
     established = established_products(kept_daily_sales(tally), rules)
-    described = established.join(product_texts(tally, rules), "stock_code")
+    # A hash join holds only a task's texts, where a merge join would sort all its days.
+    described = established.join(product_texts(tally, rules).hint("shuffle_hash"), "stock_code")
     return described.select("invoice_date", "stock_code", "clean", "quantity", "price")
 
 
