@@ -11,7 +11,7 @@ from shelfcast.functions.sql import exprs, is_in, literal, once
 from shelfcast.functions.text import TextRule, contains_any, is_lower_case, standardize
 from shelfcast.operators.demand import sale_span
 from shelfcast.operators.descriptions import MAX_LOOKUP_BYTES, once_per_description, text_shares, winners_by_share
-from shelfcast.operators.partitions import spread_lines, tasks_for
+from shelfcast.operators.partitions import bounded_scan, spread_lines, tasks_for
 from shelfcast.sources.rules import Exclusions
 from shelfcast.sources.workspace import checkpoint
 
@@ -94,7 +94,8 @@ def tally_days(lines: DataFrame, rules: CleaningRules) -> DataFrame:
             )
         )
     )
-    return checkpoint(_charge(_flag_texts(groups, rules), rules))
+    with bounded_scan(lines):
+        return checkpoint(_charge(_flag_texts(groups, rules), rules))
 
 
 def funnel(tally: DataFrame) -> DataFrame:

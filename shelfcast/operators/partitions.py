@@ -1,9 +1,16 @@
 """Shuffles with as many tasks as their rows need, so that a task's memory doesn't grow with the input."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # A task that groups order lines gets about this many.
 LINES_PER_TASK = 400_000
+# A task that reads order lines to shuffle them gets about this many.
+SCANNED_LINES_PER_TASK = 1_000_000
+
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
@@ -15,5 +22,30 @@ def spread_lines(lines: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition order lines ahead of an aggregate that has nearly as many groups as lines.
 
     Left to itself, Spark would first group each scan task's lines, and hold all of them to merge only a few.
+    Compute the aggregate within ``bounded_scan``, which limits the tasks on the sending side too.
     """
     return lines.repartition(tasks_for(lines.sparkSession, lines.count(), LINES_PER_TASK), *keys)
+
+
+@contextmanager
+def bounded_scan(lines: DataFrame) -> Iterator[None]:
+    """Have the actions in this block read the files of ``lines`` in as many tasks as their rows need.
+
+    A task keeps all that it sends to a shuffle of many partitions in memory, where a line is many times larger than
+    in Parquet. Spark splits files by a setting of the session, so that is raised meanwhile; row groups stay whole.
+    """
+    spark = lines.sparkSession
+    chosen = spark.conf.get(SCAN_TASKS_SETTING, None)
+    default = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    needed = -(-lines.count() // SCANNED_LINES_PER_TASK)
+    if needed <= int(chosen or default):
+        yield
+        return
+    spark.conf.set(SCAN_TASKS_SETTING, needed)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(SCAN_TASKS_SETTING)
+        else:
+            spark.conf.set(SCAN_TASKS_SETTING, chosen)

@@ -9,10 +9,10 @@ from shelfcast.functions.numeric import is_finite, nan_to_null, rounded_ratio
 from shelfcast.functions.sql import exprs, is_in, literal
 from shelfcast.functions.text import is_lower_case
 from shelfcast.operators.distributions import describe
-from shelfcast.operators.partitions import spread_lines
+from shelfcast.operators.partitions import bounded_scan, spread_lines
 from shelfcast.operators.skew import join_summary
 from shelfcast.sources.tables import LINE_COLUMNS
-from shelfcast.sources.workspace import checkpoint
+from shelfcast.sources.workspace import checkpoint, new_work_folder
 
 IS_RETURN = "contains(invoice, 'C')"
 # Spark groups by a normalised form of the price, and would shuffle again if the price itself were a key.
@@ -27,7 +27,8 @@ def line_groups(lines: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Lines that occur more than once, and whether that holds for their whole invoice."""
     invoiced = lines.where("invoice IS NOT NULL")
-    repeated = checkpoint(line_groups(invoiced).where("copies > 1"))
+    with bounded_scan(lines):
+        repeated = checkpoint(line_groups(invoiced).where("copies > 1"))
     # Invoices are counted in the scan. Once lines are spread, each task would hold nearly one invoice per line.
     counted = invoiced.selectExpr("invoice", "1L AS single_lines", "0L AS group_rows")
     invoices = checkpoint(
@@ -103,7 +104,12 @@ def sale_and_return_times(lines: DataFrame) -> DataFrame:
 
 def suspect_lines(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
     """The ``line_groups`` that are repeated, returns, incomplete, or sales of an anomalous product."""
-    return _flagged(line_groups(lines), anomalies).where("copies > 1 OR is_return OR is_incomplete OR is_anomaly")
+    suspects = _flagged(line_groups(lines), anomalies).where("copies > 1 OR is_return OR is_incomplete OR is_anomaly")
+    # These can be a large share of all lines, which take far less room in Parquet than in a checkpoint.
+    path = new_work_folder(lines.sparkSession, "suspect-lines")
+    with bounded_scan(lines):
+        suspects.write.parquet(path)
+    return lines.sparkSession.read.schema(suspects.schema).parquet(path)
 
 
 def suspect_line_times(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
@@ -120,7 +126,8 @@ def suspect_line_times(lines: DataFrame, anomalies: Sequence[str]) -> DataFrame:
     repeated = line_groups(lines).where("copies > 1")
     extra = repeated.groupBy(*exprs("invoice_ts AS time")).agg(*exprs("sum(copies - 1) AS duplicates"))
     counts, extra = (sums.unpivot("time", None, "series", "weight") for sums in (counts, extra))
-    return counts.unionByName(extra).where("weight > 0")
+    with bounded_scan(lines):
+        return checkpoint(counts.unionByName(extra).where("weight > 0"))
 
 
 def promotion_products(
