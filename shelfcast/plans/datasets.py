@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.arrays import total
-from shelfcast.models.packing import FeatureEncoder, pack_frame, trim_series
+from shelfcast.models.packing import FeatureEncoder, pack_frame, product_labels, trim_series
 from shelfcast.models.settings import FINAL_RUN, RunSettings, validate_runs
 from shelfcast.operators.category_codes import assign_codes, frame_value_counts, with_codes
 from shelfcast.operators.scaling import with_scale
@@ -34,17 +34,17 @@ def run_datasets(
     # Counted apart, either kind of category collapses to few combinations before its shuffle.
     kinds = filter(None, (features.static_categoricals, features.daily_categoricals))
     counts = reduce(DataFrame.unionByName, (frame_value_counts(frame, names, train_until) for names in kinds))
-
-    def scaled_series() -> DataFrame:
-        series = pack_frame(frame, features, FeatureEncoder.fit(frame, features, train_until))
-        return checkpoint(with_scale(series, train_until, run.normalizer_method, run.normalizer_transformation))
-
-    series, codes = side_by_side(
-        spark, scaled_series, lambda: Table(spark, f"{out_dir}/category_codes").replace(assign_codes(counts))
+    encoder, products, codes = side_by_side(
+        spark,
+        lambda: FeatureEncoder.fit(frame, features, train_until),
+        lambda: checkpoint(product_labels(frame, features.labels)),
+        lambda: Table(spark, f"{out_dir}/category_codes").replace(assign_codes(counts)),
     )
-    labels = features.labels
-    ids = with_codes(series.select("stock_code", *labels), codes, features.static_categoricals).drop(*labels)
-    series = checkpoint(join_products(series, ids))
+    packed = pack_frame(frame, features, encoder)
+    scaled = with_scale(packed, train_until, run.normalizer_method, run.normalizer_transformation)
+    ids = with_codes(products, codes, features.static_categoricals).drop(*features.labels)
+    # A checkpoint forgets how its rows are partitioned, so the ids join first, and only they are shuffled.
+    series = checkpoint(join_products(scaled, ids))
 
     def store(name: str, first_origin: int, last_origin: int) -> DataFrame:
         stored = Table(spark, f"{out_dir}/{name}").replace(_between_origins(series, run, first_origin, last_origin))

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark shuffles."""
+"""Counting the rows and bytes that Spark shuffles."""
 
 from uuid import uuid4
 
@@ -7,6 +7,15 @@ from pyspark.sql import SparkSession
 
 def shuffled_rows(spark: SparkSession, work) -> int:
     """How many rows all stages of ``work()`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def shuffled_bytes(spark: SparkSession, work) -> int:
+    """How many bytes, once compressed, all stages of ``work()`` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -18,4 +27,4 @@ def shuffled_rows(spark: SparkSession, work) -> int:
     in_jvm.listenerBus().waitUntilEmpty(60_000)
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return sum(in_jvm.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return [in_jvm.statusStore().lastStageAttempt(stage) for stage in known]
