training_windows: shuffle demand by product week instead of by day

Symptom: On 6 million order lines (0.08 GB), of which it reads three columns, the query wrote and read 94 MB of shuffle.
Evidence: Both shuffles carried 3.3 million rows, one per product and sale day, each with the product code and the day twice: 44 MB and 50 MB.
Fix: demand_arrays sums sales into one row per product and week with a column per day, drops the second day column, and unfolds the days after the last shuffle. Best sellers are still summed in the scan.
Effect: at 1 GB of input CPU 1612 -> 1427 s, shuffle 1.13 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 114 -> 127 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 7793 -> 7726 s, shuffle 6.96 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 162 -> 197 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 1415 -> 1314 s, shuffle 1.00 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 110 -> 96 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -90,15 +90,27 @@ def demand_arrays(
 
     A caller that looks only ``last_days`` back says so. Older sales then only tell that the product
     existed, and collapse to one row before the shuffle.
+
+    Sales are shuffled as one row per product and week, with a column per day, so a code isn't sent for each day.
     """
     first_wanted = 0 if last_days is None else max(0, span.last_idx + 1 - last_days)
     sale_idx = span.index_of("invoice_date")
-    days = sales.groupBy("stock_code", *exprs(f"greatest({sale_idx}, {first_wanted - 1}) AS idx")).agg(
-        *exprs("coalesce(sum(quantity), 0) AS units", f"min({sale_idx}) AS first_sale")
+    idx = f"IF({sale_idx} < {first_wanted}, {first_wanted - 1}, {sale_idx})"
+    weeks = (
+        sales.selectExpr("stock_code", "quantity", f"int(floor({idx} / 7)) AS week", f"pmod({idx}, 7) AS day")
+        .groupBy("stock_code", "week")
+        .agg(*exprs(*(f"sum(coalesce(quantity, 0)) FILTER (WHERE day = {day}) AS day_{day}" for day in range(7))))
+    )
+    days = (
+        by_product(weeks)
+        .selectExpr("stock_code", "week", f"posexplode(array({', '.join(weeks.columns[2:])})) AS (day, units)")
+        # A sale without a date still tells that the product exists.
+        .where("units IS NOT NULL OR week IS NULL")
+        .selectExpr("stock_code", "7 * week + day AS idx", "coalesce(units, 0) AS units")
     )
-    packed = by_product(days).groupBy("stock_code").agg(
+    packed = days.groupBy("stock_code").agg(
         *exprs(
-            f"greatest({_start('min(first_sale)', grace_days)}, {first_wanted}) AS start_idx",
+            f"greatest({_start('min(idx)', grace_days)}, {first_wanted}) AS start_idx",
             f"sort_array(collect_list(IF(idx >= {first_wanted}, struct(idx, units), NULL))) AS sold",
         )
     )
