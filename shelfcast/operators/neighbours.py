nearest_replacements: copy vectors no more often than the tiles need

Symptom: Shuffle and CPU rose faster than the data once a department and theme held over 4,096 active products.
Evidence: One such group sent all groups through k-means and a second search that copied a seeker once per cluster, four to a tile. Each search also shuffled every vector just to learn its group's size.
Fix: Groups up to four tiles wide are searched directly. Wider ones use five k-means passes and bundle their clusters into as many columns as their own grid has. Group sizes are broadcast while there are at most 100,000.
Effect: at 1 GB of input CPU 678 -> 282 s, shuffle 1.89 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 0.35 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 141 -> 103 MB; at 6 GB of input CPU 3657 -> 1528 s, shuffle 56.46 -> 15.04 GB, spill 0.00 -> 0.00 GB, read 80.63 -> 59.69 GB, longest task 47 -> 8 s, peak JVM execution memory of a task 394 -> 235 MB; with hot keys, at 1 GB of input CPU 392 -> 241 s, shuffle 1.90 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 9.93 -> 0.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 141 -> 103 MB.

@@ -1,9 +1,12 @@
 """Exact cosine neighbours within groups of any size.
 
-Products are clustered by direction. A seeker first searches its own cluster, and then only the clusters
-that, by their centre and angular radius, could still beat its worst match. A cluster's products are cut into
-tiles of bounded size. A task multiplies one tile's two matrices and passes on only each seeker's best few
-matches, so pairs never become rows and a large cluster spreads over many tasks.
+A group's products are cut into a grid of tiles of bounded size. A task multiplies one tile's two matrices and
+passes on only each seeker's best few matches, so pairs never become rows and a large group spreads over many tasks.
+
+Where a grid would be wide, products are clustered by direction, and a group's clusters are dealt into as many
+bundles as its grid has columns. A seeker first searches its own bundle, and then only those with a cluster that,
+by its centre and angular radius, could still beat its worst match. If no cluster can be ruled out, it still
+visits no more bundles than the grid has columns.
 """
 
 from collections.abc import Sequence
@@ -25,6 +28,11 @@ TILE_SIDE = 4096
 TIE_DECIMALS = 9
 _SEEKERS_AT_A_TIME = 512
 _MAX_CLUSTERS = 500
+_MAX_BROADCAST_GROUPS = 100_000
+# The search by clusters takes a seeker through about this many shuffles, so a grid no wider is searched whole.
+_MAX_PLAIN_WIDTH = 4
+# Centres only steer the search, and any give the same matches, so k-means needn't converge.
+_CLUSTERING_PASSES = 5
 # More than the rounding of an angle, and than the margin within which similarities tie.
 _SLACK = 1e-6
 _MATCHES = "stock_code string, match_code string, similarity double, rounded double"
@@ -44,56 +52,69 @@ def nearest_in_group(
 def compared_share(
     products: DataFrame, group: Sequence[str], is_seeker: str, top: int = 3, tile_side: int = TILE_SIDE
 ) -> float:
-    """The share of the other clusters that a seeker has to visit on average, to see how well pruning works."""
+    """The share of the other bundles that a seeker has to visit on average, to see how well pruning works."""
     _, far = _searches(products, list(group), is_seeker, top, tile_side)
     if far is None:
         return 1.0
-    visits, clusters = far.selectExpr("count_if(is_seeker)", "count(DISTINCT cluster)").first()
-    return visits / max((clusters - 1) * products.where(is_seeker).count(), 1)
+    visits, bundles = far.selectExpr("count_if(is_seeker)", "count(DISTINCT bundle)").first()
+    return visits / max((bundles - 1) * products.where(is_seeker).count(), 1)
 
 
 def _searches(
     products: DataFrame, group: list[str], is_seeker: str, top: int, tile_side: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The matches within each seeker's own cluster, and the rows of the search in other clusters, if any."""
+    """The matches within each seeker's own bundle, and the rows of the search in other bundles, if any."""
     products = checkpoint(
         products.where("array_max(embedding) > 0 OR array_min(embedding) < 0")
         .dropna(subset=group)
         .selectExpr(*group, "stock_code", "embedding", f"{is_seeker} AS is_seeker")
     )
     (largest,) = products.where("NOT is_seeker").groupBy(*group).count().selectExpr("coalesce(max(count), 0)").first()
-    if largest <= tile_side:
-        return _tiled_matches(products.selectExpr("*", "0 AS cluster"), group, top, tile_side), None
-
-    placed, centres, radii = _clustered(products, min(-(-4 * largest // tile_side), _MAX_CLUSTERS))
+    if largest <= _MAX_PLAIN_WIDTH * tile_side:
+        return _tiled_matches(products.selectExpr("*", "0 AS bundle"), group, top, tile_side), None
+
+    width = f"int(ceil(count_if(NOT is_seeker) / {tile_side}))"
+    sized = _with_group_sizes(products, group, f"IF({width} > {_MAX_PLAIN_WIDTH}, {width}, 1) AS bundles")
+    centres = _centres(products, min(-(-4 * largest // tile_side), _MAX_CLUSTERS))
+    clustered, radii = _clustered(sized, centres)
+    placed = clustered.selectExpr("* EXCEPT (cluster)", "cluster % bundles AS bundle")
     near = checkpoint(_tiled_matches(placed, group, top, tile_side))
 
     @F.arrow_udf("array<int>")
-    def in_reach(embeddings: pa.Array, own: pa.Array, bars: pa.Array) -> pa.Array:
+    def in_reach(embeddings: pa.Array, bars: pa.Array) -> pa.Array:
         best_possible = np.cos(np.maximum(_angles(embeddings, centres) - radii, 0))
-        is_other = np.arange(len(centres)) != own.to_numpy()[:, None]
-        rows, clusters = np.nonzero((best_possible >= bars.to_numpy()[:, None] - _SLACK) & is_other)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(own) + 1)), clusters.astype(np.int32))
+        rows, clusters = np.nonzero(best_possible >= bars.to_numpy()[:, None] - _SLACK)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(bars) + 1)), clusters.astype(np.int32))
 
     bars = _best(near, top).where(f"match_rank = {top}").selectExpr("stock_code", "similarity AS bar")
-    seekers = placed.where("is_seeker").join(bars, "stock_code", "left")
-    visited = in_reach("embedding", "cluster", F.coalesce("bar", F.lit(-1.0)))
-    visits = seekers.select(*products.columns, F.explode(visited).alias("cluster"))
-    return near, checkpoint(visits.unionByName(placed.where("NOT is_seeker")))
+    unfinished = placed.where("bundles > 1")
+    visited = "array_remove(array_distinct(transform(clusters, cluster -> cluster % bundles)), bundle)"
+    visits = (
+        unfinished.where("is_seeker")
+        .join(bars, "stock_code", "left")
+        .withColumn("clusters", in_reach("embedding", F.coalesce("bar", F.lit(-1.0))))
+        .selectExpr(*products.columns, f"explode({visited}) AS bundle")
+    )
+    return near, checkpoint(visits.unionByName(unfinished.where("NOT is_seeker").drop("bundles")))
 
 
-def _clustered(products: DataFrame, count: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The products with their ``cluster``, the clusters' directions, and the angle of their farthest offers."""
+def _centres(products: DataFrame, count: int) -> np.ndarray:
+    """The directions of up to ``count`` clusters."""
 
     @F.arrow_udf("array<double>")
     def direction(embeddings: pa.Array) -> pa.Array:
         return from_matrix(_unit_vectors(embeddings))
 
     shape = Shape(len(products.first().embedding), count)
-    means = fit_kmeans(products.withColumn("point", direction("embedding")), [shape])[shape].means
+    points = products.withColumn("point", direction("embedding"))
+    means = fit_kmeans(points, [shape], max_iterations=_CLUSTERING_PASSES)[shape].means
     # A cluster whose members cancel out may point anywhere.
     means[~means.any(axis=1), 0] = 1
-    centres = means / np.linalg.norm(means, axis=1, keepdims=True)
+    return means / np.linalg.norm(means, axis=1, keepdims=True)
+
+
+def _clustered(products: DataFrame, centres: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The products with their ``cluster``, and the angle of each cluster's farthest offer."""
 
     @F.arrow_udf("cluster int, angle double")
     def placement(embeddings: pa.Array) -> pa.Array:
@@ -104,23 +125,21 @@ def _clustered(products: DataFrame, count: int) -> tuple[DataFrame, np.ndarray,
     radii = np.zeros(len(centres))
     for cluster, radius in placed.where("NOT is_seeker").groupBy("cluster").max("angle").collect():
         radii[cluster] = radius
-    return placed.drop("angle"), centres, radii
+    return placed.drop("angle"), radii
 
 
 def _tiled_matches(products: DataFrame, group: list[str], top: int, tile_side: int) -> DataFrame:
-    """Each seeker's best matches in each tile of its group and ``cluster``."""
-    group = [*group, "cluster"]
-    grids = products.groupBy(*group).agg(
-        *exprs(
-            "count(*) AS group_rows",
-            f"ceil(count_if(is_seeker) / {tile_side}) AS height",
-            f"ceil(count_if(NOT is_seeker) / {tile_side}) AS width",
-        )
+    """Each seeker's best matches in each tile of its group and ``bundle``."""
+    group = [*group, "bundle"]
+    gridded = _with_group_sizes(
+        products,
+        group,
+        f"ceil(count_if(is_seeker) / {tile_side}) AS height",
+        f"ceil(count_if(NOT is_seeker) / {tile_side}) AS width",
     )
     # A seeker joins all tiles of one row of its group's grid, and any other product all of one column.
     tiles = (
-        join_summary(products, grids, group, spread_by=["stock_code"])
-        .where("height > 0 AND width > 0")
+        gridded.where("height > 0 AND width > 0")
         .selectExpr(
             "*",
             "pmod(xxhash64(stock_code), IF(is_seeker, height, width)) AS own",
@@ -146,6 +165,14 @@ def _tiled_matches(products: DataFrame, group: list[str], top: int, tile_side: i
     return tiles.groupBy(*group, "tile").applyInArrow(best_in_tile, _MATCHES)
 
 
+def _with_group_sizes(products: DataFrame, group: list[str], *aggregates: str) -> DataFrame:
+    """Add aggregates of each product's group. While groups are few they are broadcast, and no vector moves."""
+    sizes = checkpoint(products.groupBy(*group).agg(*exprs("count(*) AS group_rows", *aggregates)))
+    if sizes.count() <= _MAX_BROADCAST_GROUPS:
+        sizes = F.broadcast(sizes)
+    return join_summary(products, sizes, group, spread_by=["stock_code"])
+
+
 def _best(matches: DataFrame, top: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY stock_code ORDER BY rounded DESC, match_code)"
     ranked = matches.selectExpr("stock_code", f"{rank} AS match_rank", "match_code", "similarity")
